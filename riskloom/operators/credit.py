@@ -287,8 +287,9 @@ def _stressed_lgd(lgds: DataFrame, multipliers: DataFrame) -> DataFrame:
 
 def _stress_terms(moves: DataFrame, lgds: DataFrame, multipliers: DataFrame, pds: DataFrame,
                   periods: int = PERIODS) -> DataFrame:
-    scenarios = multipliers.select("scenario_id").distinct()
-    grid = period_grid(moves.sparkSession, 2, periods).crossJoin(scenarios)
+    grid = (multipliers.select("scenario_id").distinct()
+            .select("scenario_id", F.explode(F.sequence(F.lit(2), F.lit(periods))).alias("period"))
+            .select("scenario_id", "period", F.explode(F.array(*[F.lit(r) for r in SCALE])).alias("rating")))
     exp = rating_exposure(moves, periods)
     terms = (grid.join(_stressed_lgd(lgds, multipliers), ["scenario_id", "period", "rating"], "left")
              .join(exp, ["period", "rating"], "left").join(pds, ["period", "rating"], "left"))
@@ -381,9 +382,9 @@ def migration_stress_skips(applied: DataFrame, periods: int = PERIODS) -> DataFr
 def migration_stress_impact(loss: DataFrame, base_el: DataFrame, periods: int = PERIODS) -> DataFrame:
     prev_col = f"rating_{periods - 1}"
     total = loss.filter(F.col(prev_col) == "TOTAL").select("scenario_id", "stressed_el")
-    base = base_el.filter(F.col("period") == periods).select(F.col("expected_loss").alias("base_el"))
+    base = base_el.filter(F.col("period") == periods).select(F.max("expected_loss")).scalar()
     diff = F.col("stressed_el") - F.col("base_el")
-    return total.crossJoin(base).select(
+    return total.withColumn("base_el", base).select(
         "scenario_id", "base_el", "stressed_el", diff.alias("difference"),
         F.when(F.col("base_el") > 0, 100 * diff / F.col("base_el")).otherwise(F.lit(0.0)).alias("pct_change"))
 

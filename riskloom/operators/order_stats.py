@@ -25,7 +25,7 @@ def _bucketed(values: DataFrame, groups: list[str], value: str, weight: str | No
     span = F.col("_hi") - F.col("_lo")
     bucket = F.when(span > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / span * buckets),
                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    joined = base.join(bounds, on=groups, how="inner") if groups else base.crossJoin(F.broadcast(bounds))
+    joined = base.join(bounds, on=groups, how="inner")
     return joined.withColumn("_b", bucket).drop("_lo", "_hi")
 
 
@@ -37,12 +37,15 @@ def order_statistics(values: DataFrame, groups: Sequence[str], value: str, ranks
     ``_rank_id`` and ``_value`` (no row when the rank is out of range).
     """
     groups = list(groups)
+    if not groups:
+        values, ranks, groups = values.withColumn("_g", F.lit(0)), ranks.withColumn("_g", F.lit(0)), ["_g"]
+        return order_statistics(values, groups, value, ranks, weight, buckets).drop("_g")
     b = _bucketed(values, groups, value, weight, buckets)
     counts = b.groupBy(*groups, "_b").agg(F.sum("_w").alias("_cnt"))
-    w = Window.partitionBy(*groups).orderBy("_b") if groups else Window.orderBy("_b")
+    w = Window.partitionBy(*groups).orderBy("_b")
     counts = counts.withColumn("_end", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     counts = counts.withColumn("_start", F.col("_end") - F.col("_cnt"))
-    targets = (ranks.join(counts, on=groups, how="inner") if groups else ranks.crossJoin(counts))
+    targets = ranks.join(counts, on=groups, how="inner")
     targets = (targets.filter((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
                .select(*groups, "_rank_id", "_b", (F.col("_rank") - F.col("_start")).alias("_local")))
     needed = targets.select(*groups, "_b").distinct()
@@ -64,14 +67,17 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs:
     Returns the group columns, ``n`` and one column per probability (named by ``names``).
     """
     groups = list(groups)
+    if not groups:
+        values = values.withColumn("_g", F.lit(0))
+        return exact_quantiles(values, ["_g"], value, probs, weight, buckets, names).drop("_g")
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
     b_counts = (values.select(*groups, value, *( [weight] if weight else []))
                 .filter(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
                 .groupBy(*groups).agg(F.sum(F.col(weight) if weight else F.lit(1)).cast("long").alias("n")))
-    spark = values.sparkSession
-    prob_rows = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_pid INT, _p DOUBLE")
+    prob_rows = F.array(*[F.struct(F.lit(i).alias("_pid"), F.lit(float(p)).alias("_p"))
+                          for i, p in enumerate(probs)])
     pos = F.col("_p") * (F.col("n") - 1)
-    wanted = (b_counts.crossJoin(F.broadcast(prob_rows))
+    wanted = (b_counts.select("*", F.inline(prob_rows))
               .withColumn("_pos", pos)
               .withColumn("_lo", F.floor("_pos").cast("long"))
               .withColumn("_hi", F.ceil("_pos").cast("long")))
