@@ -35,7 +35,7 @@ def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_with_periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     events = timed_events(spark, data_dir)
-    cutoffs = ops.period_cutoffs(events)
+    cutoffs = cut_lineage(ops.period_cutoffs(events))
     return ops.assign_periods(events, cutoffs), cutoffs
 
 

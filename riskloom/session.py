@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "riskloom", shuffle_
     """A session with the defaults above; used by tests and command-line runs, never by library jobs."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
