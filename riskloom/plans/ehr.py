@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import DEFAULT_TARGET
 from riskloom.operators import features as ops
+from riskloom.operators import validation
 from riskloom.session import cut_lineage, new_run_dir, use_utc
 from riskloom.sources.tables import read_table
 
@@ -140,3 +141,26 @@ def ehr_feature_build(spark: SparkSession, data_dir: str, target: str = DEFAULT_
 def period_datasets(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """DS1 and DS2 modelling rows with anchor date and model features."""
     return ops.period_datasets(feature_table(spark, data_dir, target))
+
+
+VALIDATED_TABLES = ("patients", "encounters", "conditions", "medications", "observations")
+
+
+def ehr_ingest_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Declared-schema load, time and value parsing, quarantine and outcome counts per table.
+
+    Under ``output_dir`` (a fresh folder below the checkpoint root by default): ``kept/<table>`` with
+    parsed ``ts`` and ``value_num`` columns and ``quarantine/<table>`` with each row's outcome. The
+    counts are read back from what was written, so they describe exactly the stored rows.
+    """
+    use_utc(spark)
+    out = output_dir or new_run_dir(spark, "ehr_ingest_validate")
+    reports = None
+    for table in VALIDATED_TABLES:
+        kept, quarantined = validation.split_outcomes(_t(spark, data_dir, table), table)
+        kept.write.mode("overwrite").parquet(f"{out}/kept/{table}")
+        quarantined.write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
+        counts = validation.outcome_counts(table, spark.read.parquet(f"{out}/kept/{table}"),
+                                           spark.read.parquet(f"{out}/quarantine/{table}"))
+        reports = counts if reports is None else reports.unionByName(counts)
+    return reports
