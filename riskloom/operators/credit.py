@@ -421,3 +421,33 @@ def migration_stress_moves(applied: DataFrame, scenario_id: int = DEFAULT_SCENAR
     return agg.select(F.lit(scenario_id).cast("int").alias("scenario_id"), "downgrades", "upgrades", "unchanged",
                       pct("downgrades").alias("downgrade_pct"), pct("upgrades").alias("upgrade_pct"),
                       pct("unchanged").alias("unchanged_pct"), F.col("net_defaults").cast("long"))
+
+
+def migration_stress_sweep(wide: DataFrame, rating_map: DataFrame, pds: DataFrame, base_el: DataFrame,
+                           periods: int = PERIODS) -> DataFrame:
+    """The migration stress test for every scenario of the sheet in one pass over the book.
+
+    Each record meets one map row per scenario (the map has scenarios x 8 rows, a size fixed by the
+    sheet), so the book is scanned once for all scenarios.
+    """
+    prev_col = f"rating_{periods - 1}"
+    rows = wide.select(normalize_rating(F.col(prev_col)).alias("_prev"), F.col(f"lgd_pct_{periods}").alias("_lgd"),
+                       F.col(f"ead_{periods}").alias("_ead")).filter(F.col("_prev").isin(SCALE))
+    mapping = rating_map.select("scenario_id", F.col("from_rating").alias("_prev"),
+                                F.col("to_rating").alias("stressed_rating"))
+    last_pd = pds.filter(F.col("period") == periods).select(F.col("rating").alias("stressed_rating"), "pd")
+    counted = (rows.join(F.broadcast(mapping), "_prev", "inner")
+               .filter(F.col("stressed_rating").isNotNull() & F.col("_lgd").isNotNull() & F.col("_ead").isNotNull())
+               .join(F.broadcast(last_pd), "stressed_rating", "left"))
+    loss = counted.groupBy("scenario_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.coalesce("pd", F.lit(0.0)) * F.col("_lgd") / 100 * F.col("_ead")).alias("stressed_el"))
+    scenarios = rating_map.select("scenario_id").distinct()
+    base = base_el.filter(F.col("period") == periods).select(F.max("expected_loss")).scalar()
+    out = scenarios.join(loss, "scenario_id", "left").select(
+        F.col("scenario_id").cast("int"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("stressed_el", F.lit(0.0)).alias("stressed_el")).withColumn("base_el", base)
+    diff = F.col("stressed_el") - F.col("base_el")
+    return out.select("scenario_id", "rows", "base_el", "stressed_el", diff.alias("difference"),
+                      F.when(F.col("base_el") > 0, 100 * diff / F.col("base_el")).otherwise(F.lit(0.0))
+                      .alias("pct_change"))

@@ -78,7 +78,7 @@ def stratified_split(df: DataFrame, keys: Sequence[str], label: str = "label", s
     """Adds ``split`` (train / test): a seeded 80/20 split that keeps class shares where it can."""
     keys = list(keys)
     quotas = stratified_quotas(df, label, test_share)
-    is_strat = quotas.agg(F.max(F.col("_stratum") >= 0)).scalar()
+    is_strat = df.agg((F.count_if(F.col(label) == 0) >= 2) & (F.count_if(F.col(label) == 1) >= 2)).scalar()
     base = df.withColumn("_order", seeded_order(seed, keys)).withColumn(
         "_stratum", F.when(is_strat, F.col(label)).otherwise(F.lit(-1)))
     marked = flag_smallest(base, ["_stratum"], "_order", quotas, [F.col(k) for k in keys])

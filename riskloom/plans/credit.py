@@ -151,6 +151,14 @@ def migration_stress_skips(spark: SparkSession, data_dir: str, scenario_id: int
     return ops.migration_stress_skips(_applied(spark, data_dir, scenario_id)[1])
 
 
+def scenario_sweep_migration_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final-year migration-stressed loss against the unstressed loss for every scenario group."""
+    wide = _book(spark, data_dir)
+    moves, pds = _pds(wide)
+    base = ops.portfolio_expected_loss(ops.expected_loss_by_rating(moves, pds))
+    return ops.migration_stress_sweep(wide, ops.scenario_rating_map(_sheet(spark, data_dir)), pds, base)
+
+
 def migration_stress_impact(spark: SparkSession, data_dir: str, scenario_id: int = DEFAULT_SCENARIO) -> DataFrame:
     """Migration-stressed final-year loss against the unstressed final-year loss."""
     wide, applied = _applied(spark, data_dir, scenario_id)
