@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.running import running_sums
+from riskloom.session import cut_lineage
 
 DEFAULT_THRESHOLD = 0.5
 GRID_START, GRID_STOP, GRID_STEPS = 0.2, 0.8, 30
@@ -79,19 +80,25 @@ def classification_metrics(scores: DataFrame, groups: Sequence[str], threshold:
 
 
 def _score_counts(scores: DataFrame, groups: list[str], label: str, score: str) -> DataFrame:
-    """Positives and negatives per group and distinct score (ties collapsed before any ordering)."""
-    return (scores.filter(F.col(score).isNotNull()).groupBy(*groups, score)
-            .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+    """Positives and negatives per group and distinct score (ties collapsed before any ordering).
+
+    The only pass over the scored rows; a null score forms its own row so that groups without scores
+    are still known. The result (one row per distinct score) is materialised, since the running sums
+    read it several times.
+    """
+    return cut_lineage(scores.groupBy(*groups, score)
+                       .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
 
 
 def roc_auc(scores: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
     """AUC = sum over distinct scores of pos * (negatives below + neg / 2) / (P * N); null without both classes."""
     groups = list(groups)
-    counts = running_sums(_score_counts(scores, groups, label, score), groups, score, ["neg"])
+    all_counts = _score_counts(scores, groups, label, score)
+    counts = running_sums(all_counts.filter(F.col(score).isNotNull()), groups, score, ["neg"])
     below = F.col("cum_neg") - F.col("neg")
     agg = counts.groupBy(*groups).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
                                       F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("_area"))
-    all_groups = scores.select(*groups).distinct()
+    all_groups = all_counts.select(*groups).distinct()
     out = all_groups.join(agg, groups, "left").select(
         *groups, F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
         F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"), "_area")
@@ -103,7 +110,8 @@ def roc_auc(scores: DataFrame, groups: Sequence[str], label: str = "label", scor
 def roc_curve(scores: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
     """One point per distinct score by descending threshold, after a (0, 0) point; one-class groups skipped."""
     groups = list(groups)
-    counts = _score_counts(scores, groups, label, score).withColumn("_one", F.lit(1))
+    counts = (_score_counts(scores, groups, label, score).filter(F.col(score).isNotNull())
+              .withColumn("_one", F.lit(1)))
     cum = running_sums(counts, groups, score, ["pos", "neg", "_one"], descending=True)
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     both = totals.filter((F.col("_P") > 0) & (F.col("_N") > 0))
@@ -125,9 +133,11 @@ def best_f1_threshold(scores: DataFrame, groups: Sequence[str], label: str = "la
     groups = list(groups)
     grid = list(grid) if grid is not None else threshold_grid()
     reached = sum((F.col(score) >= F.lit(t)).cast("int") for t in grid)
-    counts = (scores.filter(F.col(score).isNotNull()).withColumn("_reached", reached)
-              .groupBy(*groups, "_reached")
-              .agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")))
+    # One pass over the scored rows; null scores keep their group known but count nowhere.
+    all_counts = cut_lineage(scores.withColumn("_reached", reached).groupBy(*groups, "_reached")
+                             .agg(F.count_if(F.col(label) == 1).alias("_pos"),
+                                  F.count_if(F.col(label) == 0).alias("_neg")))
+    counts = all_counts.filter(F.col("_reached").isNotNull())
     grid_rows = F.array(*[F.struct(F.lit(k).alias("_k"), F.lit(float(t)).alias("threshold"))
                           for k, t in enumerate(grid)])
     totals = counts.groupBy(*groups).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
@@ -141,7 +151,7 @@ def best_f1_threshold(scores: DataFrame, groups: Sequence[str], label: str = "la
         F.max_by(F.struct("threshold", "_f1"), F.struct(F.col("_f1"), -F.col("_k"))).alias("_best"),
         F.first("_P").alias("_P"), F.first("_N").alias("_N"))
     ok = (F.col("_P") > 0) & (F.col("_N") > 0)
-    all_groups = scores.select(*groups).distinct()
+    all_groups = all_counts.select(*groups).distinct()
     return all_groups.join(best, groups, "left").select(
         *groups, F.when(ok, F.col("_best.threshold")).otherwise(F.lit(fallback)).alias("threshold"),
         F.when(ok, F.col("_best._f1")).alias("f1"))

@@ -55,20 +55,25 @@ def period_grid(spark: SparkSession, first: int, last: int, with_to: bool = Fals
 
 # ------------------------------------------------------------------------------- the two small aggregates
 
-def letter_moves(wide: DataFrame, periods: int = PERIODS) -> DataFrame:
+def letter_moves(wide: DataFrame, periods: int = PERIODS, with_values: bool = True) -> DataFrame:
     """Per period, previous letter and current letter: rows and LGD / EAD sums at the period.
 
     The previous letter is taken from the same input row (the wide blocks are adjacent years), so no
     window or shuffle by borrower is needed. The output has at most periods x (letters + 1)^2 rows.
+    Without ``with_values`` only the rating columns are read (transition counts alone).
     """
     rows = []
     for t in range(1, periods + 1):
         prev = normalize_rating(F.col(f"rating_{t - 1}")) if t > 1 else F.lit(None).cast("string")
-        rows.append(F.struct(F.lit(t).alias("period"), prev.alias("prev_rating"),
-                             normalize_rating(F.col(f"rating_{t}")).alias("rating"),
-                             F.col(f"lgd_pct_{t}").alias("lgd"), F.col(f"ead_{t}").alias("ead")))
-    return (wide.select(F.inline(F.array(*rows)))
-            .groupBy("period", "prev_rating", "rating")
+        fields = [F.lit(t).alias("period"), prev.alias("prev_rating"),
+                  normalize_rating(F.col(f"rating_{t}")).alias("rating")]
+        if with_values:
+            fields += [F.col(f"lgd_pct_{t}").alias("lgd"), F.col(f"ead_{t}").alias("ead")]
+        rows.append(F.struct(*fields))
+    exploded = wide.select(F.inline(F.array(*rows)))
+    if not with_values:
+        return exploded.groupBy("period", "prev_rating", "rating").agg(F.count(F.lit(1)).alias("rows"))
+    return (exploded.groupBy("period", "prev_rating", "rating")
             .agg(F.count(F.lit(1)).alias("rows"), F.count("lgd").alias("n_lgd"), F.sum("lgd").alias("sum_lgd"),
                  F.count("ead").alias("n_ead"), F.sum("ead").alias("sum_ead")))
 

@@ -52,11 +52,14 @@ def _candidate_pairs(tables: dict[str, DataFrame], keys: Sequence[str]) -> list[
 
 
 def _stacked_keys(tables: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """(table_name, key, value) for every non-null key-like cell; one scan per table."""
     parts = []
     for name, df in tables.items():
-        for key in key_columns_of(df, keys):
-            parts.append(df.select(F.lit(name).alias("table_name"), F.lit(key).alias("key"),
-                                   F.col(key).cast("string").alias("value")))
+        found = key_columns_of(df, keys)
+        if not found:
+            continue
+        cells = F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).cast("string").alias("value")) for k in found])
+        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(cells)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -71,9 +74,11 @@ def join_key_discovery(tables: dict[str, DataFrame], keys: Sequence[str] = KEY_C
     without shared values are kept with zero overlap.
     """
     spark = next(iter(tables.values())).sparkSession
-    distinct = _stacked_keys(tables, keys).distinct()
-    counts = distinct.groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("n"))
-    holders = distinct.groupBy("key", "value").agg(F.array_sort(F.collect_set("table_name")).alias("ts"))
+    # The single large shuffle: which tables hold each (key, value). Map-side partial sets absorb repeats.
+    holders = (_stacked_keys(tables, keys).groupBy("key", "value")
+               .agg(F.array_sort(F.collect_set("table_name")).alias("ts")))
+    counts = (holders.select("key", F.explode("ts").alias("table_name"))
+              .groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("n")))
     pairs = holders.filter(F.size("ts") > 1).select("key", F.expr(
         "inline(flatten(transform(ts, x -> transform(filter(ts, y -> y > x), "
         "y -> named_struct('table_a', x, 'table_b', y)))))"))

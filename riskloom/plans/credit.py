@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import credit as ops
-from riskloom.session import new_run_dir, use_utc
+from riskloom.session import cut_lineage, new_run_dir, use_utc
 from riskloom.sources.tables import read_table
 
 DEFAULT_SCENARIO = ops.DEFAULT_SCENARIO
@@ -23,8 +23,8 @@ def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stress_scenarios")
 
 
-def _pds(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
-    moves = ops.letter_moves(wide)
+def _pds(wide: DataFrame, with_values: bool = True) -> tuple[DataFrame, DataFrame]:
+    moves = ops.letter_moves(wide, with_values=with_values)
     return moves, ops.pd_by_rating(ops.transition_matrix(moves))
 
 
@@ -50,17 +50,17 @@ def rating_distribution_compare(spark: SparkSession, data_dir: str) -> DataFrame
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly 8 x 8 transition probabilities for periods 2..10."""
-    return ops.transition_matrix(ops.letter_moves(_book(spark, data_dir)))
+    return ops.transition_matrix(ops.letter_moves(_book(spark, data_dir), with_values=False))
 
 
 def pd_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of default per period and rating."""
-    return _pds(_book(spark, data_dir))[1]
+    return _pds(_book(spark, data_dir), with_values=False)[1]
 
 
 def portfolio_pd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating-mix weighted default probability per period."""
-    moves, pds = _pds(_book(spark, data_dir))
+    moves, pds = _pds(_book(spark, data_dir), with_values=False)
     return ops.portfolio_pd(moves, pds)
 
 
@@ -77,12 +77,12 @@ def portfolio_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_pd_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative PD per horizon and rating, the rating held fixed."""
-    return ops.cumulative_pd_by_rating(_pds(_book(spark, data_dir))[1])
+    return ops.cumulative_pd_by_rating(_pds(_book(spark, data_dir), with_values=False)[1])
 
 
 def portfolio_cumulative_pd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative PD per horizon weighted by the first period's rating mix."""
-    moves, pds = _pds(_book(spark, data_dir))
+    moves, pds = _pds(_book(spark, data_dir), with_values=False)
     return ops.portfolio_cumulative_pd(moves, ops.cumulative_pd_by_rating(pds))
 
 
@@ -201,7 +201,7 @@ def worst_risk_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lgd_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """LGD box statistics per period and rating."""
-    return ops.lgd_box_stats(ops.lgd_values(_book(spark, data_dir)))
+    return ops.lgd_box_stats(cut_lineage(ops.lgd_values(_book(spark, data_dir))))
 
 
 def credit_risk_report(spark: SparkSession, data_dir: str, scenario_id: int = DEFAULT_SCENARIO,
