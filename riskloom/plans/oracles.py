@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
-from riskloom.plans import credit_sql, ehr_sql, evaluation_sql
+from riskloom.plans import credit_sql, ehr_sql, evaluation_sql, profiling_sql
 
-ORACLE_SQL: dict[str, str] = {**credit_sql.QUERIES, **evaluation_sql.QUERIES, **ehr_sql.QUERIES}
+ORACLE_SQL: dict[str, str] = {**credit_sql.QUERIES, **evaluation_sql.QUERIES, **ehr_sql.QUERIES,
+                              **profiling_sql.QUERIES}
