@@ -13,11 +13,16 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_instant(text: Column) -> Column:
-    """The UTC instant of a time text, or null when the layout or the calendar date is invalid."""
-    date = F.regexp_extract(text, TIME_PATTERN, 1)
-    clock = F.nullif(F.regexp_extract(text, TIME_PATTERN, 2), F.lit(""))
-    zone = F.nullif(F.regexp_extract(text, TIME_PATTERN, 3), F.lit(""))
-    normalized = F.concat(date, F.lit(" "), F.coalesce(clock, F.lit("00:00:00")), F.coalesce(zone, F.lit("Z")))
+    """The UTC instant of a time text, or null when the layout or the calendar date is invalid.
+
+    One regular-expression check validates the layout; the parts are then cut by position (cheaper
+    than extracting groups) and parsed with the offset, which rejects impossible dates and times.
+    """
+    has_clock = (F.length(text) >= 19) & F.substring(text, 11, 1).isin("T", " ")
+    clock = F.when(has_clock, F.substring(text, 12, 8)).otherwise(F.lit("00:00:00"))
+    zone = F.when(has_clock, F.substring(text, 20, 6)).otherwise(F.substring(text, 11, 6))
+    zone = F.when(zone == "", F.lit("Z")).otherwise(zone)
+    normalized = F.concat(F.substring(text, 1, 10), F.lit(" "), clock, zone)
     return F.when(text.rlike(TIME_PATTERN), F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 

@@ -212,7 +212,7 @@ def train_kernel_svm(train: DataFrame, n_features: int, gamma: float, c: float =
     total_weight = fit_part.agg(F.sum("weight")).first()[0] or 1.0
     proj = rff_projection(weights, offsets)
     svm = LinearSVC(featuresCol="rff_v", labelCol="label_d", weightCol="weight", standardization=False,
-                    regParam=1.0 / (c * total_weight), maxIter=200)
+                    regParam=1.0 / (c * total_weight), maxIter=100)
     fitted = svm.fit(fit_part.withColumn("rff_v", array_to_vector(proj(vector_to_array(F.col("features"))))))
     fitted = fitted.setFeaturesCol("features")
     cal = fitted.transform(cal_part.withColumn("features", array_to_vector(proj(vector_to_array(F.col("features"))))))

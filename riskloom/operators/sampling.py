@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.order_stats import order_statistics
+from riskloom.session import cut_lineage
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -92,7 +93,7 @@ def chronological_holdout(df: DataFrame, keys: Sequence[str], time_col: str = "a
     """Adds ``split`` and ``method``: the latest max(1, floor(share * n)) rows by (time, keys) are test.
 
     Falls back to the stratified split when the test rows hold one class or fewer than ``min_train``
-    training rows remain. The choice is a scalar subquery, so no data goes through the driver.
+    training rows remain. Only a two-number summary reaches the driver to make that choice.
     """
     keys = list(keys)
     n = df.agg(F.count(F.lit(1)).alias("_n"))
@@ -102,13 +103,14 @@ def chronological_holdout(df: DataFrame, keys: Sequence[str], time_col: str = "a
             .withColumn("_order", -F.unix_micros(F.col(time_col).cast("timestamp")).cast("double")))
     marked = flag_smallest(base, ["_g"], "_order", counts, [F.desc(k) for k in keys]).drop("_g", "_order")
     chrono = marked.withColumn("_chrono", F.when(F.col("_selected"), "test").otherwise("train")).drop("_selected")
+    chrono = cut_lineage(chrono)
     check = chrono.agg(F.count_if(F.col("_chrono") == "train").alias("_train"),
-                       F.countDistinct(F.when(F.col("_chrono") == "test", F.col(label))).alias("_classes"))
-    usable = check.select((F.col("_train") >= min_train) & (F.col("_classes") >= 2)).scalar()
-    strat = stratified_split(df, keys, label, seed, test_share).select(*keys, F.col("split").alias("_strat"))
-    both = chrono.join(strat, keys, "inner")
-    return both.select(*df.columns, F.when(usable, F.col("_chrono")).otherwise(F.col("_strat")).alias("split"),
-                       F.when(usable, F.lit("chronological")).otherwise(F.lit("stratified")).alias("method"))
+                       F.countDistinct(F.when(F.col("_chrono") == "test", F.col(label))).alias("_classes")).first()
+    # One summary row decides; the fallback split is only computed when it is needed.
+    if check["_train"] >= min_train and check["_classes"] >= 2:
+        return chrono.select(*df.columns, F.col("_chrono").alias("split"), F.lit("chronological").alias("method"))
+    strat = stratified_split(df, keys, label, seed, test_share)
+    return strat.withColumn("method", F.lit("stratified"))
 
 
 def oversample_positives(df: DataFrame, label: str = "label", ratio: int = OVERSAMPLE_RATIO) -> DataFrame:

@@ -69,6 +69,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder so later stages and retries start from it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    Later stages and task retries start from the written table instead of recomputing the plan, and
+    the columnar copy keeps column pruning and compression (unlike an RDD checkpoint).
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
