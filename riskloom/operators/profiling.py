@@ -109,6 +109,20 @@ def strongest_join_paths(edges: DataFrame, top: int = 20) -> DataFrame:
             .select(F.row_number().over(w).cast("int").alias("rank"), "table_a", "table_b", "key", "overlap"))
 
 
+def join_overlap_matrix(edges: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """From x To overlap of the best key for every ordered pair of tables, 0 where no key is shared.
+
+    Long form (one row per cell) so the shape does not depend on the data; the diagonal is 0.
+    """
+    spark = edges.sparkSession
+    names = sorted(tables)
+    grid = spark.createDataFrame([(a, b) for a in names for b in names], "table_from STRING, table_to STRING")
+    both = edges.select(F.col("table_a").alias("table_from"), F.col("table_b").alias("table_to"), "overlap").unionByName(
+        edges.select(F.col("table_b").alias("table_from"), F.col("table_a").alias("table_to"), "overlap"))
+    return grid.join(both, ["table_from", "table_to"], "left").select(
+        "table_from", "table_to", F.coalesce("overlap", F.lit(0.0)).alias("overlap"))
+
+
 def approx_join_key_overlap(tables: dict[str, DataFrame], keys: Sequence[str] = KEY_COLUMNS,
                             lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """Best key and overlap per table pair estimated from theta sketches of each key column.

@@ -52,6 +52,11 @@ def strongest_join_paths(spark: SparkSession, data_dir: str, top: int = 20) -> D
     return ops.strongest_join_paths(ops.best_join_keys(join_key_discovery(spark, data_dir)), top)
 
 
+def join_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled table-by-table overlap of the best shared key."""
+    return ops.join_overlap_matrix(ops.best_join_keys(join_key_discovery(spark, data_dir)), EHR_TABLES)
+
+
 def approx_join_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best key and overlap per table pair estimated from theta sketches."""
     return ops.approx_join_key_overlap(_tables(spark, data_dir))

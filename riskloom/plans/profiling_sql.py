@@ -50,6 +50,13 @@ STRONGEST_JOIN_PATHS = f"""SELECT (row_number() OVER (ORDER BY overlap DESC, tab
        table_a, table_b, key, overlap
 FROM ({EHR_RELATIONAL_MAP}) e ORDER BY overlap DESC, table_a, table_b LIMIT 20"""
 
+JOIN_OVERLAP_MATRIX = f"""WITH e AS ({EHR_RELATIONAL_MAP}),
+t AS (SELECT unnest([{_T}]) AS name)
+SELECT a.name AS table_from, b.name AS table_to,
+       coalesce((SELECT max(overlap) FROM e WHERE (e.table_a = a.name AND e.table_b = b.name)
+                 OR (e.table_a = b.name AND e.table_b = a.name)), 0.0) AS overlap
+FROM t a, t b"""
+
 _NUMERIC = ["INCOME", "HEALTHCARE_EXPENSES", "HEALTHCARE_COVERAGE"]
 _TEXT = ["Id", "BIRTHDATE", "DEATHDATE", "GENDER", "RACE", "ETHNICITY"]
 
@@ -85,6 +92,7 @@ QUERIES = {
     "join_key_discovery": JOIN_KEY_DISCOVERY,
     "ehr_relational_map": EHR_RELATIONAL_MAP,
     "strongest_join_paths": STRONGEST_JOIN_PATHS,
+    "join_overlap_matrix": JOIN_OVERLAP_MATRIX,
     "describe_columns": DESCRIBE_COLUMNS,
     "kernel_density": KERNEL_DENSITY,
 }
