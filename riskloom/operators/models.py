@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.order_stats import exact_quantiles
+from riskloom.session import ship_package
 
 SEED = 42
 TREE_DEPTH, TREE_MIN_ROWS = 6, 3
@@ -201,6 +202,7 @@ def rbf_gamma(train: DataFrame, feature_cols: Sequence[str]) -> float:
 
 def train_kernel_svm(train: DataFrame, n_features: int, gamma: float, c: float = SVM_C,
                      components: int = RFF_COMPONENTS, seed: int = SEED) -> KernelSVM:
+    ship_package(train.sparkSession)
     rng = np.random.default_rng(seed)
     weights = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(n_features, components))
     offsets = rng.uniform(0.0, 2 * np.pi, size=components)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -78,3 +79,34 @@ def cut_lineage(df):
     path = f"{checkpoint_root(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``riskloom`` importable by Python workers (once per Spark context) with ``addPyFile``.
+
+    Jobs with Arrow-batched Python functions call this; on a cluster where the package is already
+    installed on the executors it is harmless.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # The archive is built where the driver runs; addPyFile then serves it to every executor.
+        target = tempfile.mkdtemp(prefix="riskloom-pyfiles-")
+    else:
+        target = f"{root.removeprefix('file:')}/pyfiles/{uuid.uuid4().hex}"
+        os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "riskloom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskloom.session import ship_package
 from riskloom.sources.tables import SCHEMAS
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -107,5 +108,6 @@ def load_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
                    schema: T.StructType | None = None) -> DataFrame:
     """Every workbook in ``folder`` decoded in parallel into one table with the declared schema."""
     schema = schema or SCHEMAS["borrower_ratings"]
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
     return files.mapInPandas(decode_workbooks(schema), schema)
