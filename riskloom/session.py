@@ -62,11 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder below the checkpoint root for one run of ``job``; never reused or removed."""
-    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder path below the checkpoint root for one run of ``job``; never reused or removed.
+
+    Spark's writers create it on first write, on whatever file system the root lives.
+    """
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df):
