@@ -40,14 +40,23 @@ class ModellingData:
         return self.rows.filter((F.col("dataset") == dataset) & (F.col("split") == split))
 
 
+def _datasets(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    use_utc(spark)
+    return cut_lineage(ehr.period_datasets(spark, data_dir, target))
+
+
+def ds1_split(ds: DataFrame) -> DataFrame:
+    return sops.stratified_split(ds.filter(F.col("dataset") == "DS1"), KEYS).withColumn("method", F.lit("stratified"))
+
+
+def ds2_split(ds: DataFrame) -> DataFrame:
+    return sops.chronological_holdout(ds.filter(F.col("dataset") == "DS2"), KEYS)
+
+
 def splits(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """DS1 with the stratified split and DS2 with the chronological holdout, materialised."""
-    use_utc(spark)
-    ds = cut_lineage(ehr.period_datasets(spark, data_dir, target))
-    ds1 = sops.stratified_split(ds.filter(F.col("dataset") == "DS1"), KEYS).withColumn(
-        "method", F.lit("stratified"))
-    ds2 = sops.chronological_holdout(ds.filter(F.col("dataset") == "DS2"), KEYS)
-    return cut_lineage(ds1.unionByName(ds2))
+    ds = _datasets(spark, data_dir, target)
+    return cut_lineage(ds1_split(ds).unionByName(ds2_split(ds)))
 
 
 def modelling_data(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> ModellingData:
@@ -137,12 +146,12 @@ def _train_and_score(spark: SparkSession, data_dir: str, model: str) -> DataFram
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded class-preserving 80/20 split of DS1."""
-    return splits(spark, data_dir).filter(F.col("dataset") == "DS1").select("PATIENT", "dataset", "label", "split")
+    return ds1_split(_datasets(spark, data_dir, DEFAULT_TARGET)).select("PATIENT", "dataset", "label", "split")
 
 
 def chronological_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """DS2 split with its latest fifth held out (or the stratified fallback)."""
-    return splits(spark, data_dir).filter(F.col("dataset") == "DS2").select(
+    return ds2_split(_datasets(spark, data_dir, DEFAULT_TARGET)).select(
         "PATIENT", "dataset", "label", "anchor_date", "split", "method")
 
 
@@ -235,25 +244,29 @@ def leaderboard_with_counts(scored: DataFrame, splits_=("DS1_Train", "DS1_Test",
 
 # ------------------------------------------------------------------------------------ adaptation
 
-def _adapt(spark: SparkSession, data_dir: str, out: str):
+def _adapt(spark: SparkSession, data_dir: str, out: str, warm_start: bool = True, replay: bool = True,
+           baselines=("decision_tree", "mlp")):
+    """Fit the requested adaptations; each saves its model and preprocessing under ``out``."""
     data = modelling_data(spark, data_dir)
-    fitted = fit_baselines(data, ("decision_tree", "mlp"))
+    fitted = fit_baselines(data, baselines) if baselines else None
     ds2_train = cut_lineage(training_rows(data, "DS2"))
-    # Warm start: DS1 preprocessing frozen; a new network starts from a copy of the DS1 weights.
-    warm_x = fitted.prep.transform(ds2_train).select("PATIENT", "label", "features")
-    warm = mops.train_mlp(warm_x, len(fitted.prep.feature_names), mops.WARM_START_ITERATIONS,
-                          initial_weights=fitted.mlp.weights)
-    warm.write().overwrite().save(f"{out}/mlp_warm_start/classifier")
-    fitted.prep.save(f"{out}/mlp_warm_start/preprocessing")
-    # Replay: oversampled DS1 train plus two copies of oversampled DS2 train; preprocessing refitted.
-    replay = training_rows(data, "DS1").unionByName(
-        ds2_train.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("replica")).drop("replica"))
-    replay = cut_lineage(replay)
-    replay.write.mode("overwrite").parquet(f"{out}/replay_training_set")
-    replay_prep = fit_preprocessing(data, replay)
-    tree = mops.train_tree(replay_prep.transform(replay).select("PATIENT", "label", "features"))
-    tree.write().overwrite().save(f"{out}/tree_replay/classifier")
-    replay_prep.save(f"{out}/tree_replay/preprocessing")
+    warm = replay_prep = tree = None
+    if warm_start:
+        # DS1 preprocessing frozen; a new network starts from a copy of the DS1 weights.
+        warm_x = fitted.prep.transform(ds2_train).select("PATIENT", "label", "features")
+        warm = mops.train_mlp(warm_x, len(fitted.prep.feature_names), mops.WARM_START_ITERATIONS,
+                              initial_weights=fitted.mlp.weights)
+        warm.write().overwrite().save(f"{out}/mlp_warm_start/classifier")
+        fitted.prep.save(f"{out}/mlp_warm_start/preprocessing")
+    if replay:
+        # Oversampled DS1 train plus two copies of oversampled DS2 train; preprocessing refitted.
+        both = ds2_train.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("replica")).drop("replica")
+        replay_set = cut_lineage(training_rows(data, "DS1").unionByName(both))
+        replay_set.write.mode("overwrite").parquet(f"{out}/replay_training_set")
+        replay_prep = fit_preprocessing(data, replay_set)
+        tree = mops.train_tree(replay_prep.transform(replay_set).select("PATIENT", "label", "features"))
+        tree.write().overwrite().save(f"{out}/tree_replay/classifier")
+        replay_prep.save(f"{out}/tree_replay/preprocessing")
     return data, fitted, warm, replay_prep, tree
 
 
@@ -273,7 +286,7 @@ def _adapted_scores(data, fitted, warm, replay_prep, tree, parts) -> DataFrame:
 def warm_start_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DS1 network continued on oversampled DS2 training rows; scores of DS2 test rows."""
     out = new_run_dir(spark, "warm_start_mlp")
-    data, fitted, warm, replay_prep, tree = _adapt(spark, data_dir, out)
+    data, fitted, warm, _, _ = _adapt(spark, data_dir, out, warm_start=True, replay=False, baselines=("mlp",))
     test = data.part("DS2", "test")
     return mops.probability_of_one(warm.transform(fitted.prep.transform(test))).select(
         "PATIENT", "dataset", "label", "score")
@@ -282,7 +295,7 @@ def warm_start_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh tree on replayed DS1 plus doubled DS2 training rows; scores of DS2 test rows."""
     out = new_run_dir(spark, "replay_retrain")
-    data, fitted, warm, replay_prep, tree = _adapt(spark, data_dir, out)
+    data, _, _, replay_prep, tree = _adapt(spark, data_dir, out, warm_start=False, replay=True, baselines=())
     test = data.part("DS2", "test")
     return mops.probability_of_one(tree.transform(replay_prep.transform(test))).select(
         "PATIENT", "dataset", "label", "score")
