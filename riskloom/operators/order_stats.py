@@ -14,7 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import cut_lineage
+
 DEFAULT_BUCKETS = 4096
+# Largest bucket (in rows) that is sorted directly; larger ones are bucketed again, at most MAX_DEPTH times.
+MAX_SORTED = 2_000_000
+MAX_DEPTH = 3
 
 
 def _bucketed(values: DataFrame, groups: list[str], value: str, weight: str | None, buckets: int) -> DataFrame:
@@ -30,38 +35,53 @@ def _bucketed(values: DataFrame, groups: list[str], value: str, weight: str | No
 
 
 def order_statistics(values: DataFrame, groups: Sequence[str], value: str, ranks: DataFrame,
-                     weight: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     weight: str | None = None, buckets: int = DEFAULT_BUCKETS, max_sorted: int = MAX_SORTED,
+                     _depth: int = 0) -> DataFrame:
     """Value at 0-based position ``_rank`` of each group's sorted multiset.
 
     ``ranks`` has the group columns, ``_rank_id`` and ``_rank``; the result has the group columns,
-    ``_rank_id`` and ``_value`` (no row when the rank is out of range).
+    ``_rank_id`` and ``_value`` (no row when the rank is out of range). A bucket holding more than
+    ``max_sorted`` rows is not sorted: it is cut into buckets again over its own value range, so even a
+    heavily concentrated value distribution never leaves one task sorting a large share of the rows.
     """
     groups = list(groups)
     if not groups:
         values, ranks, groups = values.withColumn("_g", F.lit(0)), ranks.withColumn("_g", F.lit(0)), ["_g"]
-        return order_statistics(values, groups, value, ranks, weight, buckets).drop("_g")
+        return order_statistics(values, groups, value, ranks, weight, buckets, max_sorted, _depth).drop("_g")
     b = _bucketed(values, groups, value, weight, buckets)
-    counts = b.groupBy(*groups, "_b").agg(F.sum("_w").alias("_cnt"))
+    # groups x buckets rows: small, and read several times below.
+    counts = cut_lineage(b.groupBy(*groups, "_b").agg(F.sum("_w").alias("_cnt")))
     w = Window.partitionBy(*groups).orderBy("_b")
     counts = counts.withColumn("_end", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     counts = counts.withColumn("_start", F.col("_end") - F.col("_cnt"))
     targets = ranks.join(counts, on=groups, how="inner")
     targets = (targets.filter((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
-               .select(*groups, "_rank_id", "_b", (F.col("_rank") - F.col("_start")).alias("_local")))
+               .select(*groups, "_rank_id", "_b", "_cnt", (F.col("_rank") - F.col("_start")).alias("_local")))
+    deep = None
+    if _depth < MAX_DEPTH and targets.filter(F.col("_cnt") > max_sorted).limit(1).count() > 0:
+        outer = f"_b{_depth}"
+        big = targets.filter(F.col("_cnt") > max_sorted)
+        sub_values = (b.join(big.select(*groups, "_b").distinct(), on=groups + ["_b"], how="left_semi")
+                      .withColumnRenamed("_b", outer))
+        sub_ranks = big.select(*groups, F.col("_b").alias(outer), "_rank_id", F.col("_local").alias("_rank"))
+        deep = order_statistics(sub_values, groups + [outer], "_v", sub_ranks, "_w", buckets, max_sorted,
+                                _depth + 1).select(*groups, "_rank_id", "_value")
+        targets = targets.filter(F.col("_cnt") <= max_sorted)
     needed = targets.select(*groups, "_b").distinct()
     inside = (b.join(needed, on=groups + ["_b"], how="left_semi")
               .groupBy(*groups, "_b", "_v").agg(F.sum("_w").alias("_cnt")))
     w2 = Window.partitionBy(*groups, "_b").orderBy("_v")
     inside = inside.withColumn("_end", F.sum("_cnt").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     inside = inside.withColumn("_start", F.col("_end") - F.col("_cnt"))
-    hit = targets.join(inside, on=groups + ["_b"], how="inner").filter(
+    hit = targets.drop("_cnt").join(inside, on=groups + ["_b"], how="inner").filter(
         (F.col("_local") >= F.col("_start")) & (F.col("_local") < F.col("_end")))
-    return hit.select(*groups, "_rank_id", F.col("_v").alias("_value"))
+    out = hit.select(*groups, "_rank_id", F.col("_v").alias("_value"))
+    return out if deep is None else out.unionByName(deep)
 
 
 def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
                     weight: str | None = None, buckets: int = DEFAULT_BUCKETS,
-                    names: Sequence[str] | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None, max_sorted: int = MAX_SORTED) -> DataFrame:
     """Linear-interpolation quantiles (position p * (n - 1), 0-based) per group, plus ``n``.
 
     Returns the group columns, ``n`` and one column per probability (named by ``names``).
@@ -69,7 +89,7 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs:
     groups = list(groups)
     if not groups:
         values = values.withColumn("_g", F.lit(0))
-        return exact_quantiles(values, ["_g"], value, probs, weight, buckets, names).drop("_g")
+        return exact_quantiles(values, ["_g"], value, probs, weight, buckets, names, max_sorted).drop("_g")
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
     b_counts = (values.select(*groups, value, *( [weight] if weight else []))
                 .filter(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
@@ -83,7 +103,7 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs:
               .withColumn("_hi", F.ceil("_pos").cast("long")))
     ranks = wanted.select(*groups, (F.col("_pid") * 2).alias("_rank_id"), F.col("_lo").alias("_rank")).unionByName(
         wanted.select(*groups, (F.col("_pid") * 2 + 1).alias("_rank_id"), F.col("_hi").alias("_rank")))
-    stats = order_statistics(values, groups, value, ranks, weight=weight, buckets=buckets)
+    stats = order_statistics(values, groups, value, ranks, weight=weight, buckets=buckets, max_sorted=max_sorted)
     lo = stats.filter(F.col("_rank_id") % 2 == 0).select(*groups, (F.col("_rank_id") / 2).cast("int").alias("_pid"),
                                                          F.col("_value").alias("_vlo"))
     hi = stats.filter(F.col("_rank_id") % 2 == 1).select(*groups, ((F.col("_rank_id") - 1) / 2).cast("int").alias("_pid"),
