@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.running import running_sums
-from riskloom.session import cut_lineage
+from riskloom.session import reuse
 
 DEFAULT_THRESHOLD = 0.5
 GRID_START, GRID_STOP, GRID_STEPS = 0.2, 0.8, 30
@@ -83,10 +83,10 @@ def _score_counts(scores: DataFrame, groups: list[str], label: str, score: str)
     """Positives and negatives per group and distinct score (ties collapsed before any ordering).
 
     The only pass over the scored rows; a null score forms its own row so that groups without scores
-    are still known. The result (one row per distinct score) is materialised, since the running sums
+    are still known. The result (one row per distinct score) is kept for reuse, since the running sums
     read it several times.
     """
-    return cut_lineage(scores.groupBy(*groups, score)
+    return reuse(scores.groupBy(*groups, score)
                        .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
 
 
@@ -134,7 +134,7 @@ def best_f1_threshold(scores: DataFrame, groups: Sequence[str], label: str = "la
     grid = list(grid) if grid is not None else threshold_grid()
     reached = sum((F.col(score) >= F.lit(t)).cast("int") for t in grid)
     # One pass over the scored rows; null scores keep their group known but count nowhere.
-    all_counts = cut_lineage(scores.withColumn("_reached", reached).groupBy(*groups, "_reached")
+    all_counts = reuse(scores.withColumn("_reached", reached).groupBy(*groups, "_reached")
                              .agg(F.count_if(F.col(label) == 1).alias("_pos"),
                                   F.count_if(F.col(label) == 0).alias("_neg")))
     counts = all_counts.filter(F.col("_reached").isNotNull())

@@ -14,12 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.session import cut_lineage
+from riskloom.session import reuse
 
 DEFAULT_BUCKETS = 4096
 # Largest bucket (in rows) that is sorted directly; larger ones are bucketed again, at most MAX_DEPTH times.
 MAX_SORTED = 2_000_000
 MAX_DEPTH = 3
+# Groups up to this many rows are small enough for Spark's exact ``percentile`` (a value-count map per
+# group); beyond it the bucketed route is taken.
+SMALL_GROUP_ROWS = 1_000_000
 
 
 def _bucketed(values: DataFrame, groups: list[str], value: str, weight: str | None, buckets: int) -> DataFrame:
@@ -50,7 +53,7 @@ def order_statistics(values: DataFrame, groups: Sequence[str], value: str, ranks
         return order_statistics(values, groups, value, ranks, weight, buckets, max_sorted, _depth).drop("_g")
     b = _bucketed(values, groups, value, weight, buckets)
     # groups x buckets rows: small, and read several times below.
-    counts = cut_lineage(b.groupBy(*groups, "_b").agg(F.sum("_w").alias("_cnt")))
+    counts = reuse(b.groupBy(*groups, "_b").agg(F.sum("_w").alias("_cnt")))
     w = Window.partitionBy(*groups).orderBy("_b")
     counts = counts.withColumn("_end", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     counts = counts.withColumn("_start", F.col("_end") - F.col("_cnt"))
@@ -81,19 +84,29 @@ def order_statistics(values: DataFrame, groups: Sequence[str], value: str, ranks
 
 def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
                     weight: str | None = None, buckets: int = DEFAULT_BUCKETS,
-                    names: Sequence[str] | None = None, max_sorted: int = MAX_SORTED) -> DataFrame:
+                    names: Sequence[str] | None = None, max_sorted: int = MAX_SORTED,
+                    small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """Linear-interpolation quantiles (position p * (n - 1), 0-based) per group, plus ``n``.
 
-    Returns the group columns, ``n`` and one column per probability (named by ``names``).
+    Returns the group columns, ``n`` and one column per probability (named by ``names``). When every
+    group has at most ``small_group_rows`` values (checked with one count), Spark's exact ``percentile``
+    is used; otherwise the bucketed order statistics below, whose memory does not grow with a group.
     """
     groups = list(groups)
     if not groups:
         values = values.withColumn("_g", F.lit(0))
-        return exact_quantiles(values, ["_g"], value, probs, weight, buckets, names, max_sorted).drop("_g")
+        return exact_quantiles(values, ["_g"], value, probs, weight, buckets, names, max_sorted,
+                               small_group_rows).drop("_g")
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    b_counts = (values.select(*groups, value, *( [weight] if weight else []))
-                .filter(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
-                .groupBy(*groups).agg(F.sum(F.col(weight) if weight else F.lit(1)).cast("long").alias("n")))
+    clean = (values.select(*groups, F.col(value).cast("double").alias("_v"),
+                           (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"))
+             .filter(F.col("_v").isNotNull() & ~F.isnan("_v") & (F.col("_w") > 0)))
+    b_counts = reuse(clean.groupBy(*groups).agg(F.sum("_w").cast("long").alias("n")))
+    largest = b_counts.agg(F.max("n")).first()[0] or 0
+    if largest <= small_group_rows:
+        exact = clean.groupBy(*groups).agg(F.percentile("_v", [float(p) for p in probs], F.col("_w")).alias("_q"))
+        return b_counts.join(exact, groups, "inner").select(
+            *groups, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
     prob_rows = F.array(*[F.struct(F.lit(i).alias("_pid"), F.lit(float(p)).alias("_p"))
                           for i, p in enumerate(probs)])
     pos = F.col("_p") * (F.col("n") - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import credit as ops
-from riskloom.session import cut_lineage, new_run_dir, use_utc
+from riskloom.session import new_run_dir, reuse, use_utc
 from riskloom.sources.tables import read_table
 
 DEFAULT_SCENARIO = ops.DEFAULT_SCENARIO
@@ -201,7 +201,7 @@ def worst_risk_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lgd_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """LGD box statistics per period and rating."""
-    return ops.lgd_box_stats(cut_lineage(ops.lgd_values(_book(spark, data_dir))))
+    return ops.lgd_box_stats(reuse(ops.lgd_values(_book(spark, data_dir))))
 
 
 def credit_risk_report(spark: SparkSession, data_dir: str, scenario_id: int = DEFAULT_SCENARIO,

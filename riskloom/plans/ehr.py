@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clinical import DEFAULT_TARGET
 from riskloom.operators import features as ops
 from riskloom.operators import validation
-from riskloom.session import cut_lineage, new_run_dir, use_utc
+from riskloom.session import cut_lineage, new_run_dir, reuse, use_utc
 from riskloom.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_with_periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     events = timed_events(spark, data_dir)
-    cutoffs = cut_lineage(ops.period_cutoffs(events))
+    cutoffs = reuse(ops.period_cutoffs(events))
     return ops.assign_periods(events, cutoffs), cutoffs
 
 

@@ -69,6 +69,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def reuse(df):
+    """Keep a small intermediate that several stages read (memory, spilling to disk).
+
+    Computed once by the first action that needs it; blocks lost with an executor are recomputed from
+    the plan, so no lineage is cut. For large intermediates use ``cut_lineage`` instead.
+    """
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def cut_lineage(df):
     """Write ``df`` as Parquet below the checkpoint root and read it back.
 

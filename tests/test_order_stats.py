@@ -22,13 +22,26 @@ def _check(spark, data: dict[str, list[float]], **kw):
             assert got[g][f"p{i}"] == pytest.approx(e, rel=1e-12, abs=1e-12)
 
 
-def test_plain_groups(spark):
+@pytest.mark.parametrize("small_group_rows", [0, 10_000])
+def test_plain_groups(spark, small_group_rows):
     rng = np.random.default_rng(11)
-    _check(spark, {"a": list(rng.normal(size=500)), "b": [3.0], "c": [1.0, 1.0, 2.0, 10.0], "d": [5.0] * 7})
+    _check(spark, {"a": list(rng.normal(size=500)), "b": [3.0], "c": [1.0, 1.0, 2.0, 10.0], "d": [5.0] * 7},
+           small_group_rows=small_group_rows)
 
 
 def test_concentrated_values_are_bucketed_again(spark):
     rng = np.random.default_rng(5)
     # Two far outliers stretch the range; the bulk lands in one first-level bucket.
     skewed = list(rng.normal(0.0, 1e-6, size=2000)) + [-1e9, 1e9]
-    _check(spark, {"hot": skewed, "cold": list(rng.uniform(size=50))}, buckets=8, max_sorted=40)
+    _check(spark, {"hot": skewed, "cold": list(rng.uniform(size=50))}, buckets=8, max_sorted=40, small_group_rows=0)
+
+
+def test_weighted_values(spark):
+    df = spark.createDataFrame([("g", 1.0, 3), ("g", 2.0, 1), ("g", 10.0, 2)], "g STRING, v DOUBLE, w LONG")
+    expected = np.quantile(np.array([1.0, 1.0, 1.0, 2.0, 10.0, 10.0]), PROBS)
+    for small in (0, 100):
+        got = exact_quantiles(df, ["g"], "v", PROBS, weight="w", names=[f"p{i}" for i in range(len(PROBS))],
+                              small_group_rows=small).first()
+        assert got["n"] == 6
+        for i, e in enumerate(expected):
+            assert got[f"p{i}"] == pytest.approx(e)
