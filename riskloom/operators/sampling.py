@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.order_stats import order_statistics
+from riskloom.operators.order_stats import SMALL_GROUP_ROWS, order_statistics
 from riskloom.session import cut_lineage
 
 SEED = 42
@@ -29,9 +29,20 @@ def seeded_order(seed: int, keys: Sequence[str]) -> Column:
 
 
 def flag_smallest(df: DataFrame, groups: Sequence[str], order: str, counts: DataFrame, tie_break: Sequence[Column],
-                  out: str = "_selected") -> DataFrame:
-    """Marks, per group, the ``_k`` rows (``counts`` has the groups and ``_k``) first by (order, tie_break)."""
+                  out: str = "_selected", small_group_rows: int | None = None) -> DataFrame:
+    """Marks, per group, the ``_k`` rows (``counts`` has the groups and ``_k``) first by (order, tie_break).
+
+    Groups up to ``SMALL_GROUP_ROWS`` rows (checked with one count) are ranked by a window; larger ones
+    find the k-th value with bucketed order statistics and rank only the rows tied with it.
+    """
     groups = list(groups)
+    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if largest <= (SMALL_GROUP_ROWS if small_group_rows is None else small_group_rows):
+        # Groups of checked, bounded size: a plain ranking window is exact and cheaper.
+        w = Window.partitionBy(*groups).orderBy(F.col(order), *tie_break)
+        ranked = (df.join(F.broadcast(counts.select(*groups, "_k")), groups, "left")
+                  .withColumn("_pos", F.row_number().over(w)))
+        return ranked.withColumn(out, F.coalesce(F.col("_pos") <= F.col("_k"), F.lit(False))).drop("_pos", "_k")
     ranks = counts.filter(F.col("_k") > 0).select(*groups, F.lit(0).alias("_rank_id"),
                                                   (F.col("_k") - 1).cast("long").alias("_rank"))
     kth = order_statistics(df, groups, order, ranks).select(*groups, F.col("_value").alias("_kth"))
