@@ -224,7 +224,29 @@ SELECT label::INTEGER AS label, count(*)::BIGINT AS rows,
        (SELECT count(*) FROM t)::DOUBLE / ((SELECT count(DISTINCT label) FROM t) * count(*)) AS weight
 FROM t GROUP BY label"""
 
+_TIME_COLS = {"encounters": "START", "conditions": "START", "medications": "START", "observations": "DATE"}
+
+
+def _validation(table: str) -> str:
+    time_col = _TIME_COLS.get(table)
+    bad_time = f"{_instant(time_col)} IS NULL" if time_col else "FALSE"
+    bad_value = f"(TYPE = 'numeric' AND {_number('VALUE')} IS NULL)" if table == "observations" else "FALSE"
+    return f"""SELECT * FROM (
+  WITH m AS (SELECT *, CASE WHEN {bad_time} THEN 'bad_time' WHEN {bad_value} THEN 'bad_value' END AS outcome
+             FROM {table}),
+  ok AS (SELECT * EXCLUDE (outcome) FROM m WHERE outcome IS NULL)
+  SELECT '{table}' AS table_name, outcome, count(*)::BIGINT AS row_count FROM m WHERE outcome IS NOT NULL
+  GROUP BY outcome
+  UNION ALL SELECT '{table}', 'repeat', ((SELECT count(*) FROM ok) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ok)))::BIGINT
+  UNION ALL SELECT '{table}', 'kept', (SELECT count(*) FROM (SELECT DISTINCT * FROM ok))::BIGINT
+) x WHERE row_count > 0"""
+
+
+EHR_INGEST_VALIDATE = " UNION ALL ".join(
+    _validation(t) for t in ("patients", "encounters", "conditions", "medications", "observations"))
+
 QUERIES = {
+    "ehr_ingest_validate": EHR_INGEST_VALIDATE,
     "clean_events": CLEAN_EVENTS,
     "classify_measurements": CLASSIFY_MEASUREMENTS,
     "quantile_period_split": QUANTILE_PERIOD_SPLIT,
