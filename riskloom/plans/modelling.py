@@ -3,7 +3,7 @@ period and model interpretation. Each job takes a session and the folder of heal
 
 Rows are the patient-period datasets (DS1 earlier, DS2 later). DS1 is split 80/20 by a seeded stratified
 rule, DS2 by holding out its latest fifth. Training rows get extra copies of positives; preprocessing is
-fitted on them; thresholds are tuned on DS1_Test (as the study intends).
+fitted on them; thresholds are tuned on DS1_Test, where they are also reported (by definition).
 """
 
 from __future__ import annotations
