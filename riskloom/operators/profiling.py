@@ -269,11 +269,14 @@ def kernel_density(datasets: DataFrame, features: Sequence[str], points: int = 2
         "_dx", ((F.col("_max") + 3 * F.col("_h")) - F.col("_x0")) / (points - 1))
     grid_x = F.col("_x0") + F.col("point") * F.col("_dx")
     # One row per dataset, feature and label: bounded by the feature list.
-    contrib = (long.join(F.broadcast(st), keys)
-               .select(*keys, "_n", "_h", "_x0", "_dx", "value",
+    # Equal values contribute equally: collapse them first, so each distinct value meets the grid once.
+    distinct = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
+    contrib = (distinct.join(F.broadcast(st), keys)
+               .select(*keys, "_n", "_h", "_x0", "_dx", "value", "_c",
                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
                .withColumn("x", grid_x)
-               .withColumn("_k", F.exp(-F.pow(F.col("x") - F.col("value"), 2) / (2 * F.pow(F.col("_h"), 2)))))
+               .withColumn("_k", F.col("_c") * F.exp(-F.pow(F.col("x") - F.col("value"), 2)
+                                                      / (2 * F.pow(F.col("_h"), 2)))))
     dens = contrib.groupBy(*keys, "point").agg(F.sum("_k").alias("_sum"), F.first("_n").alias("_n"),
                                                F.first("_h").alias("_h"), F.first("x").alias("x"))
     return dens.select(dataset, "feature", F.col(label).cast("int"), F.col("point").cast("int"), "x",
