@@ -223,14 +223,14 @@ def chronic_risk_model_training(spark: SparkSession, data_dir: str, output_dir:
 
 
 def _score_splits(data: ModellingData, fitted: Baselines, models=BASELINES) -> DataFrame:
-    parts = {"DS1_Train": data.part("DS1", "train"), "DS1_Test": data.part("DS1", "test"),
-             "DS2_Train": data.part("DS2", "train"), "DS2_Test": data.part("DS2", "test")}
+    """Every model's scores on DS1 / DS2 train and test rows: one scoring pass per model."""
+    name = (F.concat(F.col("dataset"), F.lit("_"), F.when(F.col("split") == "train", F.lit("Train"))
+                     .otherwise(F.lit("Test"))))
+    tagged = data.rows.withColumn("split", name)
     rows = None
-    for name, df in parts.items():
-        tagged = df.withColumn("split", F.lit(name))
-        for model in models:
-            s = fitted.score(model, tagged).select(F.lit(model).alias("model"), *SCORE_COLUMNS)
-            rows = s if rows is None else rows.unionByName(s)
+    for model in models:
+        s = fitted.score(model, tagged).select(F.lit(model).alias("model"), *SCORE_COLUMNS)
+        rows = s if rows is None else rows.unionByName(s)
     return rows
 
 
