@@ -51,3 +51,16 @@ def test_approx_cutoff_rank_error(spark, sf001):
         at_or_before = ts.filter(F.col("ts") <= F.lit(r["cutoff"])).count()
         assert r["n"] == n and r["ds1_rows"] + r["ds2_rows"] == n
         assert before <= 0.701 * n and at_or_before >= 0.699 * n
+
+
+def test_adaptation_baselines_match_training_report(spark, sf001):
+    report = {r["model"]: r for r in modelling.chronic_risk_model_training(spark, sf001)
+              .filter(F.col("split") == "DS2_Test").collect()}
+    adapted = {r["variant"]: r for r in modelling.continual_learning_adaptation(spark, sf001).collect()}
+    assert set(adapted) == {"baseline_tree", "replay_tree", "baseline_mlp", "warm_start_mlp"}
+    for variant, model in (("baseline_tree", "decision_tree"), ("baseline_mlp", "mlp")):
+        for col in ("threshold", "accuracy", "precision", "recall", "f1", "auc"):
+            assert adapted[variant][col] == pytest.approx(report[model][col])
+        assert adapted[variant]["auc_before"] == pytest.approx(report[model]["auc"])
+    for r in adapted.values():
+        assert all(0.0 <= r[c] <= 1.0 for c in ("threshold", "accuracy", "precision", "recall", "f1", "auc"))
