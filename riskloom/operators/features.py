@@ -259,9 +259,11 @@ def feature_table(periods: DataFrame, patients: DataFrame, conditions: DataFrame
     wide = agg.select("PATIENT", "period", "obs_anchor_date", "enc_anchor_date", "med_anchor_date",
                       F.when(has_util, F.col("_enc")).cast("long").alias("encounter_count"),
                       F.when(has_util, F.col("_med")).cast("long").alias("medication_count"), *_vital_columns())
-    demo = demographic_features(patients)
-    label = patient_label(patients, conditions, target)
-    joined = wide.join(demo, "PATIENT", "inner").join(label, "PATIENT", "left")
+    # One patient-side table (demographics and label) so the event aggregate meets patients in one join.
+    key = target if target in TARGETS else DEFAULT_TARGET
+    people = (demographic_features(patients).join(cohort_flags(conditions, [key]), "PATIENT", "left")
+              .withColumn("label", F.coalesce(F.col(key), F.lit(0)).cast("int")).drop(key))
+    joined = wide.join(people, "PATIENT", "inner")
     latest = F.greatest("obs_anchor_date", "enc_anchor_date", "med_anchor_date")
     overall = joined.agg(F.max(latest)).scalar()
     out = joined.withColumn("anchor_date", F.coalesce(latest, overall))
