@@ -44,7 +44,7 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """
     header = header_columns(spark, path, multiline)
     if schema is None or [f.name for f in schema.fields] != header:
-        schema = _reader(spark, multiline).option("inferSchema", True).option("samplingRatio", 0.1).csv(path).schema
+        schema = _reader(spark, multiline).option("inferSchema", True).csv(path).schema
     probe = T.StructType([T.StructField(f"_f{i}", T.StringType(), True) for i in range(len(header))]
                          + [T.StructField("_extra", T.StringType(), True)])
     raw = _reader(spark, multiline).option("nullValue", _ABSENT).option("mode", "PERMISSIVE").schema(probe).csv(path)
