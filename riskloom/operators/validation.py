@@ -27,17 +27,27 @@ def mark_rows(df: DataFrame, table: str) -> DataFrame:
     return df.select("*", ts.alias("ts"), value.alias("value_num"), outcome.alias("outcome"))
 
 
-def split_outcomes(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, quarantined rows with their outcome). Repeats are found by one grouping on all columns."""
+def outcome_groups(df: DataFrame, table: str) -> DataFrame:
+    """Identical rows collapsed with their copy count and first failing check: one shuffle per table."""
+    return (mark_rows(df, table).groupBy(*df.columns, "ts", "value_num", "outcome")
+            .agg(F.count(F.lit(1)).alias("_copies")))
+
+
+def split_outcomes(df: DataFrame, table: str, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, quarantined rows with their outcome).
+
+    Failed rows come back once per copy; among rows passing both checks one copy of each group is kept
+    and the others are repeats. ``groups`` may be ``outcome_groups`` already materialised.
+    """
     cols = df.columns
-    marked = mark_rows(df, table)
-    failed = marked.filter(F.col("outcome").isNotNull())
-    groups = (marked.filter(F.col("outcome").isNull()).groupBy(*cols, "ts", "value_num")
-              .agg(F.count(F.lit(1)).alias("_copies")))
-    kept = groups.drop("_copies")
-    repeats = (groups.filter(F.col("_copies") > 1)
-               .select(*cols, "ts", "value_num", F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
-               .drop("_copy").withColumn("outcome", F.lit("repeat")))
+    groups = groups if groups is not None else outcome_groups(df, table)
+    kept = groups.filter(F.col("outcome").isNull()).select(*cols, "ts", "value_num")
+    failed = (groups.filter(F.col("outcome").isNotNull())
+              .select(*cols, "ts", "value_num", "outcome", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_c"))
+              .drop("_c"))
+    repeats = (groups.filter(F.col("outcome").isNull() & (F.col("_copies") > 1))
+               .select(*cols, "ts", "value_num", F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_c"))
+               .drop("_c").withColumn("outcome", F.lit("repeat")))
     return kept, failed.unionByName(repeats)
 
 

@@ -157,7 +157,9 @@ def ehr_ingest_validate(spark: SparkSession, data_dir: str, output_dir: str | No
     out = output_dir or new_run_dir(spark, "ehr_ingest_validate")
     reports = None
     for table in VALIDATED_TABLES:
-        kept, quarantined = validation.split_outcomes(_t(spark, data_dir, table), table)
+        rows = _t(spark, data_dir, table)
+        groups = cut_lineage(validation.outcome_groups(rows, table))
+        kept, quarantined = validation.split_outcomes(rows, table, groups)
         kept.write.mode("overwrite").parquet(f"{out}/kept/{table}")
         quarantined.write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
         counts = validation.outcome_counts(table, spark.read.parquet(f"{out}/kept/{table}"),
