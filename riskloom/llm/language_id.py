@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.word_hashes import find_words, mixed, text_slices
+from riskloom.llm.word_hashes import WordValues, find_words, mixed, sums_between, text_slices
 from riskloom.session import cut_lineage, ship_package
 
 ORDER = 4
@@ -138,28 +138,17 @@ def score_words(model: LanguageModel, words: list[str]) -> tuple[np.ndarray, np.
     return sums[ends] - sums[ends - sizes], sizes
 
 
-def score_texts(model: LanguageModel, column: pa.Array, known: dict[int, int], scores: list[np.ndarray]) -> np.ndarray:
-    """Summed log probabilities (a column per language) and letters (last column) of whole texts.
+def word_scorer(model: LanguageModel) -> WordValues:
+    return WordValues(lambda words: np.column_stack(score_words(model, words)))
 
-    ``known`` and ``scores`` remember words by hash over the calls of a task.
-    """
+
+def score_texts(scorer: WordValues, column: pa.Array) -> np.ndarray:
+    """Summed log probabilities (a column per language) and letters (last column) of whole texts."""
     totals = []
     for piece in text_slices(column):
-        found = find_words(piece, lower=False)
-        hashes, first, place = np.unique(found.hashes, return_index=True, return_inverse=True)
-        numbers = hashes.tolist()
-        new = [i for i, number in enumerate(numbers) if number not in known]
-        if new:
-            data, starts, ends = piece.data.tobytes(), found.starts[first].tolist(), found.ends[first].tolist()
-            logs, sizes = score_words(model, [data[starts[i]:ends[i]].decode() for i in new])
-            known.update(zip([numbers[i] for i in new], range(len(known), len(known) + len(new))))
-            scores.append(np.column_stack([logs, sizes]).astype(np.float32))
-            if len(scores) > 1:
-                scores[:] = [np.concatenate(scores)]
-        table = scores[0][[known[number] for number in numbers]] if numbers else np.zeros((0, len(model.languages) + 1))
-        sums = np.concatenate([np.zeros((1, table.shape[1])), table[place].cumsum(axis=0, dtype=np.float64)])
-        totals.append(sums[found.row_starts[1:]] - sums[found.row_starts[:-1]])
-    return np.concatenate(totals) if totals else np.zeros((0, len(model.languages) + 1))
+        words = find_words(piece, lower=False)
+        totals.append(sums_between(scorer.of(piece, words), words.row_starts))
+    return np.concatenate(totals)
 
 
 def _excess(entropy: np.ndarray, usual: np.ndarray | float, letters: np.ndarray) -> np.ndarray:
@@ -179,11 +168,10 @@ def _judge(model: LanguageModel, totals: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    known: dict[int, int] = {}
-    scores: list[np.ndarray] = []
+    scorer = word_scorer(model)
     names = np.array([*model.languages, UNKNOWN], object)
-    for batch in batches:
-        found = _judge(model, score_texts(model, batch["text"], known, scores))
+    for batch in filter(len, batches):
+        found = _judge(model, score_texts(scorer, batch["text"]))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(names[found["best"]], pa.string()),
              *[pa.array(found[name]) for name in ("score", "entropy", "letters", "rejected")]],
@@ -191,10 +179,9 @@ def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterato
 
 
 def _accept(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    known: dict[int, int] = {}
-    scores: list[np.ndarray] = []
-    for batch in batches:
-        rejected = _judge(model, score_texts(model, batch["text"], known, scores))["rejected"]
+    scorer = word_scorer(model)
+    for batch in filter(len, batches):
+        rejected = _judge(model, score_texts(scorer, batch["text"]))["rejected"]
         yield batch.filter(pa.array(~rejected))
 
 

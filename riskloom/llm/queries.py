@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import exact_dedup, language_id, minhash_dedup, sequence_packing, source_mixing
+from riskloom.llm import (embedding_dedup, exact_dedup, language_id, line_quality, masked_lm, minhash_dedup,
+                          sequence_packing, source_mixing, toxicity, url_templates)
 from riskloom.sources.tables import read_table
 
 
@@ -46,3 +47,41 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of 0.93 or more."""
+    return embedding_dedup.linked_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+SITE_RULES = [url_templates.Rule("allow", "org", "/"), url_templates.Rule("block", "example.org", "/es/"),
+              url_templates.Rule("block", "example.org", "/en/1"), url_templates.Rule("allow", "com", "/fr/"),
+              url_templates.Rule("block", "com", "/de/")]
+
+
+def judged_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages allowed or blocked by the site rules, and by templates learned from them where no rule fits."""
+    return url_templates.judged_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    held_out = _fold(5) == 0
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), labels, ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    held_out = _fold(5) == 0
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    scores = line_quality.quality_scores(read_table(spark, data_dir, "documents"), labels, ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a model of all of them."""
+    return masked_lm.pseudo_likelihoods(read_table(spark, data_dir, "documents"))

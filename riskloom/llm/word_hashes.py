@@ -6,7 +6,7 @@ character, so working on bytes is exact for any text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -105,3 +105,32 @@ def find_words(piece: TextSlice, lower: bool = True) -> Words:
     np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * up[:len(data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+
+
+class WordValues:
+    """Numbers that depend on a word alone, worked out once for each distinct word and remembered while a task runs."""
+
+    def __init__(self, describe: Callable[[list[str]], np.ndarray]):
+        """``describe`` turns words into a matrix with a row for each."""
+        self.describe = describe
+        self.places: dict[int, int] = {}
+        self.table: np.ndarray | None = None
+
+    def of(self, piece: TextSlice, words: Words) -> np.ndarray:
+        """A row for every word of a slice; ``words`` must tell upper from lower case if ``describe`` does."""
+        hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+        numbers = hashes.tolist()
+        new = [i for i, number in enumerate(numbers) if number not in self.places]
+        if new or self.table is None:
+            data, starts, ends = piece.data.tobytes(), words.starts[first].tolist(), words.ends[first].tolist()
+            rows = self.describe([data[starts[i]:ends[i]].decode() for i in new]).astype(np.float32)
+            self.places.update(zip([numbers[i] for i in new], range(len(self.places), len(self.places) + len(new))))
+            self.table = rows if self.table is None else np.concatenate([self.table, rows])
+        return self.table[[self.places[number] for number in numbers]][place]
+
+
+def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of the rows from each bound up to the next."""
+    sums = np.zeros((len(values) + 1, *values.shape[1:]))
+    np.cumsum(values, axis=0, dtype=np.float64, out=sums[1:])
+    return sums[bounds[1:]] - sums[bounds[:-1]]
