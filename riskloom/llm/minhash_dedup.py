@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrow_groups import fixed_binary, grouped_partitions, whole_groups
 from riskloom.llm.components import connected_components, local_components
+from riskloom.llm.id_filter import with_possible
 from riskloom.llm.word_hashes import find_words, mixed, text_slices
 from riskloom.session import cut_lineage, ship_package
 
@@ -192,7 +193,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         lambda batches: _describe(batches, words),
         "id long, n_shingles long, print_a long, print_b long, bands array<long>, sketch binary"))
     same_set = ["n_shingles", "print_a", "print_b"]
-    classes = described.where("n_shingles > 0 and id is not null").groupBy(*same_set).agg(F.min("id").alias("class"))
+    # Written, so that the join below can split a set that very many documents share over several tasks.
+    classes = cut_lineage(described.where("n_shingles > 0 and id is not null").groupBy(*same_set).agg(
+        F.min("id").alias("class")))
     members = cut_lineage(described.join(classes, same_set, "left").select(
         "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("class", "id")).alias("class"),
         *[F.when((F.col("id") == F.col("class")), F.col(c)).alias(c) for c in ("bands", "sketch")]))
@@ -212,9 +215,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = connected_components(loose.unionByName(wide), "a", "b")
 
     # Exact comparison inside clusters; a cluster over TILE_ROWS sets is dealt out over pairs of blocks.
-    blocks = clusters.groupBy(F.col("component").alias("cluster")).agg(
+    members_of = cut_lineage(clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")))
+    blocks = members_of.groupBy("cluster").agg(
         F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"))
-    sets = texts.join(clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id").mapInArrow(
+    candidates = with_possible(texts, members_of).where("possible").drop("possible")
+    sets = candidates.join(members_of.hint("merge"), "id").mapInArrow(
         lambda batches: _full_sets(batches, words), "id long, cluster long, shingles binary")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tiles = (sets.join(blocks, "cluster").withColumn("own", own)
@@ -233,6 +238,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents less those that ``near_duplicates`` does not keep, with all their columns."""
-    dropped = near_duplicates(docs, **options).where("not kept").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    return rows.join(dropped, "id", "left_anti").select("row.*")
+    dropped = cut_lineage(near_duplicates(docs, **options).where("not kept").select(
+        F.col("doc_id").alias("id")).distinct())
+    rows = with_possible(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id")), dropped)
+    doubtful = rows.where("possible").join(dropped.hint("merge"), "id", "left_anti")
+    return rows.where("not possible").select("row.*").unionByName(doubtful.select("row.*"))
