@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.id_filter import with_possible
 from riskloom.session import cut_lineage, new_run_dir
 
 DEFAULT_BUCKETS = 64
@@ -57,7 +58,8 @@ class DigestIndex:
         new = groups.select("digest", "keep_id").join(self.rows().select("digest").hint("merge"), "digest", "left_anti")
         new.repartition(self.buckets, "digest").write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
-        sizes = groups.select("digest", "group_size").join(self.rows(), "digest")
+        # Written, so that the join below can split a text with very many copies over several tasks.
+        sizes = cut_lineage(groups.select("digest", "group_size").join(self.rows(), "digest"))
         return digests.join(sizes, "digest").select("id", "digest", "keep_id", "group_size")
 
 
@@ -77,11 +79,14 @@ def distinct_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
     A text whose rows all lack an id keeps one of them.
     """
-    kept = index.add(docs).where(F.col("id").eqNullSafe(F.col("keep_id"))).select("id", "digest").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
-                       text_digest(F.col("text")).alias("digest"))
+    marked = cut_lineage(index.add(docs))
+    shared = marked.where("group_size > 1 or not id <=> keep_id").select("id")
+    rows = with_possible(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                                     text_digest(F.col("text")).alias("digest")), shared)
+    kept = marked.where("id <=> keep_id").select("id", "digest").distinct().hint("merge")
     # The join spreads equal texts over tasks by id; equal rows with equal ids meet and the first stays.
-    same = (rows["digest"] == kept["digest"]) & rows["id"].eqNullSafe(kept["id"])
+    doubtful = rows.where("possible")
+    same = (doubtful["digest"] == kept["digest"]) & doubtful["id"].eqNullSafe(kept["id"])
     once = Window.partitionBy("digest", "id").orderBy(F.lit(0))
-    return (rows.join(kept, same, "left_semi").withColumn("copy", F.row_number().over(once))
-            .where("copy = 1").select("row.*"))
+    first = doubtful.join(kept, same, "left_semi").withColumn("copy", F.row_number().over(once)).where("copy = 1")
+    return rows.where("not possible").select("row.*").unionByName(first.select("row.*"))
