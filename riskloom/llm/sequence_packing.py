@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -55,49 +57,63 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: int, with_ids: bool) -> Iterator[dict]:
+class Piece(NamedTuple):
+    """A document's tokens from ``start`` on, as little-endian unsigned 32-bit ids."""
+
+    doc_id: int | None
+    piece: int
+    start: int
+    length: int
+    ids_crc32: int
+    ids: bytes | None
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: int, with_ids: bool) -> Iterator[Piece]:
     """Tokenises whole texts, ends each with id 0 and cuts what is longer than a sequence."""
     encoder = word_ids(vocabulary)
-    for batch in batches:
+    for batch in (batch.slice(row, 500) for batch in batches for row in range(0, batch.num_rows, 500)):
         texts = batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
             ids += SEPARATOR
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[start:start + 4 * capacity]
-                yield {"doc_id": doc_id, "piece": piece, "start": start // 4, "length": len(part) // 4,
-                       "ids_crc32": crc32(part), "ids": np.frombuffer(part, "<i4") if with_ids else None}
+                yield Piece(doc_id, piece, start // 4, len(part) // 4, crc32(part), part if with_ids else None)
+
+
+_PLACED = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+                     ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32())), ("sequence_id", pa.int64()),
+                     ("offset", pa.int64()), ("task", pa.int64())])
+
+
+def _id_lists(parts: tuple[bytes | None, ...]) -> pa.Array:
+    if parts[0] is None:
+        return pa.nulls(len(parts), pa.list_(pa.int32()))
+    ends = np.cumsum([0, *map(len, parts)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
 
 
 def _place(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: int,
            with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Pieces with their place in a local sequence, and a row without piece for each sequence passed on."""
     task, made = TaskContext.get().partitionId(), 0
-    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                        ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32())), ("sequence_id", pa.int64()),
-                        ("offset", pa.int64()), ("task", pa.int64())])
-
-    def placed(rows: list[dict]) -> pa.RecordBatch:
-        nonlocal made
-        lengths = np.array([row["length"] for row in rows], np.int64)
-        bins, offsets = best_fit(lengths, capacity)
+    pieces = _pieces(batches, vocabulary, capacity, with_ids)
+    passed: list[tuple[int, int]] = []
+    while held := list(islice(pieces, PLACED_PIECES // (40 if with_ids else 4))):
+        doc_ids, numbers, starts, lengths, sums, ids = zip(*held)
+        bins, offsets = best_fit(np.array(lengths, np.int64), capacity)
         filled = np.bincount(bins, weights=lengths).astype(np.int64)
-        for row, number, offset in zip(rows, bins.tolist(), offsets.tolist()):
-            row |= {"sequence_id": (task << 32) + made + number, "offset": offset, "task": task}
-        for number in np.argsort(filled, kind="stable")[:PASSED_ON].tolist():
-            if filled[number] < capacity - NEARLY_FULL:
-                rows.append({"sequence_id": (task << 32) + made + number, "length": filled[number], "task": task})
+        sequences = (task << 32) + made + bins
         made += len(filled)
-        return pa.RecordBatch.from_pylist(rows, schema)
-
-    held: list[dict] = []
-    limit = PLACED_PIECES // (20 if with_ids else 1)
-    for row in _pieces(batches, vocabulary, capacity, with_ids):
-        held.append(row)
-        if len(held) >= limit:
-            yield placed(held)
-            held = []
-    if held:
-        yield placed(held)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()),
+             pa.array(lengths, pa.int64()), pa.array(sums, pa.int64()), _id_lists(ids), pa.array(sequences),
+             pa.array(offsets), pa.array(np.full(len(held), task))], schema=_PLACED)
+        emptiest = np.argsort(filled, kind="stable")[:PASSED_ON]
+        passed += [(int(filled[n]), (task << 32) + made - len(filled) + int(n)) for n in emptiest]
+        passed = sorted(passed)[:PASSED_ON]
+    yield pa.RecordBatch.from_pylist([{"length": length, "sequence_id": number, "task": task}
+                                      for length, number in passed if length < capacity - NEARLY_FULL], _PLACED)
+    pa.default_memory_pool().release_unused()
 
 
 def _merge(capacity: int):

@@ -14,8 +14,8 @@ from itertools import chain
 
 import numpy as np
 
-REMEMBERED_WORDS = 1_000_000
-CHUNK_BYTES = 4 << 20
+REMEMBERED_WORDS = 200_000
+CHUNK_BYTES = 1 << 20
 
 # Words of Latin letters, ASCII digits and plain signs. Apostrophes (contractions), "<" (special tokens), number
 # forms such as one half, and the capital that turns into a letter and a mark in lower case need the whole tokenizer.

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+REMEMBERED_WORDS = 250_000
 
 _RANDOM = np.random.default_rng(20240229)
 IS_SPACE = np.zeros(256, bool)
@@ -120,6 +121,8 @@ class WordValues:
         """A row for every word of a slice; ``words`` must tell upper from lower case if ``describe`` does."""
         hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
         numbers = hashes.tolist()
+        if len(self.places) > REMEMBERED_WORDS:
+            self.places, self.table = {}, None
         new = [i for i, number in enumerate(numbers) if number not in self.places]
         if new or self.table is None:
             data, starts, ends = piece.data.tobytes(), words.starts[first].tolist(), words.ends[first].tolist()
