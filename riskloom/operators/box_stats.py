@@ -29,7 +29,7 @@ def box_stats(values: DataFrame, groups: Sequence[str], value: str, weight: str
     high_fence = F.col("q3") + whisker * F.col("iqr")
     # A value lies below the lower whisker exactly when it lies below the lower fence, so one pass
     # gives whiskers and outlier counts together.
-    stats = (v.join(q.select(*groups, "q1", "q3", "iqr"), on=groups, how="inner")
+    stats = (v.join(F.broadcast(q.select(*groups, "q1", "q3", "iqr")), on=groups, how="inner")
              .groupBy(*groups)
              .agg(F.min(F.when(F.col("_v") >= low_fence, F.col("_v"))).alias("lower_whisker"),
                   F.max(F.when(F.col("_v") <= high_fence, F.col("_v"))).alias("upper_whisker"),

@@ -21,8 +21,6 @@ PERIOD_QUANTILE = 0.70
 AS_OF = "2026-01-01 00:00:00"
 STATS = ["mean", "std", "n_obs", "trend_delta", "trend_per_day"]
 EVENT_SOURCES = ("observations", "encounters", "medications")
-# Levels a one-hot encoding may hold before it is refused as not categorical.
-MAX_LEVELS = 10_000
 
 
 # --------------------------------------------------------------------------------------------- cleaning
@@ -204,11 +202,9 @@ def patient_label(patients: DataFrame, conditions: DataFrame, target: str = DEFA
 
 
 def category_levels(patients: DataFrame, column: str) -> list[str]:
-    """Distinct levels of a categorical column (null as Unknown), sorted; refused past MAX_LEVELS."""
+    """All distinct levels of a categorical column (null as Unknown), sorted."""
     levels = (patients.select(F.coalesce(F.col(column), F.lit("Unknown")).alias("v")).distinct()
-              .limit(MAX_LEVELS + 1).collect())
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_LEVELS} levels; it is not categorical")
+              .collect())
     return sorted(r["v"] for r in levels)
 
 
@@ -265,8 +261,7 @@ def feature_table(periods: DataFrame, patients: DataFrame, conditions: DataFrame
               .withColumn("label", F.coalesce(F.col(key), F.lit(0)).cast("int")).drop(key))
     joined = wide.join(people, "PATIENT", "inner")
     latest = F.greatest("obs_anchor_date", "enc_anchor_date", "med_anchor_date")
-    overall = joined.agg(F.max(latest)).scalar()
-    out = joined.withColumn("anchor_date", F.coalesce(latest, overall))
+    out = joined.withColumn("anchor_date", latest)
     return out.select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -55,9 +55,11 @@ def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:
 def fit_scaling(imputed_train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Mean and population deviation (1 when 0) of each imputed feature, one aggregate for all."""
     agg = imputed_train.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
-                            *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(features)])
+                            *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(features)],
+                            *[(F.min(f) == F.max(f)).alias(f"c{i}") for i, f in enumerate(features)])
+    # Partial sums leave a constant column a deviation just above 0, so its extremes decide.
     rows = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"m{i}").alias("mean"),
-                              F.when(F.col(f"s{i}") > 0, F.col(f"s{i}")).otherwise(F.lit(1.0)).alias("scale"))
+                              F.when(~F.col(f"c{i}"), F.col(f"s{i}")).otherwise(F.lit(1.0)).alias("scale"))
                      for i, f in enumerate(features)])
     return agg.select(F.inline(rows))
 

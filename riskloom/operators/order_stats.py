@@ -33,7 +33,8 @@ def _bucketed(values: DataFrame, groups: list[str], value: str, weight: str | No
     span = F.col("_hi") - F.col("_lo")
     bucket = F.when(span > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / span * buckets),
                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    joined = base.join(bounds, on=groups, how="inner")
+    # One row per group, so that the values themselves are not shuffled by group.
+    joined = base.join(F.broadcast(bounds), on=groups, how="inner")
     return joined.withColumn("_b", bucket).drop("_lo", "_hi")
 
 

@@ -264,7 +264,7 @@ def kernel_density(datasets: DataFrame, features: Sequence[str], points: int = 2
     long = unpivot_features(datasets, features, [dataset, label])
     st = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("value").alias("_s"),
                                  F.min("value").alias("_min"), F.max("value").alias("_max"))
-    st = st.filter((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2))
+    st = st.filter((F.col("_n") >= 2) & (F.col("_min") < F.col("_max"))).withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2))
     st = st.withColumn("_x0", F.col("_min") - 3 * F.col("_h")).withColumn(
         "_dx", ((F.col("_max") + 3 * F.col("_h")) - F.col("_x0")) / (points - 1))
     grid_x = F.col("_x0") + F.col("point") * F.col("_dx")
@@ -303,8 +303,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     long = (df.select(values.alias("_vals"), names.alias("_names")).select(F.inline(pair_rows))
             .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
     agg = long.groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("_n"), F.regr_sxx("y", "x").alias("_sxx"),
-                                             F.regr_syy("y", "x").alias("_syy"), F.regr_sxy("y", "x").alias("_sxy"))
-    corr = F.when((F.col("_n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
+                                             F.regr_syy("y", "x").alias("_syy"), F.regr_sxy("y", "x").alias("_sxy"),
+                                             ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_vary"))
+    corr = F.when((F.col("_n") >= 2) & F.col("_vary"),
                   F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))).otherwise(F.lit(0.0))
     corr = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), corr))
     spark = df.sparkSession

@@ -33,7 +33,7 @@ def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Seque
     span = F.col("_hi") - F.col("_lo")
     bucket = F.when(span > 0, F.least(F.floor((F.col("_k") - F.col("_lo")) / span * buckets),
                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    joined = base.join(bounds, groups, "inner")
+    joined = base.join(F.broadcast(bounds), groups, "inner")
     b = joined.withColumn("_b", bucket).drop("_lo", "_hi")
     totals = b.groupBy(*groups, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     wt = Window.partitionBy(*groups).orderBy("_b").rowsBetween(

@@ -8,6 +8,7 @@ with it are ranked (by key) to fill the exact count.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,12 +69,14 @@ def stratified_quotas(df: DataFrame, label: str = "label", test_share: float = T
     at least two rows (remainder ties to label 0); otherwise one pool ignoring classes (label -1)."""
     total = df.agg(F.count(F.lit(1)).alias("_all"), F.count_if(F.col(label) == 0).alias("_n0"),
                    F.count_if(F.col(label) == 1).alias("_n1"))
-    t = total.select("*", F.ceil(F.col("_all") * test_share).alias("_test"),
+    share = Fraction(str(test_share))
+    part, whole = F.lit(share.numerator), F.lit(share.denominator)
+    t = total.select("*", F.ceil(F.col("_all") * part / whole).alias("_test"),
                      ((F.col("_n0") >= 2) & (F.col("_n1") >= 2)).alias("_strat"))
-    q0, q1 = F.col("_n0") * test_share, F.col("_n1") * test_share
-    f0, f1 = F.floor(q0), F.floor(q1)
+    q0, q1 = F.col("_n0") * part, F.col("_n1") * part
+    f0, f1 = F.floor(q0 / whole), F.floor(q1 / whole)
     left = F.col("_test") - f0 - f1
-    r0, r1 = q0 - f0, q1 - f1
+    r0, r1 = q0 % whole, q1 % whole
     # With two classes at most one extra row is needed per class; the larger remainder goes first.
     extra0 = F.when(left >= 2, 1).when(left == 1, F.when(r0 >= r1, 1).otherwise(0)).otherwise(0)
     extra1 = F.when(left >= 2, 1).when(left == 1, F.when(r0 >= r1, 0).otherwise(1)).otherwise(0)

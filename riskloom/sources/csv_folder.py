@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from riskloom.sources.tables import SCHEMAS
 
-# Marker that no real field holds; lets a present-but-empty field be told apart from a missing one.
-_ABSENT = "\u0001"
+# A comma outside quotes: an even number of quotes follows it.
+_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
 def csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -38,17 +38,22 @@ def header_columns(spark: SparkSession, path: str, multiline: bool = False) -> l
 def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = False) -> DataFrame:
     """One CSV file (or glob) with over-long rows skipped and short rows padded with nulls.
 
-    Fields are read as text into the header's columns plus one probe column; a row reaching the probe
-    column has too many fields. Missing trailing fields arrive as null, present-but-empty ones as "",
-    which then become null like every empty field. Text is cast to the declared (or inferred) types.
+    Fields are read as text into the header's columns. Rows with another number of fields are marked by the
+    reader with their text, and the fields counted in it tell long rows from short ones. Empty fields become null;
+    text is cast to the declared (or inferred) types.
     """
     header = header_columns(spark, path, multiline)
     if schema is None or [f.name for f in schema.fields] != header:
         schema = _reader(spark, multiline).option("inferSchema", True).csv(path).schema
-    probe = T.StructType([T.StructField(f"_f{i}", T.StringType(), True) for i in range(len(header))]
-                         + [T.StructField("_extra", T.StringType(), True)])
-    raw = _reader(spark, multiline).option("nullValue", _ABSENT).option("mode", "PERMISSIVE").schema(probe).csv(path)
-    kept = raw.filter(F.col("_extra").isNull())
+    texts = T.StructType([T.StructField(f"_f{i}", T.StringType(), True) for i in range(len(header))]
+                         + [T.StructField("_odd_row", T.StringType(), True)])
+    raw = (_reader(spark, multiline).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_odd_row")
+           .option("columnPruning", False)
+           .schema(texts).csv(path))
+    # Spark refuses to read the marker alone, as a plain count would; hence the empty part of a real column.
+    row = F.concat_ws("", "_odd_row", F.left("_f0", F.lit(0)))
+    fields = F.size(F.split(row, _SEPARATOR, -1))
+    kept = raw.filter(F.col("_odd_row").isNull() | (fields <= len(header)))
     cols = []
     for i, f in enumerate(schema.fields):
         text = F.nullif(F.col(f"_f{i}"), F.lit(""))
