@@ -10,7 +10,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.session import ship_package
+
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def grouped_partitions(df: DataFrame, key: str) -> DataFrame:
@@ -39,3 +43,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
 def fixed_binary(column: pa.ChunkedArray, dtype, width: int) -> np.ndarray:
     """A non-null binary column whose values all hold ``width`` numbers, as a matrix."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(-1, width)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ships the package to Python workers and has them read texts in small batches.
+
+    Whole texts are large rows: Spark's default of 10,000 rows a batch would hold tens of megabytes several times over
+    in every worker and its executor. A number of rows set on the session by its owner stays.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "1000")

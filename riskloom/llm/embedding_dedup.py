@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrow_groups import prepare_workers
 from riskloom.llm.components import connected_components, local_components
-from riskloom.session import cut_lineage, ship_package
+from riskloom.session import cut_lineage
 
 BLOCK_ROWS = 2048
 # Rows of one block that are multiplied with the other block at a time.
@@ -99,7 +100,7 @@ def linked_vectors(embeddings: DataFrame, least_cosine: float = 0.93, block_rows
     ``kept`` marks that row. Null, zero, null-holding and non-finite vectors, rows without a label and rows without an
     id link with nothing. Rows that repeat an id count each. Other columns are ignored, an empty table gives no rows.
     """
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<float>")
                              .alias("vector"), "label")
     usable = _usable(F.col("vector")) & F.col("label").isNotNull() & F.col("id").isNotNull()

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrow_groups import prepare_workers
 from riskloom.llm.word_hashes import WordValues, find_words, mixed, sums_between, text_slices
-from riskloom.session import cut_lineage, ship_package
+from riskloom.session import cut_lineage
 
 ORDER = 4
 # Labelled documents that each language's model is counted from, about; more are thinned out by a hash.
@@ -209,7 +210,7 @@ def train(docs: DataFrame, where: Column | None = None) -> LanguageModel:
     Of each language about ``SAMPLE_DOCUMENTS`` rows are read, chosen by a hash of the text. At least one labelled text
     with a letter is needed.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & (F.lit(True) if where is None else where)).select("lang", "text")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_DOCUMENTS / n)])

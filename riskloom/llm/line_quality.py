@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrow_groups import prepare_workers
 from riskloom.llm.word_hashes import TextSlice, find_words, sums_between, text_slices
-from riskloom.session import cut_lineage, ship_package
+from riskloom.session import cut_lineage
 
 # Labelled documents that the model is fitted on, about; more are thinned out by a hash of their id.
 SAMPLE_DOCUMENTS = 4_000
@@ -180,7 +181,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, where: Column | None = No
     Null and empty texts are one empty line. Null labels are left out; without any labelled document every score is
     one half. Repeated rows and rows without an id are scored like any other; other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = labels.where(F.col("label").isNotNull() & (F.lit(True) if where is None else where)).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("double").alias("label"))

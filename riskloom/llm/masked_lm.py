@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrow_groups import prepare_workers
 from riskloom.llm.word_hashes import TextSlice, find_words, sums_between, text_slices
-from riskloom.session import ship_package
 
 TYPES = 1 << 18
 ENDINGS = 32
@@ -207,7 +207,7 @@ def pseudo_likelihoods(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts have no words, log likelihood 0 and a null perplexity. Repeated rows count and are
     scored each; rows without an id are scored too; other columns are ignored, an empty table gives no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counts = count_words(docs)
     model = docs.sparkSession.sparkContext.broadcast((counts, train(docs, counts)))
     scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrow_groups import fixed_binary, grouped_partitions, whole_groups
+from riskloom.llm.arrow_groups import fixed_binary, grouped_partitions, prepare_workers, whole_groups
 from riskloom.llm.components import connected_components, local_components
 from riskloom.llm.id_filter import with_possible
 from riskloom.llm.word_hashes import find_words, mixed, text_slices
-from riskloom.session import cut_lineage, ship_package
+from riskloom.session import cut_lineage
 
 BANDS, BAND_SAMPLES = 20, 4
 SAMPLES = BANDS * BAND_SAMPLES
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that repeat an id get one row each. Other columns of ``docs`` are ignored, an empty table gives no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = cut_lineage(texts.mapInArrow(
         lambda batches: _describe(batches, words),

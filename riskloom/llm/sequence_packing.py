@@ -22,8 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrow_groups import prepare_workers
 from riskloom.llm.token_ids import read_vocabulary, word_ids
-from riskloom.session import cut_lineage, ship_package
+from riskloom.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = (0).to_bytes(4, "little")
@@ -113,6 +114,7 @@ def _place(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: int,
         passed = sorted(passed)[:PASSED_ON]
     yield pa.RecordBatch.from_pylist([{"length": length, "sequence_id": number, "task": task}
                                       for length, number in passed if length < capacity - NEARLY_FULL], _PLACED)
+    word_ids(vocabulary).forget()
     pa.default_memory_pool().release_unused()
 
 
@@ -143,7 +145,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str | None = None, capacity
     rows without an id are packed like any other. Other columns are ignored, an empty table gives no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     columns = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, sequence_id long, "
                "offset long, task long")

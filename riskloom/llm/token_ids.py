@@ -1,6 +1,6 @@
 """Token ids of many texts with a vocabulary whose tokens never reach over white space.
 
-Words repeat, so each distinct word is encoded once per Python worker and remembered as the bytes of its ids.
+Words repeat, so a task encodes each distinct word once and remembers it as the bytes of its ids.
 """
 
 from __future__ import annotations
@@ -53,11 +53,14 @@ class WordIds(dict):
         self.last[[number for token, number in entries.items() if token.endswith(mark)]] = True
         self.runs: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        self.clear()
+        self.runs.clear()
+
     def learn(self, words: Iterable[bytes]) -> None:
         """Encodes words that are not remembered yet."""
         if len(self) > REMEMBERED_WORDS:
-            self.clear()
-            self.runs.clear()
+            self.forget()
         new = list(set(words) - self.keys())
         texts = b"\n".join(new).decode().split("\n") if new else []
         plain = [bool(_PLAIN.fullmatch(text)) for text in texts]
@@ -97,5 +100,5 @@ class WordIds(dict):
 
 @functools.lru_cache(maxsize=2)
 def word_ids(vocabulary: str) -> WordIds:
-    """One memory of words per worker process and vocabulary."""
+    """One encoder per worker process and vocabulary."""
     return WordIds(vocabulary)

@@ -20,8 +20,9 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrow_groups import prepare_workers
 from riskloom.llm.word_hashes import WordValues, find_words, sums_between, text_slices
-from riskloom.session import cut_lineage, ship_package
+from riskloom.session import cut_lineage
 
 # Labelled documents that are read to learn from, about; more are thinned out by a hash of their text.
 SAMPLE_DOCUMENTS = 24_000
@@ -117,7 +118,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, where: Column | None = N
     every document gets that share. Repeated rows and rows without an id are scored like any other; other columns are
     ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     labels = labels.where(F.col("label").isNotNull() & (F.lit(True) if where is None else where)).select(
         F.col("doc_id").cast("long").alias("id"), F.col("label").cast("double").alias("label"))
