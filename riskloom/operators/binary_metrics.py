@@ -167,3 +167,21 @@ def evaluate_at_thresholds(scores: DataFrame, thresholds: DataFrame, groups: Seq
     mets = metrics_from_confusion(conf).withColumnRenamed("_t", "threshold")
     auc = roc_auc(scores, groups, label, score).select(*groups, "auc")
     return mets.join(auc, groups, "left")
+
+
+def calibration(scores: DataFrame, groups: Sequence[str], bins: int = 10, label: str = "label",
+                score: str = "score") -> DataFrame:
+    """Mean score against observed positive rate in each score quantile bin; equal scores share a bin.
+
+    A row's bin is ``1 + floor(bins * rows with a lower score / rows)`` of its group. Null scores are left out.
+    """
+    groups = list(groups)
+    counts = scores.filter(F.col(score).isNotNull()).groupBy(*groups, score).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col(label) == 1).alias("_pos"))
+    totals = counts.groupBy(*groups).agg(F.sum("_rows").alias("_all"))
+    placed = running_sums(counts, groups, score, ["_rows"]).join(F.broadcast(totals), groups)
+    place = F.floor(bins * (F.col("cum__rows") - F.col("_rows")) / F.col("_all")) + 1
+    return (placed.groupBy(*groups, place.cast("int").alias("decile"))
+            .agg(F.sum("_rows").alias("rows"), F.min(score).alias("min_score"), F.max(score).alias("max_score"),
+                 (F.sum(F.col(score) * F.col("_rows")) / F.sum("_rows")).alias("mean_score"),
+                 F.sum("_pos").alias("positives"), (F.sum("_pos") / F.sum("_rows")).alias("positive_rate")))

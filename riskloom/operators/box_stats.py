@@ -12,18 +12,16 @@ from riskloom.operators.order_stats import exact_quantiles
 BOX_COLUMNS = ["n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"]
 
 
-def box_stats(values: DataFrame, groups: Sequence[str], value: str, weight: str | None = None,
-              whisker: float = 1.5) -> DataFrame:
+def box_stats(values: DataFrame, groups: Sequence[str], value: str, whisker: float = 1.5) -> DataFrame:
     """One row per group with at least one non-null value.
 
     q1, median and q3 interpolate linearly at position p * (n - 1); the lower whisker is the smallest value
     at or above q1 - 1.5 iqr, the upper the largest at or below q3 + 1.5 iqr; outliers lie outside them.
     """
     groups = list(groups)
-    q = exact_quantiles(values, groups, value, [0.25, 0.5, 0.75], weight=weight, names=["q1", "median", "q3"])
+    q = exact_quantiles(values, groups, value, [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    v = values.select(*groups, F.col(value).cast("double").alias("_v"),
-                      (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w")).filter(
+    v = values.select(*groups, F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
     low_fence = F.col("q1") - whisker * F.col("iqr")
     high_fence = F.col("q3") + whisker * F.col("iqr")
@@ -33,6 +31,5 @@ def box_stats(values: DataFrame, groups: Sequence[str], value: str, weight: str
              .groupBy(*groups)
              .agg(F.min(F.when(F.col("_v") >= low_fence, F.col("_v"))).alias("lower_whisker"),
                   F.max(F.when(F.col("_v") <= high_fence, F.col("_v"))).alias("upper_whisker"),
-                  F.sum(F.when((F.col("_v") < low_fence) | (F.col("_v") > high_fence), F.col("_w"))
-                        .otherwise(0)).cast("long").alias("outliers")))
+                  F.count_if((F.col("_v") < low_fence) | (F.col("_v") > high_fence)).alias("outliers")))
     return q.join(stats, on=groups, how="inner").select(*groups, *BOX_COLUMNS)

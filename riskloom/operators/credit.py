@@ -88,17 +88,16 @@ def code_moves(wide: DataFrame, periods: int = PERIODS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def lgd_values(wide: DataFrame, periods: int = PERIODS) -> DataFrame:
-    """Non-null LGD values of scale-rated rows collapsed to (period, rating, lgd, count).
-
-    LGDs carry few distinct values, so this table stays small however many borrowers there are; the
-    stress tests and box statistics work on it instead of on rows.
-    """
+def rated_lgds(wide: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """Non-null LGD values of scale-rated rows: (period, rating, lgd)."""
     rows = [F.struct(F.lit(t).alias("period"), normalize_rating(F.col(f"rating_{t}")).alias("rating"),
                      F.col(f"lgd_pct_{t}").alias("lgd")) for t in range(1, periods + 1)]
-    return (wide.select(F.inline(F.array(*rows)))
-            .filter(F.col("lgd").isNotNull() & F.col("rating").isin(SCALE))
-            .groupBy("period", "rating", "lgd").agg(F.count(F.lit(1)).alias("cnt")))
+    return wide.select(F.inline(F.array(*rows))).filter(F.col("lgd").isNotNull() & F.col("rating").isin(SCALE))
+
+
+def lgd_values(wide: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """The same values collapsed to (period, rating, lgd, count), for stress tests that repeat them by scenario."""
+    return rated_lgds(wide, periods).groupBy("period", "rating", "lgd").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 # ------------------------------------------------------------------------------------- migration and PD
@@ -188,6 +187,62 @@ def portfolio_cumulative_pd(moves: DataFrame, cumulative: DataFrame) -> DataFram
                                     .alias("cumulative_pd")))
 
 
+def cumulative_pd_matrix(matrix: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """Probability of a default by each horizon when ratings migrate on the way, beside the fixed-rating version.
+
+    With default absorbing, the chance of surviving from ``t`` on is ``s_t(a) = sum_b P_t(a, b) s_{t+1}(b)``, so
+    default by horizon H follows from multiplying the yearly matrices. Each is 8 x 8: the products are joins of at
+    most 64 rows per horizon. Probability that leaves the scale is lost, not rescaled.
+    """
+    rated = matrix.filter(F.col("from_rating") != DEFAULT_RATING)
+    absorbing = rated.select("period", "from_rating", "to_rating", "probability").unionByName(
+        matrix.filter(F.col("from_rating") == DEFAULT_RATING).select(
+            "period", "from_rating", "to_rating",
+            (F.col("to_rating") == DEFAULT_RATING).cast("double").alias("probability")))
+    cells = F.map_from_entries(F.collect_list(F.struct(F.concat_ws(">", "from_rating", "to_rating"), "probability")))
+    yearly = absorbing.groupBy("period").agg(cells.alias("cells")).groupBy().agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "cells"))).alias("years"))
+    scale = F.array(*[F.lit(r) for r in SCALE])
+
+    def step(row, period):
+        """The distribution over the scale one year on."""
+        year = F.col("years")[period]
+        return F.transform(scale, lambda to: F.aggregate(
+            F.arrays_zip(scale.alias("held"), row.alias("share")), F.lit(0.0),
+            lambda total, x: total + x["share"] * year[F.concat_ws(">", x["held"], to)]))
+
+    out = yearly.select("years", F.explode(scale).alias("rating")).withColumn(
+        "_row1", F.transform(scale, lambda r: (r == F.col("rating")).cast("double")))
+    for t in range(2, periods + 1):
+        out = out.withColumn(f"_row{t}", step(F.col(f"_row{t - 1}"), t))
+    by_horizon = F.array(*[F.struct(F.lit(t).alias("horizon"), F.element_at(f"_row{t}", -1).alias("matrix_pd"))
+                           for t in range(2, periods + 1)])
+    fixed = cumulative_pd_by_rating(pd_by_rating(matrix)).select("horizon", "rating",
+                                                                 F.col("cumulative_pd").alias("fixed_pd"))
+    return out.select("rating", F.inline(by_horizon)).join(fixed, ["horizon", "rating"], "left").select(
+        "horizon", "rating", "matrix_pd", "fixed_pd")
+
+
+def cohort_transitions(wide: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """Yearly transition matrices per cohort of records that first held a scale rating in the same period."""
+    ratings = F.array(*[normalize_rating(F.col(f"rating_{t}")) for t in range(1, periods + 1)])
+    held = wide.select(ratings.alias("_r")).withColumn("_on", F.transform("_r", lambda r: F.coalesce(
+        r.isin(SCALE), F.lit(False)))).withColumn("cohort", F.array_position("_on", F.lit(True)).cast("int"))
+    moves = F.array(*[F.struct(F.lit(t).alias("period"), F.col("_r")[t - 2].alias("from_rating"),
+                               F.col("_r")[t - 1].alias("to_rating")) for t in range(2, periods + 1)])
+    counts = (held.select("cohort", F.inline(moves)).filter(F.col("from_rating").isin(SCALE)
+                                                          & F.col("to_rating").isNotNull())
+              .groupBy("cohort", "period", "from_rating", "to_rating").agg(F.count(F.lit(1)).alias("n")))
+    origins = counts.groupBy("cohort", "period", "from_rating").agg(F.sum("n").alias("_all"))
+    grid = (period_grid(wide.sparkSession, 2, periods, with_to=True).withColumnRenamed("rating", "from_rating")
+            .select(F.explode(F.sequence(F.lit(1), F.col("period") - 1)).alias("cohort"), "*"))
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    return (grid.join(counts, ["cohort", "period", "from_rating", "to_rating"], "left")
+            .join(origins, ["cohort", "period", "from_rating"], "left")
+            .select("cohort", "period", (F.col("period") - F.col("cohort")).alias("age"), "from_rating", "to_rating",
+                    n.alias("n"), F.when(F.col("_all") > 0, n / F.col("_all")).otherwise(0.0).alias("probability")))
+
+
 # ------------------------------------------------------------------------------------- rating dynamics
 
 def rating_distribution(codes: DataFrame, periods: int = PERIODS) -> DataFrame:
@@ -253,8 +308,8 @@ def worst_risk_period(intensity: DataFrame) -> DataFrame:
 
 
 def lgd_box_stats(lgds: DataFrame) -> DataFrame:
-    """Box statistics of LGD per period and scale rating, from the collapsed LGD table."""
-    return box_stats(lgds, ["period", "rating"], "lgd", weight="cnt").select(
+    """Box statistics of LGD per period and scale rating."""
+    return box_stats(lgds, ["period", "rating"], "lgd").select(
         F.col("period").cast("int"), "rating", *BOX_COLUMNS)
 
 
@@ -338,6 +393,27 @@ def lgd_stress_summary(impact: DataFrame, periods: int = PERIODS) -> DataFrame:
         F.max(F.when(F.col("period") == periods, F.col("stressed_el"))).alias("last_stressed_el"))
 
 
+def lgd_stress_skips(wide: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """Records that the LGD stress test leaves out, per period and rating, by reason; zero-filled.
+
+    Besides the eight scale letters, ``OFF_SCALE`` holds other rating texts and ``UNRATED`` nulls: the test skips
+    all of both, and of the others those without LGD or EAD.
+    """
+    rows = []
+    for t in range(2, periods + 1):
+        rating = normalize_rating(F.col(f"rating_{t}"))
+        rows.append(F.struct(F.lit(t).alias("period"), F.when(rating.isNull(), "UNRATED").when(
+            rating.isin(SCALE), rating).otherwise("OFF_SCALE").alias("rating"),
+            F.col(f"lgd_pct_{t}").isNull().alias("_lgd"), F.col(f"ead_{t}").isNull().alias("_ead")))
+    counts = wide.select(F.inline(F.array(*rows))).groupBy("period", "rating").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_lgd").alias("null_lgd"), F.count_if("_ead").alias("null_ead"),
+        F.count_if(F.col("_lgd") | F.col("_ead") | ~F.col("rating").isin(SCALE)).alias("skipped"))
+    names = F.array(*[F.lit(r) for r in (*SCALE, "OFF_SCALE", "UNRATED")])
+    grid = wide.sparkSession.range(2, periods + 1).select(F.col("id").cast("int").alias("period"),
+                                                          F.explode(names).alias("rating"))
+    return grid.join(counts, ["period", "rating"], "left").na.fill(0)
+
+
 def apply_migration_scenario(wide: DataFrame, rating_map: DataFrame, scenario_id: int = DEFAULT_SCENARIO,
                              periods: int = PERIODS) -> DataFrame:
     """Stressed final-year rating = the scenario map applied to the previous year's normalised rating."""
@@ -432,21 +508,22 @@ def migration_stress_sweep(wide: DataFrame, rating_map: DataFrame, pds: DataFram
                            periods: int = PERIODS) -> DataFrame:
     """The migration stress test for every scenario of the sheet in one pass over the book.
 
-    Each record meets one map row per scenario (the map has scenarios x 8 rows, a size fixed by the
-    sheet), so the book is scanned once for all scenarios.
+    A loss depends on the scenario only through the previous year's rating, so the book is summed to one
+    row per rating before it meets the scenarios.
     """
     prev_col = f"rating_{periods - 1}"
     rows = wide.select(normalize_rating(F.col(prev_col)).alias("_prev"), F.col(f"lgd_pct_{periods}").alias("_lgd"),
-                       F.col(f"ead_{periods}").alias("_ead")).filter(F.col("_prev").isin(SCALE))
+                       F.col(f"ead_{periods}").alias("_ead")).filter(
+        F.col("_prev").isin(SCALE) & F.col("_lgd").isNotNull() & F.col("_ead").isNotNull())
+    held = rows.groupBy("_prev").agg(F.count(F.lit(1)).alias("_rows"),
+                                     F.sum(F.col("_lgd") / 100 * F.col("_ead")).alias("_exposed"))
     mapping = rating_map.select("scenario_id", F.col("from_rating").alias("_prev"),
                                 F.col("to_rating").alias("stressed_rating"))
     last_pd = pds.filter(F.col("period") == periods).select(F.col("rating").alias("stressed_rating"), "pd")
-    counted = (rows.join(F.broadcast(mapping), "_prev", "inner")
-               .filter(F.col("stressed_rating").isNotNull() & F.col("_lgd").isNotNull() & F.col("_ead").isNotNull())
-               .join(F.broadcast(last_pd), "stressed_rating", "left"))
+    counted = (mapping.filter(F.col("stressed_rating").isNotNull()).join(held, "_prev")
+               .join(last_pd, "stressed_rating", "left"))
     loss = counted.groupBy("scenario_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.coalesce("pd", F.lit(0.0)) * F.col("_lgd") / 100 * F.col("_ead")).alias("stressed_el"))
+        F.sum("_rows").alias("rows"), F.sum(F.coalesce("pd", F.lit(0.0)) * F.col("_exposed")).alias("stressed_el"))
     scenarios = rating_map.select("scenario_id").distinct()
     base = base_el.filter(F.col("period") == periods).select(F.max("expected_loss")).scalar()
     out = scenarios.join(loss, "scenario_id", "left").select(

@@ -1,10 +1,9 @@
-"""Exact order statistics and quantiles per group without gathering a group into one task.
+"""Exact quantiles per group without gathering a group into one task.
 
-``percentile`` keeps every distinct value of a group in one buffer, which breaks on a hot group or on
-timestamps (almost all distinct). Here values are first counted into ``buckets`` equal-width value ranges
-per group (a map-side combined aggregate), cumulative counts locate the bucket holding each wanted rank,
-and only the rows of those few buckets are sorted. Values may carry a weight (a repeat count), so a table
-already collapsed to ``(group, value, count)`` works as well as raw rows.
+Spark's ``percentile`` keeps every distinct value of a group in one buffer, which breaks on a hot group or on
+timestamps (almost all distinct). Here a quantile sketch of bounded size brackets each wanted rank; a second pass
+counts the rows on either side of the bracket and keeps only the distinct values inside it, about a thousandth of
+the group, which are then ordered to find the value at the exact rank.
 """
 
 from __future__ import annotations
@@ -14,117 +13,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.session import reuse
-
-DEFAULT_BUCKETS = 4096
-# Largest bucket (in rows) that is sorted directly; larger ones are bucketed again, at most MAX_DEPTH times.
-MAX_SORTED = 2_000_000
-MAX_DEPTH = 3
-# Groups up to this many rows are small enough for Spark's exact ``percentile`` (a value-count map per
-# group); beyond it the bucketed route is taken.
-SMALL_GROUP_ROWS = 1_000_000
-
-
-def _bucketed(values: DataFrame, groups: list[str], value: str, weight: str | None, buckets: int) -> DataFrame:
-    base = values.select(*groups, F.col(value).cast("double").alias("_v"),
-                         (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"))
-    base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v") & (F.col("_w") > 0))
-    bounds = base.groupBy(*groups).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / span * buckets),
-                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    # One row per group, so that the values themselves are not shuffled by group.
-    joined = base.join(F.broadcast(bounds), on=groups, how="inner")
-    return joined.withColumn("_b", bucket).drop("_lo", "_hi")
-
-
-def order_statistics(values: DataFrame, groups: Sequence[str], value: str, ranks: DataFrame,
-                     weight: str | None = None, buckets: int = DEFAULT_BUCKETS, max_sorted: int = MAX_SORTED,
-                     _depth: int = 0) -> DataFrame:
-    """Value at 0-based position ``_rank`` of each group's sorted multiset.
-
-    ``ranks`` has the group columns, ``_rank_id`` and ``_rank``; the result has the group columns,
-    ``_rank_id`` and ``_value`` (no row when the rank is out of range). A bucket holding more than
-    ``max_sorted`` rows is not sorted: it is cut into buckets again over its own value range, so even a
-    heavily concentrated value distribution never leaves one task sorting a large share of the rows.
-    """
-    groups = list(groups)
-    if not groups:
-        values, ranks, groups = values.withColumn("_g", F.lit(0)), ranks.withColumn("_g", F.lit(0)), ["_g"]
-        return order_statistics(values, groups, value, ranks, weight, buckets, max_sorted, _depth).drop("_g")
-    b = _bucketed(values, groups, value, weight, buckets)
-    # groups x buckets rows: small, and read several times below.
-    counts = reuse(b.groupBy(*groups, "_b").agg(F.sum("_w").alias("_cnt")))
-    w = Window.partitionBy(*groups).orderBy("_b")
-    counts = counts.withColumn("_end", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    counts = counts.withColumn("_start", F.col("_end") - F.col("_cnt"))
-    targets = ranks.join(counts, on=groups, how="inner")
-    targets = (targets.filter((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
-               .select(*groups, "_rank_id", "_b", "_cnt", (F.col("_rank") - F.col("_start")).alias("_local")))
-    deep = None
-    if _depth < MAX_DEPTH and targets.filter(F.col("_cnt") > max_sorted).limit(1).count() > 0:
-        outer = f"_b{_depth}"
-        big = targets.filter(F.col("_cnt") > max_sorted)
-        sub_values = (b.join(big.select(*groups, "_b").distinct(), on=groups + ["_b"], how="left_semi")
-                      .withColumnRenamed("_b", outer))
-        sub_ranks = big.select(*groups, F.col("_b").alias(outer), "_rank_id", F.col("_local").alias("_rank"))
-        deep = order_statistics(sub_values, groups + [outer], "_v", sub_ranks, "_w", buckets, max_sorted,
-                                _depth + 1).select(*groups, "_rank_id", "_value")
-        targets = targets.filter(F.col("_cnt") <= max_sorted)
-    needed = targets.select(*groups, "_b").distinct()
-    inside = (b.join(needed, on=groups + ["_b"], how="left_semi")
-              .groupBy(*groups, "_b", "_v").agg(F.sum("_w").alias("_cnt")))
-    w2 = Window.partitionBy(*groups, "_b").orderBy("_v")
-    inside = inside.withColumn("_end", F.sum("_cnt").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    inside = inside.withColumn("_start", F.col("_end") - F.col("_cnt"))
-    hit = targets.drop("_cnt").join(inside, on=groups + ["_b"], how="inner").filter(
-        (F.col("_local") >= F.col("_start")) & (F.col("_local") < F.col("_end")))
-    out = hit.select(*groups, "_rank_id", F.col("_v").alias("_value"))
-    return out if deep is None else out.unionByName(deep)
+# The sketch's rank error is at most a group's rows divided by this.
+SKETCH_ACCURACY = 10_000
+# Half the width of a bracket in sketch errors.
+BRACKET_ERRORS = 4
 
 
 def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                    weight: str | None = None, buckets: int = DEFAULT_BUCKETS,
-                    names: Sequence[str] | None = None, max_sorted: int = MAX_SORTED,
-                    small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+                    names: Sequence[str] | None = None, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Linear-interpolation quantiles (position p * (n - 1), 0-based) per group, plus ``n``.
 
-    Returns the group columns, ``n`` and one column per probability (named by ``names``). When every
-    group has at most ``small_group_rows`` values (checked with one count), Spark's exact ``percentile``
-    is used; otherwise the bucketed order statistics below, whose memory does not grow with a group.
+    Returns the group columns, ``n`` and one column per probability (named by ``names``). Null and NaN values are
+    left out; groups without other values, and null groups, have no row.
     """
     groups = list(groups)
     if not groups:
-        values = values.withColumn("_g", F.lit(0))
-        return exact_quantiles(values, ["_g"], value, probs, weight, buckets, names, max_sorted,
-                               small_group_rows).drop("_g")
+        return exact_quantiles(values.withColumn("_g", F.lit(0)), ["_g"], value, probs, names, accuracy).drop("_g")
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    clean = (values.select(*groups, F.col(value).cast("double").alias("_v"),
-                           (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"))
-             .filter(F.col("_v").isNotNull() & ~F.isnan("_v") & (F.col("_w") > 0)))
-    b_counts = reuse(clean.groupBy(*groups).agg(F.sum("_w").cast("long").alias("n")))
-    largest = b_counts.agg(F.max("n")).first()[0] or 0
-    if largest <= small_group_rows:
-        exact = clean.groupBy(*groups).agg(F.percentile("_v", [float(p) for p in probs], F.col("_w")).alias("_q"))
-        return b_counts.join(exact, groups, "inner").select(
-            *groups, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
-    prob_rows = F.array(*[F.struct(F.lit(i).alias("_pid"), F.lit(float(p)).alias("_p"))
-                          for i, p in enumerate(probs)])
-    pos = F.col("_p") * (F.col("n") - 1)
-    wanted = (b_counts.select("*", F.inline(prob_rows))
-              .withColumn("_pos", pos)
-              .withColumn("_lo", F.floor("_pos").cast("long"))
-              .withColumn("_hi", F.ceil("_pos").cast("long")))
-    ranks = wanted.select(*groups, (F.col("_pid") * 2).alias("_rank_id"), F.col("_lo").alias("_rank")).unionByName(
-        wanted.select(*groups, (F.col("_pid") * 2 + 1).alias("_rank_id"), F.col("_hi").alias("_rank")))
-    stats = order_statistics(values, groups, value, ranks, weight=weight, buckets=buckets, max_sorted=max_sorted)
-    lo = stats.filter(F.col("_rank_id") % 2 == 0).select(*groups, (F.col("_rank_id") / 2).cast("int").alias("_pid"),
-                                                         F.col("_value").alias("_vlo"))
-    hi = stats.filter(F.col("_rank_id") % 2 == 1).select(*groups, ((F.col("_rank_id") - 1) / 2).cast("int").alias("_pid"),
-                                                         F.col("_value").alias("_vhi"))
-    q = (wanted.join(lo, on=groups + ["_pid"], how="left").join(hi, on=groups + ["_pid"], how="left")
-         .withColumn("_q", F.when(F.col("_vhi") == F.col("_vlo"), F.col("_vlo"))
-                     .otherwise(F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))))
-    pivot = q.groupBy(*groups, "n").agg(*[F.max(F.when(F.col("_pid") == i, F.col("_q"))).alias(nm)
-                                          for i, nm in enumerate(names)])
-    return pivot
+    clean = values.select(*groups, F.col(value).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull() & ~F.isnan("_v"))
+    margin = BRACKET_ERRORS / accuracy
+    ends = [min(max(p + shift, 0.0), 1.0) for p in probs for shift in (-margin, margin)]
+    brackets = clean.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
+                                          F.percentile_approx("_v", ends, accuracy).alias("_ends"))
+    sides = []
+    for i in range(len(probs)):
+        low, high = F.col("_ends")[2 * i], F.col("_ends")[2 * i + 1]
+        side = F.when(F.col("_v") < low, -1).when(F.col("_v") > high, 1).otherwise(0)
+        sides.append(F.struct(F.lit(i).alias("_i"), side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_key")))
+    # One row per group is broadcast; all rows outside a bracket become one row per task before the shuffle.
+    counted = (clean.join(F.broadcast(brackets), groups).select(*groups, "n", "_v", F.inline(F.array(*sides)))
+               .groupBy(*groups, "n", "_i", "_side", "_key")
+               .agg(F.count(F.lit(1)).alias("_rows"), F.min("_v").alias("_first"), F.max("_v").alias("_last")))
+    along = Window.partitionBy(*groups, "_i").orderBy("_side", "_key").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (counted.withColumn("_stop", F.sum("_rows").over(along))
+              .withColumn("_at", F.array(*[F.lit(float(p)) for p in probs])[F.col("_i")] * (F.col("n") - 1))
+              # In small groups a rank can be the row just outside its bracket.
+              .withColumn("_found", F.when(F.col("_side") < 0, F.col("_last")).otherwise(F.col("_first"))))
+
+    def value_at(i: int, rank):
+        inside = (F.col("_i") == i) & (rank < F.col("_stop")) & (rank >= F.col("_stop") - F.col("_rows"))
+        return F.max(F.when(inside, F.col("_found")))
+
+    picked = placed.groupBy(*groups, "n").agg(
+        *[value_at(i, F.floor("_at")).alias(f"_low{i}") for i in range(len(probs))],
+        *[value_at(i, F.ceil("_at")).alias(f"_high{i}") for i in range(len(probs))])
+    part = [F.lit(float(p)) * (F.col("n") - 1) - F.floor(F.lit(float(p)) * (F.col("n") - 1)) for p in probs]
+    return picked.select(*groups, F.col("n").cast("long").alias("n"), *[
+        (F.col(f"_low{i}") + part[i] * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(name)
+        for i, name in enumerate(names)])

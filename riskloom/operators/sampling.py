@@ -1,7 +1,7 @@
 """Train / test splits and oversampling for the modelling datasets.
 
 Splits choose "the k smallest rows of a group by some order" without ranking whole groups in one task:
-the k-th value is found with bucketed order statistics, rows below it are taken, and only rows tied
+the k-th value is found with running counts over value ranges, rows below it are taken, and only rows tied
 with it are ranked (by key) to fill the exact count.
 """
 
@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.order_stats import SMALL_GROUP_ROWS, order_statistics
+from riskloom.operators.running import running_sums
 from riskloom.session import cut_lineage
 
 SEED = 42
@@ -30,35 +30,23 @@ def seeded_order(seed: int, keys: Sequence[str]) -> Column:
 
 
 def flag_smallest(df: DataFrame, groups: Sequence[str], order: str, counts: DataFrame, tie_break: Sequence[Column],
-                  out: str = "_selected", small_group_rows: int | None = None) -> DataFrame:
-    """Marks, per group, the ``_k`` rows (``counts`` has the groups and ``_k``) first by (order, tie_break).
-
-    Groups up to ``SMALL_GROUP_ROWS`` rows (checked with one count) are ranked by a window; larger ones
-    find the k-th value with bucketed order statistics and rank only the rows tied with it.
-    """
+                  out: str = "_selected") -> DataFrame:
+    """Marks, per group, the ``_k`` rows (``counts`` has the groups and ``_k``) first by (order, tie_break)."""
     groups = list(groups)
-    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= (SMALL_GROUP_ROWS if small_group_rows is None else small_group_rows):
-        # Groups of checked, bounded size: a plain ranking window is exact and cheaper.
-        w = Window.partitionBy(*groups).orderBy(F.col(order), *tie_break)
-        ranked = (df.join(F.broadcast(counts.select(*groups, "_k")), groups, "left")
-                  .withColumn("_pos", F.row_number().over(w)))
-        return ranked.withColumn(out, F.coalesce(F.col("_pos") <= F.col("_k"), F.lit(False))).drop("_pos", "_k")
-    ranks = counts.filter(F.col("_k") > 0).select(*groups, F.lit(0).alias("_rank_id"),
-                                                  (F.col("_k") - 1).cast("long").alias("_rank"))
-    kth = order_statistics(df, groups, order, ranks).select(*groups, F.col("_value").alias("_kth"))
-    below = (df.join(kth, groups, "inner").filter(F.col(order) < F.col("_kth"))
-             .groupBy(*groups).agg(F.count(F.lit(1)).alias("_below")))
-    # One row per group that takes rows.
-    info = kth.join(below, groups, "left").join(counts.select(*groups, "_k"), groups, "inner")
-    with_k = df.join(info, groups, "left")
+    sizes = df.groupBy(*groups, order).agg(F.count(F.lit(1)).alias("_rows"))
+    reached = running_sums(sizes, groups, order, ["_rows"]).join(F.broadcast(counts.select(*groups, "_k")), groups)
+    below = F.col("cum__rows") - F.col("_rows")
+    # One row per group that takes rows: the k-th value and how many rows lie before it.
+    kth = reached.filter((below < F.col("_k")) & (F.col("cum__rows") >= F.col("_k"))).select(
+        *groups, "_k", F.col(order).alias("_kth"), below.alias("_below"))
+    with_k = df.join(F.broadcast(kth), groups, "left")
     # Only rows tied with the k-th value are ranked; ties are rare with a 52-bit order key.
     w = Window.partitionBy(*groups).orderBy(*tie_break)
     tied = with_k.filter(F.col(order) == F.col("_kth")).withColumn("_tie_rank", F.row_number().over(w))
     rest = with_k.filter(F.col("_kth").isNull() | (F.col(order) != F.col("_kth"))).withColumn(
         "_tie_rank", F.lit(None).cast("int"))
     marked = rest.unionByName(tied)
-    needed = F.col("_k") - F.coalesce(F.col("_below"), F.lit(0))
+    needed = F.col("_k") - F.col("_below")
     chosen = F.col("_kth").isNotNull() & ((F.col(order) < F.col("_kth"))
                                           | ((F.col(order) == F.col("_kth")) & (F.col("_tie_rank") <= needed)))
     return marked.withColumn(out, F.coalesce(chosen, F.lit(False))).drop("_kth", "_below", "_k", "_tie_rank")

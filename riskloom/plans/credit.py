@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import credit as ops
-from riskloom.session import new_run_dir, reuse, use_utc
+from riskloom.session import new_run_dir, use_utc
 from riskloom.sources.tables import read_table
 
 DEFAULT_SCENARIO = ops.DEFAULT_SCENARIO
@@ -140,9 +140,15 @@ def apply_migration_scenario(spark: SparkSession, data_dir: str, scenario_id: in
     return _applied(spark, data_dir, scenario_id)[1].drop("_lgd", "_ead")
 
 
-def migration_stress_loss(spark: SparkSession, data_dir: str, scenario_id: int = DEFAULT_SCENARIO) -> DataFrame:
-    """Final-year expected loss under the migration stress by previous-year rating and in total."""
+def migration_stress_loss(spark: SparkSession, data_dir: str, scenario_id: int = DEFAULT_SCENARIO,
+                          output_dir: str | None = None) -> DataFrame:
+    """Final-year expected loss under the migration stress by previous-year rating and in total.
+
+    Writes the number of skipped rows by reason to ``skipped_rows`` under ``output_dir``.
+    """
+    out = output_dir or new_run_dir(spark, "migration_stress_loss")
     wide, applied = _applied(spark, data_dir, scenario_id)
+    ops.migration_stress_skips(applied).write.mode("overwrite").parquet(f"{out}/skipped_rows")
     return ops.migration_stress_loss(applied, _pds(wide)[1], scenario_id)
 
 
@@ -179,6 +185,21 @@ def migration_stress_moves(spark: SparkSession, data_dir: str, scenario_id: int
     return ops.migration_stress_moves(_applied(spark, data_dir, scenario_id)[1], scenario_id)
 
 
+def stress_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that the LGD stress test leaves out, per period and rating, by reason."""
+    return ops.lgd_stress_skips(_book(spark, data_dir))
+
+
+def cumulative_pd_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative default probability with migrating ratings, beside the fixed-rating version."""
+    return ops.cumulative_pd_matrix(transition_matrix(spark, data_dir))
+
+
+def rating_transition_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly transition matrices per year of first rating: seasoning apart from calendar effects."""
+    return ops.cohort_transitions(_book(spark, data_dir))
+
+
 def rating_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings ranked by their mean yearly probability of staying put."""
     return ops.rating_retention(ops.code_moves(_book(spark, data_dir)))
@@ -201,7 +222,7 @@ def worst_risk_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lgd_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """LGD box statistics per period and rating."""
-    return ops.lgd_box_stats(reuse(ops.lgd_values(_book(spark, data_dir))))
+    return ops.lgd_box_stats(ops.rated_lgds(_book(spark, data_dir)))
 
 
 def credit_risk_report(spark: SparkSession, data_dir: str, scenario_id: int = DEFAULT_SCENARIO,
@@ -234,14 +255,8 @@ def credit_risk_report(spark: SparkSession, data_dir: str, scenario_id: int = DE
     applied = ops.apply_migration_scenario(wide, ops.scenario_rating_map(sheet), scenario_id)
     ops.migration_stress_loss(applied, pds, scenario_id).write.mode("overwrite").parquet(
         f"{out}/migration_stress_loss")
-    lgd_skips = (wide.select(F.explode(F.array(*[F.struct(F.col(f"rating_{t}").alias("r"),
-                                                           F.col(f"lgd_pct_{t}").alias("l"))
-                                                 for t in range(2, ops.PERIODS + 1)])).alias("c"))
-                 .filter(F.col("c.r").isNotNull() & F.col("c.l").isNull())
-                 .agg(F.lit("lgd_stress").alias("test"), F.lit("null_lgd").alias("reason"),
-                      F.count(F.lit(1)).alias("rows")))
-    skips = ops.migration_stress_skips(applied).select(F.lit("migration_stress").alias("test"), "reason", "rows")
-    skips.unionByName(lgd_skips).write.mode("overwrite").parquet(f"{out}/stress_skipped_rows")
+    ops.migration_stress_skips(applied).write.mode("overwrite").parquet(f"{out}/migration_stress_skipped_rows")
+    ops.lgd_stress_skips(wide).write.mode("overwrite").parquet(f"{out}/lgd_stress_skipped_rows")
     impact = ops.lgd_stress_impact(moves, lgds, mult, pds, base)
     cumulative = ops.portfolio_cumulative_pd(moves, ops.cumulative_pd_by_rating(pds))
     borrowers = ops.rating_exposure(moves).groupBy("period").agg(F.sum("rows").cast("long").alias("borrowers"))

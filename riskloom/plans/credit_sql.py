@@ -263,7 +263,18 @@ JOIN ({PORTFOLIO_EXPECTED_LOSS}) el ON el.period = b.period
 JOIN ({PORTFOLIO_CUMULATIVE_PD}) c ON c.horizon = b.period
 JOIN ({LGD_STRESS_IMPACT}) i ON i.period = b.period"""
 
+STRESS_SKIP_REPORT = f"""WITH {_BASE},
+named AS (SELECT period, CASE WHEN rating IS NULL THEN 'UNRATED' WHEN rating IN (SELECT rating FROM scale) THEN rating
+                 ELSE 'OFF_SCALE' END AS rating, lgd, ead FROM panel WHERE period >= 2),
+names AS (SELECT rating FROM scale UNION ALL SELECT 'OFF_SCALE' UNION ALL SELECT 'UNRATED')
+SELECT CAST(r.range AS INTEGER) AS period, s.rating, count(n.period) AS rows,
+       count(n.period) FILTER (WHERE n.lgd IS NULL) AS null_lgd, count(n.period) FILTER (WHERE n.ead IS NULL) AS null_ead,
+       count(n.period) FILTER (WHERE n.lgd IS NULL OR n.ead IS NULL OR length(n.rating) > 3) AS skipped
+FROM range(2, {PERIODS + 1}) r CROSS JOIN names s
+LEFT JOIN named n ON n.period = r.range AND n.rating = s.rating GROUP BY r.range, s.rating"""
+
 QUERIES = {
+    "stress_skip_report": STRESS_SKIP_REPORT,
     "normalize_ratings": NORMALIZE_RATINGS,
     "wide_to_panel": WIDE_TO_PANEL,
     "rating_distribution": RATING_DISTRIBUTION,

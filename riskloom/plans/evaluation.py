@@ -54,6 +54,11 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return bm.best_f1_threshold(_scores(spark, data_dir), GROUPS)
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and observed positive rate in each score decile per model and split."""
+    return bm.calibration(_scores(spark, data_dir), GROUPS)
+
+
 def leaderboard(scores: DataFrame, models=BASELINE_MODELS, splits=LEADERBOARD_SPLITS,
                 tuning_split: str = TUNING_SPLIT) -> DataFrame:
     """Metrics of each model on each split at the threshold tuned on ``tuning_split``; AUC rank there.

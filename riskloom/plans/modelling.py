@@ -40,9 +40,12 @@ class ModellingData:
         return self.rows.filter((F.col("dataset") == dataset) & (F.col("split") == split))
 
 
-def _datasets(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+def _datasets(spark: SparkSession, data_dir: str, target: str, output_dir: str | None = None) -> DataFrame:
+    """The period datasets, read from the feature table that is written to ``output_dir`` first."""
     use_utc(spark)
-    return cut_lineage(ehr.period_datasets(spark, data_dir, target))
+    path = f"{output_dir or new_run_dir(spark, 'features')}/feature_table"
+    ehr.feature_table(spark, data_dir, target).write.mode("overwrite").parquet(path)
+    return fops.period_datasets(spark.read.parquet(path))
 
 
 def ds1_split(ds: DataFrame) -> DataFrame:
@@ -53,18 +56,20 @@ def ds2_split(ds: DataFrame) -> DataFrame:
     return sops.chronological_holdout(ds.filter(F.col("dataset") == "DS2"), KEYS)
 
 
-def splits(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def splits(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
+           output_dir: str | None = None) -> DataFrame:
     """DS1 with the stratified split and DS2 with the chronological holdout, materialised."""
-    ds = _datasets(spark, data_dir, target)
+    ds = _datasets(spark, data_dir, target, output_dir)
     return cut_lineage(ds1_split(ds).unionByName(ds2_split(ds)))
 
 
-def modelling_data(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> ModellingData:
+def modelling_data(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
+                   output_dir: str | None = None) -> ModellingData:
     patients = read_table(spark, data_dir, "patients")
     levels = fops.one_hot_levels(patients)
     safe = [(col, lvl, f"onehot_{i}") for i, (col, lvl, _) in enumerate(levels)]
     display = {s: name for (_, _, s), (_, _, name) in zip(safe, levels)}
-    rows = splits(spark, data_dir, target).join(fops.one_hot_wide(patients, safe), "PATIENT", "left")
+    rows = splits(spark, data_dir, target, output_dir).join(fops.one_hot_wide(patients, safe), "PATIENT", "left")
     return ModellingData(cut_lineage(rows), [s for _, _, s in safe], display)
 
 
@@ -134,8 +139,8 @@ def _test_rows(data: ModellingData) -> DataFrame:
 SCORE_COLUMNS = ["PATIENT", "dataset", "split", "label", "score"]
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    data = modelling_data(spark, data_dir)
+def _train_and_score(spark: SparkSession, data_dir: str, model: str, target: str) -> DataFrame:
+    data = modelling_data(spark, data_dir, target)
     fitted = fit_baselines(data, (model,))
     out = new_run_dir(spark, f"train_{model}")
     save_baselines(fitted, {}, out)
@@ -183,34 +188,34 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------------------ models
 
-def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_decision_tree(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Class-balanced depth-6 tree on DS1; scores of DS1 and DS2 test rows."""
-    return _train_and_score(spark, data_dir, "decision_tree")
+    return _train_and_score(spark, data_dir, "decision_tree", target)
 
 
-def train_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_kernel_svm(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Class-balanced radial-kernel SVM with calibrated probabilities; scores of the test rows."""
-    return _train_and_score(spark, data_dir, "kernel_svm")
+    return _train_and_score(spark, data_dir, "kernel_svm", target)
 
 
-def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_mlp(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Two-hidden-layer network on DS1; scores of the test rows."""
-    return _train_and_score(spark, data_dir, "mlp")
+    return _train_and_score(spark, data_dir, "mlp", target)
 
 
 def _tuned_thresholds(scored: DataFrame, split: str) -> DataFrame:
     return bm.best_f1_threshold(scored.filter(F.col("split") == split), ["model"]).select("model", "threshold")
 
 
-def chronic_risk_model_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the three baselines on DS1 and report metrics per model and split.
+def chronic_risk_model_training(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                target: str = DEFAULT_TARGET) -> DataFrame:
+    """Train the three baselines on DS1 to predict ``target`` and report metrics per model and split.
 
-    Writes under ``output_dir``: the modelling rows, every fitted model with its preprocessing and
+    Writes under ``output_dir``: the feature table, every fitted model with its preprocessing and
     threshold, and the scored DS1_Test and DS2_Test rows.
     """
     out = output_dir or new_run_dir(spark, "chronic_risk_model_training")
-    data = modelling_data(spark, data_dir)
-    data.rows.write.mode("overwrite").parquet(f"{out}/modelling_rows")
+    data = modelling_data(spark, data_dir, target, out)
     fitted = fit_baselines(data)
     evaluated = _score_splits(data, fitted)
     evaluated.write.mode("overwrite").parquet(f"{out}/scored")
@@ -261,8 +266,8 @@ def _adapt(spark: SparkSession, data_dir: str, out: str, warm_start: bool = True
     if replay:
         # Oversampled DS1 train plus two copies of oversampled DS2 train; preprocessing refitted.
         both = ds2_train.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("replica")).drop("replica")
-        replay_set = cut_lineage(training_rows(data, "DS1").unionByName(both))
-        replay_set.write.mode("overwrite").parquet(f"{out}/replay_training_set")
+        training_rows(data, "DS1").unionByName(both).write.mode("overwrite").parquet(f"{out}/replay_training_set")
+        replay_set = spark.read.parquet(f"{out}/replay_training_set")
         replay_prep = fit_preprocessing(data, replay_set)
         tree = mops.train_tree(replay_prep.transform(replay_set).select("PATIENT", "label", "features"))
         tree.write().overwrite().save(f"{out}/tree_replay/classifier")

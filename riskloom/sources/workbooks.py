@@ -90,17 +90,14 @@ def decode_workbooks(schema: T.StructType, header_row: int = HEADER_ROW):
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for content in batch["content"]:
-                for number, cells in sheet_rows(bytes(content)):
-                    if number <= header_row:
-                        continue
-                    out.append([_typed(cells.get(i), f.dataType) for i, f in enumerate(fields)])
-            frame = pd.DataFrame(out, columns=[f.name for f in fields])
-            for f in fields:
-                if isinstance(f.dataType, (T.LongType, T.IntegerType)):
-                    frame[f.name] = frame[f.name].astype("Int64")
-            yield frame
+                rows = [[_typed(cells.get(i), f.dataType) for i, f in enumerate(fields)]
+                        for number, cells in sheet_rows(bytes(content)) if number > header_row]
+                frame = pd.DataFrame(rows, columns=[f.name for f in fields])
+                for f in fields:
+                    if isinstance(f.dataType, (T.LongType, T.IntegerType)):
+                        frame[f.name] = frame[f.name].astype("Int64")
+                yield frame
     return decode
 
 

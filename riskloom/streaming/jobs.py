@@ -18,14 +18,16 @@ from riskloom.functions.parsing import parse_instant, parse_number
 from riskloom.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Input of one micro-batch: enough to keep a large cluster busy, little enough to repeat after a failure.
+BATCH_BYTES = 1 << 38
 OBSERVATION_COLUMNS = ["PATIENT", "ENCOUNTER", "ts", "CATEGORY", "CODE", "DESCRIPTION", "VALUE", "value_num",
                        "UNITS", "TYPE"]
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, pattern: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
+                bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A streaming DataFrame over the Parquet files of ``table`` arriving in ``source_dir``."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
             .option("pathGlobFilter", pattern or f"{table}*.parquet").parquet(source_dir))
 
 
@@ -36,9 +38,13 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def _per_batch_writer(output_dir: str, split=None):
     """foreachBatch sink writing each micro-batch to ``<output>/<name>/batch_id=<id>`` (idempotent)."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        if split:
+            batch.persist()
         parts = split(batch) if split else {"rows": batch}
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{output_dir}/{name}/batch_id={batch_id}")
+        if split:
+            batch.unpersist()
     return write
 
 

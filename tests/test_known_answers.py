@@ -165,3 +165,22 @@ def test_one_class_groups(spark):
     best = {r["model"]: (r["threshold"], r["f1"]) for r in bm.best_f1_threshold(df, ["model"]).collect()}
     assert best == {"m": (0.5, None), "n": (0.5, None)}
     assert bm.roc_curve(df, ["model"]).count() == 0
+
+
+def test_default_with_migrating_ratings(wide):
+    matrix = ops.transition_matrix(ops.letter_moves(wide, P), P)
+    rows = {(r["horizon"], r["rating"]): r for r in ops.cumulative_pd_matrix(matrix, P).collect()}
+    assert len(rows) == 16 and all(rows[(h, "D")]["matrix_pd"] == 1 for h in (2, 3))
+    # A: half stays A, half moves to B in period 2; from B half default in period 3.
+    assert rows[(2, "A")]["matrix_pd"] == 0 and rows[(3, "A")]["matrix_pd"] == pytest.approx(0.25)
+    assert rows[(2, "B")]["matrix_pd"] == pytest.approx(0.5) and rows[(3, "B")]["matrix_pd"] == pytest.approx(0.75)
+    assert rows[(3, "A")]["fixed_pd"] == 0
+
+
+def test_transitions_by_cohort(spark, wide):
+    late = wide.limit(1).withColumn("rating_1", F.lit("NR"))
+    rows = ops.cohort_transitions(wide.unionByName(late), P).collect()
+    assert len(rows) == 3 * 64
+    n = {(r["cohort"], r["period"], r["from_rating"], r["to_rating"]): r for r in rows if r["n"]}
+    assert n[(1, 3, "B", "D")]["probability"] == 0.5 and n[(1, 2, "A", "B")]["n"] == 1
+    assert [r["age"] for k, r in n.items() if k[0] == 2] == [1]

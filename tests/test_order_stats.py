@@ -1,4 +1,4 @@
-"""Exact quantiles against NumPy, including skewed data that forces buckets to be cut again."""
+"""Exact quantiles against NumPy, on even, tiny, tied and very uneven groups."""
 
 from __future__ import annotations
 
@@ -10,38 +10,26 @@ from riskloom.operators.order_stats import exact_quantiles
 PROBS = [0.0, 0.25, 0.5, 0.7, 0.75, 1.0]
 
 
-def _check(spark, data: dict[str, list[float]], **kw):
-    rows = [(g, float(v)) for g, vs in data.items() for v in vs]
-    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS, names=[f"p{i}" for i in range(len(PROBS))],
-                                               **kw).collect()}
+def _check(spark, data: dict[str, list[float]], **options):
+    rows = [(g, float(v)) for g, vs in data.items() for v in vs] + [("a", None), ("a", float("nan")), ("empty", None)]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE").repartition(4)
+    names = [f"p{i}" for i in range(len(PROBS))]
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS, names, **options).collect()}
+    assert set(got) == set(data)
     for g, vs in data.items():
-        expected = np.quantile(np.array(vs), PROBS)
         assert got[g]["n"] == len(vs)
-        for i, e in enumerate(expected):
-            assert got[g][f"p{i}"] == pytest.approx(e, rel=1e-12, abs=1e-12)
+        assert [got[g][name] for name in names] == pytest.approx(np.quantile(vs, PROBS), rel=1e-12, abs=1e-12)
 
 
-@pytest.mark.parametrize("small_group_rows", [0, 10_000])
-def test_plain_groups(spark, small_group_rows):
+def test_groups_of_many_sizes(spark):
     rng = np.random.default_rng(11)
-    _check(spark, {"a": list(rng.normal(size=500)), "b": [3.0], "c": [1.0, 1.0, 2.0, 10.0], "d": [5.0] * 7},
-           small_group_rows=small_group_rows)
+    sizes = {f"n{n}": list(rng.normal(size=n)) for n in range(1, 14)}
+    _check(spark, {"a": list(rng.normal(size=500)), "ties": [5.0] * 7, "few": [1.0, 1.0, 2.0, 10.0], **sizes})
 
 
-def test_concentrated_values_are_bucketed_again(spark):
+@pytest.mark.parametrize("accuracy", [100, 10_000])
+def test_concentrated_values(spark, accuracy):
     rng = np.random.default_rng(5)
-    # Two far outliers stretch the range; the bulk lands in one first-level bucket.
-    skewed = list(rng.normal(0.0, 1e-6, size=2000)) + [-1e9, 1e9]
-    _check(spark, {"hot": skewed, "cold": list(rng.uniform(size=50))}, buckets=8, max_sorted=40, small_group_rows=0)
-
-
-def test_weighted_values(spark):
-    df = spark.createDataFrame([("g", 1.0, 3), ("g", 2.0, 1), ("g", 10.0, 2)], "g STRING, v DOUBLE, w LONG")
-    expected = np.quantile(np.array([1.0, 1.0, 1.0, 2.0, 10.0, 10.0]), PROBS)
-    for small in (0, 100):
-        got = exact_quantiles(df, ["g"], "v", PROBS, weight="w", names=[f"p{i}" for i in range(len(PROBS))],
-                              small_group_rows=small).first()
-        assert got["n"] == 6
-        for i, e in enumerate(expected):
-            assert got[f"p{i}"] == pytest.approx(e)
+    # Two far outliers stretch the range of a narrow bulk; a coarse sketch leaves most rows outside the brackets.
+    _check(spark, {"a": [*rng.normal(0.0, 1e-6, size=20_000), -1e9, 1e9], "b": list(rng.uniform(size=3000).round(2))},
+           accuracy=accuracy)

@@ -46,12 +46,11 @@ def test_stratified_split(spark, n_pos, n_neg):
     assert again == {r["PATIENT"] for r in test}
 
 
-@pytest.mark.parametrize("small", [0, 1000])
-def test_flag_smallest_routes_agree(spark, small):
+def test_flag_smallest(spark):
     df = spark.range(300).select((F.col("id") % 3).alias("g"), (F.col("id") % 17).cast("double").alias("o"),
                                  F.col("id").alias("key"))
     counts = spark.createDataFrame([(0, 10), (1, 0), (2, 55)], "g LONG, _k LONG")
-    got = sops.flag_smallest(df, ["g"], "o", counts, [F.col("key")], small_group_rows=small)
+    got = sops.flag_smallest(df, ["g"], "o", counts, [F.col("key")])
     picked = {(r["g"], r["key"]) for r in got.filter("_selected").collect()}
     rows = sorted(df.collect(), key=lambda r: (r["g"], r["o"], r["key"]))
     expected = set()

@@ -18,7 +18,7 @@ def test_credit_report_writes(spark, sf001):
     report = credit.credit_risk_report(spark, sf001, output_dir=out).collect()
     assert [r["period"] for r in report] == list(range(2, 11))
     for name in ("rating_panel", "transition_matrix", "pd_and_expected_loss_by_rating", "migration_stress_loss",
-                 "stress_skipped_rows"):
+                 "migration_stress_skipped_rows", "lgd_stress_skipped_rows"):
         assert spark.read.parquet(f"{out}/{name}").count() > 0
     assert spark.read.parquet(f"{out}/transition_matrix").count() == 576
 
