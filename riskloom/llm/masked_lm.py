@@ -27,8 +27,8 @@ CLASSES = OWN_CLASSES + ENDINGS
 REACH = 2
 HIDDEN = 24
 ROUNDS = 2
-# Each document gives every eighth of its windows to a round of training.
-STRIDE = 8
+# A round trains on every second word, the next round on the others, so that each word is predicted once.
+STRIDE = ROUNDS
 BATCH = 1024
 LEARNING_RATE = 0.02
 SCORED_AT_ONCE = 16384
@@ -166,9 +166,8 @@ def train(docs: DataFrame, counts: WordCounts) -> dict[str, np.ndarray]:
     """Averages the tasks' weights; the driver gets one number per weight and round."""
     weights = start_weights(counts)
     context = docs.sparkSession.sparkContext
-    for number in range(ROUNDS):
+    for phase in range(ROUNDS):
         shared = context.broadcast((counts, weights))
-        phase = number * STRIDE // ROUNDS
         sums = docs.select("text").mapInArrow(
             lambda batches, shared=shared, phase=phase: _train(batches, *shared.value, phase),
             "position int, value double").groupBy("position").agg(F.sum("value").alias("value")).toPandas()

@@ -57,6 +57,16 @@ def test_neighbours_help_to_predict_words(spark, sf001):
     assert trained.sum() / words.sum() > alone.sum() / words.sum() + 0.2
 
 
+def test_training_predicts_every_word_once():
+    text = pa.RecordBatch.from_pydict({"text": ["one two three four"] * 25})
+    counts = masked_lm.WordCounts(np.zeros(masked_lm.TYPES, np.int16), np.zeros(masked_lm.TYPES, np.float32),
+                                  np.ones(masked_lm.CLASSES))
+    weights = masked_lm.start_weights(counts)
+    seen = [next(masked_lm._train([text], counts, weights, phase))["value"][0].as_py()
+            for phase in range(masked_lm.ROUNDS)]
+    assert sum(seen) == 100
+
+
 def test_chain_probabilities_match_enumeration():
     random = np.random.default_rng(2)
     first, coupling = np.array([0, 3, 4, 8]), random.normal(size=(2, 2))
