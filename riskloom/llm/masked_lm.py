@@ -1,16 +1,16 @@
 """Scores texts by masked pseudo-likelihood: every word is predicted from the words on both sides of it.
 
-Words are read as one of 2**18 hashed types, which all documents are counted into. The most frequent types are classes
-of their own, the others share a class with all words that end alike. A small network with one hidden layer predicts a
-word's class from the classes of its neighbours; the counts give the word within its class. The network is trained in
-numpy on windows of all documents: each task takes steps from common weights, and the tasks' results are averaged by
-the number of windows, twice over.
+All distinct words are counted in a table and numbered from the most frequent on. The first numbers are classes of their
+own; the others form classes of 32, 32**2, 32**3 ... words, in which a word's number has one digit, two digits and so on.
+A small network reads the neighbouring words and predicts the class, then digit after digit from the neighbours and the
+digits before. So the choice between any two words depends on what surrounds them, and the probabilities of all numbers
+sum to one. The network is trained in numpy on all words of all documents: each task takes steps from common weights,
+and the tasks' results are averaged by the number of words, in rounds that share the words out among them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,101 +18,187 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrow_groups import prepare_workers
-from riskloom.llm.word_hashes import TextSlice, find_words, sums_between, text_slices
-
-TYPES = 1 << 18
-ENDINGS = 32
-OWN_CLASSES = 96
-CLASSES = OWN_CLASSES + ENDINGS
+from riskloom.llm.word_hashes import find_words, mixed, sums_between, text_slices
+from riskloom.session import cut_lineage
+
+# Documents whose words are looked up together.
+CHUNK_ROWS = 4096
+OWN_CLASSES = 120
+BASE = 32
+# Classes of words with one digit, two digits and so on; they have room for 10**12 distinct words.
+LENGTHS = 8
+CLASSES = OWN_CLASSES + LENGTHS
 REACH = 2
 HIDDEN = 24
+# Rows that vectors of words and of leading digits are summed from, two for each.
+SHARED = 2048
+# Each round trains on every second word, so that all words are predicted once.
 ROUNDS = 2
-# A round trains on every second word, the next round on the others, so that each word is predicted once.
-STRIDE = ROUNDS
-BATCH = 1024
+BATCH = 2048
 LEARNING_RATE = 0.02
 SCORED_AT_ONCE = 16384
 _OFFSETS = [o for o in range(-REACH, REACH + 1) if o]
-_SHAPES = {"inputs": (len(_OFFSETS), CLASSES + 1, HIDDEN), "hidden": (HIDDEN,), "outputs": (HIDDEN, CLASSES),
-           "bias": (CLASSES,)}
+_STARTS = OWN_CLASSES + np.cumsum([0] + [BASE**n for n in range(1, LENGTHS)])
+# Rows of the most frequent words and of what lies outside the document, one for each place around the masked word.
+_OWN_ROWS = (OWN_CLASSES + 1) * len(_OFFSETS)
+_SHAPES = {"words": (_OWN_ROWS + SHARED, HIDDEN), "hidden": (HIDDEN,), "outputs": (HIDDEN, CLASSES),
+           "bias": (CLASSES,), "leading": (SHARED, HIDDEN), "digits": (LENGTHS, HIDDEN, BASE),
+           "digit_bias": (LENGTHS, LENGTHS, BASE)}
 
-# How a word ends: one of 26 letters in either case, a digit, a byte of another script, or one of four kinds of signs.
-_ENDING = np.full(256, 27, np.uint64)
-_ENDING[:128] = [ord(c.lower()) - 97 if c.isalpha() else 26 if c.isdigit() else 28 + ".,;:!?".find(c) // 2 + 1
-                 if c in ".,;:!?" else 28 for c in map(chr, range(128))]
 
+def _chunks(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("chunk", F.expr(f"monotonically_increasing_id() div {CHUNK_ROWS}"))
 
-class WordCounts(NamedTuple):
-    """Class of each word type, log probability of the type within its class, and counts of the classes."""
 
-    classes: np.ndarray
-    within: np.ndarray
-    sizes: np.ndarray
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chunks = batch["chunk"].to_numpy()
+        for chunk in np.unique(chunks):
+            first, stop = np.searchsorted(chunks, [chunk, chunk + 1])
+            hashes = [find_words(piece).hashes for piece in text_slices(batch["text"].slice(first, stop - first))]
+            words, times = np.unique(np.concatenate(hashes), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), chunk)), pa.array(words.view(np.int64)),
+                                              pa.array(times)], names=["chunk", "word", "times"])
+
+
+def numbered_words(counts: DataFrame) -> DataFrame:
+    """``word, times, number`` for every distinct word, numbered from 0 by falling frequency."""
+    ordered = cut_lineage(counts.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word")
+                          .withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", 33)
+    sizes = sorted(ordered.groupBy(part.alias("part")).count().collect())
+    before = np.cumsum([0] + [row["count"] for row in sizes]).tolist()
+    starts = counts.sparkSession.createDataFrame(
+        [(row["part"], start) for row, start in zip(sizes, before)], "part long, start long")
+    return ordered.withColumn("part", part).join(F.broadcast(starts), "part").select(
+        "word", "times", (F.col("start") + F.col("place") - F.shiftleft("part", 33)).alias("number"))
+
+
+def _look_up(docs: pa.Table, words: pa.Table) -> pa.Table:
+    order = np.argsort(words["word"].to_numpy())
+    known, numbers = words["word"].to_numpy()[order], words["number"].to_numpy()[order]
+    texts = []
+    for piece in text_slices(docs["text"]):
+        found = find_words(piece)
+        row = numbers[np.searchsorted(known, found.hashes.view(np.int64))]
+        texts += [row[a:b].tobytes() for a, b in zip(found.row_starts[:-1], found.row_starts[1:])]
+    return pa.table({"doc_id": docs["doc_id"], "numbers": pa.array(texts, pa.binary())})
+
+
+def number_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, numbers`` with the numbers of each text's words as 64-bit integers, and the table of words."""
+    texts = _chunks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    counts = cut_lineage(texts.select("chunk", "text").mapInArrow(_count, "chunk long, word long, times long")
+                         .groupBy("chunk", "word").agg(F.sum("times").alias("times")))
+    words = cut_lineage(numbered_words(counts))
+    wanted = counts.select("chunk", "word").join(words.select("word", "number"), "word")
+    numbered = texts.groupBy("chunk").cogroup(wanted.groupBy("chunk")).applyInArrow(
+        _look_up, "doc_id long, numbers binary")
+    return cut_lineage(numbered), words
+
+
+def class_of(numbers: np.ndarray) -> np.ndarray:
+    """Class of each word number."""
+    return np.where(numbers < OWN_CLASSES, numbers, OWN_CLASSES - 1 + np.searchsorted(_STARTS, numbers, "right"))
+
+
+def digit_steps(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For the first digit, the second and so on: its place, the words that have it, their lengths less one, the digits
+    before it as a number, and the digit."""
+    lengths = np.searchsorted(_STARTS, numbers, "right") - 1
+    for place in range(lengths.max(initial=-1) + 1):
+        having = np.flatnonzero(lengths >= place)
+        length = lengths[having]
+        until = (numbers[having] - _STARTS[length]) // BASE ** (length - place)
+        yield place, having, length, until // BASE, until % BASE
+
+
+def _shared_rows(keys: np.ndarray) -> np.ndarray:
+    """Two rows for each key."""
+    spread = mixed(keys.astype(np.uint64) + np.uint64(1 << 40))
+    return np.stack([spread % np.uint64(SHARED), (spread >> np.uint64(32)) % np.uint64(SHARED)], -1).astype(np.int64)
+
+
+def _sums_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the vectors that belong to each row; ``rows`` has several rows for each vector."""
+    columns, rows = np.tile(values.T.astype(np.float64), rows.shape[1]), rows.T.ravel()
+    return np.array([np.bincount(rows, column, size) for column in columns], np.float32).T
+
+
+def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    classes, digits = np.zeros(CLASSES), np.zeros((LENGTHS, LENGTHS, BASE))
+    for batch in batches:
+        numbers, times = batch["number"].to_numpy(), batch["times"].to_numpy()
+        classes += np.bincount(class_of(numbers), times, CLASSES)
+        for place, having, length, _, digit in digit_steps(numbers):
+            np.add.at(digits, (length, place, digit), times[having])
+    values = np.concatenate([classes, digits.ravel()])
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)],
+                                     names=["position", "value"])
 
 
-def word_types(piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Type of every word of a slice, and the number of the first word of each row."""
-    words = find_words(piece)
-    ending = _ENDING[piece.data[words.ends - 1]] if len(words.ends) else np.empty(0, np.uint64)
-    return ((words.hashes >> np.uint64(32)) % np.uint64(TYPES // ENDINGS) * np.uint64(ENDINGS) + ending).astype(
-        np.int64), words.row_starts
+def _summed(rows: DataFrame) -> np.ndarray:
+    return rows.groupBy("position").agg(F.sum("value").alias("value")).toPandas().sort_values("position")[
+        "value"].to_numpy()
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(TYPES, np.int64)
-    for batch in batches:
-        for piece in text_slices(batch["text"]):
-            counts += np.bincount(word_types(piece)[0], minlength=TYPES)
-    present = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), pa.array(counts[present])],
-                                     names=["type", "times"])
-
-
-def count_words(docs: DataFrame) -> WordCounts:
-    """Counts the words of all documents; what reaches the driver is one number per type at most."""
-    rows = docs.select("text").mapInArrow(_count, "type int, times long").groupBy("type").agg(
-        F.sum("times").alias("times")).toPandas()
-    counts = np.zeros(TYPES)
-    counts[rows["type"]] = rows["times"]
-    classes = OWN_CLASSES + np.arange(TYPES) % ENDINGS
-    frequent = np.argsort(-counts, kind="stable")[:OWN_CLASSES]
-    classes[frequent] = np.arange(OWN_CLASSES)
-    smoothed = counts + 0.5
-    smoothed[frequent] = np.maximum(counts[frequent], 0.5)
-    sizes = np.bincount(classes, smoothed, CLASSES)
-    return WordCounts(classes.astype(np.int16), np.log(smoothed / sizes[classes]).astype(np.float32), sizes)
-
-
-def windows(classes: np.ndarray, row_starts: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Classes around the chosen words; what lies outside the document has a class of its own."""
+def start_weights(words: DataFrame) -> dict[str, np.ndarray]:
+    """Small random weights, and frequencies of classes and digits as the first guess."""
+    random = np.random.default_rng(5)
+    weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in _SHAPES.items()}
+    times = _summed(words.select("number", "times").mapInArrow(_tally, "position int, value double"))
+    times = 0.5 + (times if len(times) else np.zeros(CLASSES + LENGTHS**2 * BASE))
+    digits = times[CLASSES:].reshape(_SHAPES["digit_bias"])
+    return weights | {"bias": np.log(times[:CLASSES] / times[:CLASSES].sum()).astype(np.float32),
+                      "digit_bias": np.log(digits / digits.sum(axis=-1, keepdims=True)).astype(np.float32)}
+
+
+def windows(numbers: np.ndarray, row_starts: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Numbers of the words around the chosen ones; -1 outside the document."""
     row = np.searchsorted(row_starts, at, "right") - 1
     first, stop = row_starts[row], row_starts[row + 1]
-    around = np.full((len(at), len(_OFFSETS)), CLASSES, np.int16)
+    around = np.full((len(at), len(_OFFSETS)), -1)
     for column, offset in enumerate(_OFFSETS):
         inside = (at + offset >= first) & (at + offset < stop)
-        around[inside, column] = classes[at[inside] + offset]
+        around[inside, column] = numbers[at[inside] + offset]
     return around
 
 
-def start_weights(counts: WordCounts) -> dict[str, np.ndarray]:
-    """Small random weights, and class frequencies as the first guess."""
-    random = np.random.default_rng(5)
-    weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in _SHAPES.items()}
-    return weights | {"bias": np.log(counts.sizes / counts.sizes.sum()).astype(np.float32)}
-
-
-def predict(weights: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log probabilities of all classes for each window."""
-    hidden = weights["hidden"] + sum(weights["inputs"][i][around[:, i]] for i in range(around.shape[1]))
-    np.tanh(hidden, out=hidden)
-    logs = hidden @ weights["outputs"] + weights["bias"]
+def _log_softmax(logs: np.ndarray) -> np.ndarray:
     logs -= logs.max(axis=1, keepdims=True)
     logs -= np.log(np.exp(logs).sum(axis=1, keepdims=True))
-    return hidden, logs
+    return logs
+
+
+def read_windows(weights: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden layer for each window, and the rows of the neighbours it was read from."""
+    keys = around * len(_OFFSETS) + np.arange(len(_OFFSETS))
+    rows = _shared_rows(keys) + _OWN_ROWS
+    rows[..., 0] = np.where(around < OWN_CLASSES, keys + len(_OFFSETS), rows[..., 0])
+    rows = rows.reshape(len(around), -1)
+    hidden = weights["hidden"] + sum(weights["words"][column] for column in rows.T)
+    return np.tanh(hidden, out=hidden), rows
+
+
+def _read_digits(weights: dict[str, np.ndarray], hidden: np.ndarray, place: int, length: np.ndarray,
+                 before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """State, log probabilities of the digits at a place, and shared rows of the digits before it."""
+    rows = _shared_rows((before * LENGTHS + length) * LENGTHS + place)
+    state = np.tanh(hidden + weights["leading"][rows[:, 0]] + weights["leading"][rows[:, 1]])
+    return state, _log_softmax(state @ weights["digits"][place] + weights["digit_bias"][length, place]), rows
+
+
+def log_chances(weights: dict[str, np.ndarray], around: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Log probability of each word given its window."""
+    hidden = read_windows(weights, around)[0]
+    logs = _log_softmax(hidden @ weights["outputs"] + weights["bias"])[np.arange(len(numbers)), class_of(numbers)]
+    for place, having, length, before, digit in digit_steps(numbers):
+        logs[having] += _read_digits(weights, hidden[having], place, length, before)[1][np.arange(len(having)), digit]
+    return logs
 
 
 class Trainer:
-    """Steps of Adam on the cross-entropy of masked classes."""
+    """Steps of Adam on the cross-entropy of masked words."""
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.weights = {name: value.copy() for name, value in weights.items()}
@@ -120,14 +206,7 @@ class Trainer:
         self.steps = 0
 
     def learn(self, around: np.ndarray, masked: np.ndarray) -> None:
-        hidden, logs = predict(self.weights, around)
-        wrong = np.exp(logs)
-        wrong[np.arange(len(masked)), masked] -= 1
-        wrong /= len(masked)
-        back = (wrong @ self.weights["outputs"].T) * (1 - hidden**2)
-        one_hot = np.eye(CLASSES + 1, dtype=np.float32)
-        self._move({"outputs": hidden.T @ wrong, "bias": wrong.sum(axis=0), "hidden": back.sum(axis=0),
-                    "inputs": np.stack([one_hot[around[:, i]].T @ back for i in range(around.shape[1])])})
+        self._move(slopes(self.weights, around, masked))
 
     def _move(self, slopes: dict[str, np.ndarray]) -> None:
         self.steps += 1
@@ -140,21 +219,46 @@ class Trainer:
                 np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
 
 
-def _train(batches: Iterable[pa.RecordBatch], counts: WordCounts, weights: dict[str, np.ndarray],
-           phase: int) -> Iterator[pa.RecordBatch]:
-    """One task's weights after a pass over its windows, times the number of windows; position -1 holds that number."""
+def slopes(weights: dict[str, np.ndarray], around: np.ndarray, masked: np.ndarray) -> dict[str, np.ndarray]:
+    """Slope of the mean negative log probability of the masked words in every weight."""
+    hidden, word_rows = read_windows(weights, around)
+    wrong = np.exp(_log_softmax(hidden @ weights["outputs"] + weights["bias"]))
+    wrong[np.arange(len(masked)), class_of(masked)] -= 1
+    wrong /= len(masked)
+    out = {"outputs": hidden.T @ wrong, "bias": wrong.sum(axis=0), "digits": np.zeros_like(weights["digits"]),
+           "digit_bias": np.zeros_like(weights["digit_bias"]), "leading": np.zeros_like(weights["leading"])}
+    back = wrong @ weights["outputs"].T
+    for place, having, length, before, digit in digit_steps(masked):
+        state, logs, rows = _read_digits(weights, hidden[having], place, length, before)
+        wrong = np.exp(logs)
+        wrong[np.arange(len(digit)), digit] -= 1
+        wrong /= len(masked)
+        out["digits"][place] = state.T @ wrong
+        out["digit_bias"][:, place] = np.eye(LENGTHS, dtype=np.float32)[length].T @ wrong
+        below = (wrong @ weights["digits"][place].T) * (1 - state**2)
+        out["leading"] += _sums_by_row(rows, below, SHARED)
+        back[having] += below
+    back *= 1 - hidden**2
+    return out | {"hidden": back.sum(axis=0), "words": _sums_by_row(word_rows, back, len(weights["words"]))}
+
+
+def joined_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers of all texts of a batch, and where each text begins (one more for the end)."""
+    texts = batch["numbers"].to_pylist()
+    return np.frombuffer(b"".join(texts), np.int64), np.cumsum([0] + [len(text) // 8 for text in texts])
+
+
+def _train(batches: Iterable[pa.RecordBatch], weights: dict[str, np.ndarray], phase: int) -> Iterator[pa.RecordBatch]:
+    """One task's weights after a pass over its words, times the number of words; position -1 holds that number."""
     trainer, seen = Trainer(weights), 0
     for batch in batches:
-        for piece in text_slices(batch["text"]):
-            types, row_starts = word_types(piece)
-            classes = counts.classes[types]
-            chosen = np.arange(phase, len(types), STRIDE)
-            # A fixed shuffle, so that one document does not fill a whole step.
-            chosen = np.random.default_rng(len(types)).permutation(chosen)
-            for start in range(0, len(chosen), BATCH):
-                at = chosen[start:start + BATCH]
-                trainer.learn(windows(classes, row_starts, at), classes[at])
-            seen += len(chosen)
+        numbers, row_starts = joined_texts(batch)
+        # A fixed shuffle, so that one document does not fill a whole step.
+        chosen = np.random.default_rng(len(numbers)).permutation(np.arange(phase, len(numbers), ROUNDS))
+        for start in range(0, len(chosen), BATCH):
+            at = chosen[start:start + BATCH]
+            trainer.learn(windows(numbers, row_starts, at), numbers[at])
+        seen += len(chosen)
     if seen:
         values = np.concatenate([trainer.weights[name].ravel() for name in _SHAPES]).astype(np.float64) * seen
         yield pa.RecordBatch.from_arrays(
@@ -162,42 +266,36 @@ def _train(batches: Iterable[pa.RecordBatch], counts: WordCounts, weights: dict[
             names=["position", "value"])
 
 
-def train(docs: DataFrame, counts: WordCounts) -> dict[str, np.ndarray]:
+def train(texts: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Averages the tasks' weights; the driver gets one number per weight and round."""
-    weights = start_weights(counts)
-    context = docs.sparkSession.sparkContext
     for phase in range(ROUNDS):
-        shared = context.broadcast((counts, weights))
-        sums = docs.select("text").mapInArrow(
-            lambda batches, shared=shared, phase=phase: _train(batches, *shared.value, phase),
-            "position int, value double").groupBy("position").agg(F.sum("value").alias("value")).toPandas()
-        if sums.empty:
-            break
-        values = sums.sort_values("position")["value"].to_numpy()
-        parts = np.split(values[1:] / values[0], np.cumsum([np.prod(shape) for shape in _SHAPES.values()])[:-1])
-        weights = {name: part.reshape(shape).astype(np.float32)
-                   for (name, shape), part in zip(_SHAPES.items(), parts)}
+        shared = texts.sparkSession.sparkContext.broadcast(weights)
+        values = _summed(texts.select("numbers").mapInArrow(
+            lambda batches, shared=shared, phase=phase: _train(batches, shared.value, phase),
+            "position int, value double"))
+        # A round without words, as a single one leaves to the second round, changes nothing.
+        if len(values):
+            parts = np.split(values[1:] / values[0], np.cumsum([np.prod(shape) for shape in _SHAPES.values()])[:-1])
+            weights = {name: part.reshape(shape).astype(np.float32)
+                       for (name, shape), part in zip(_SHAPES.items(), parts)}
     return weights
 
 
-def score_slice(piece: TextSlice, counts: WordCounts, weights: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Summed log probability and number of words of each row."""
-    types, row_starts = word_types(piece)
-    classes = counts.classes[types]
-    logs = counts.within[types].astype(np.float64)
-    for start in range(0, len(types), SCORED_AT_ONCE):
-        at = np.arange(start, min(start + SCORED_AT_ONCE, len(types)))
-        logs[at] += predict(weights, windows(classes, row_starts, at))[1][np.arange(len(at)), classes[at]]
-    return sums_between(logs, row_starts), np.diff(row_starts)
+def score_texts(numbers: np.ndarray, row_starts: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
+    """Summed log probability of each text's words."""
+    logs = np.zeros(len(numbers))
+    for start in range(0, len(numbers), SCORED_AT_ONCE):
+        at = np.arange(start, min(start + SCORED_AT_ONCE, len(numbers)))
+        logs[at] = log_chances(weights, windows(numbers, row_starts, at), numbers[at])
+    return sums_between(logs, row_starts)
 
 
-def _score(batches: Iterable[pa.RecordBatch], counts: WordCounts,
-           weights: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterable[pa.RecordBatch], weights: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        scores = [score_slice(piece, counts, weights) for piece in text_slices(batch["text"])]
+        numbers, row_starts = joined_texts(batch)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(np.concatenate([words for _, words in scores]).astype(np.int64)),
-             pa.array(np.concatenate([logs for logs, _ in scores]))], names=["doc_id", "n_words", "log_likelihood"])
+            [batch["doc_id"], pa.array(np.diff(row_starts)), pa.array(score_texts(numbers, row_starts, weights))],
+            names=["doc_id", "n_words", "log_likelihood"])
 
 
 def pseudo_likelihoods(docs: DataFrame) -> DataFrame:
@@ -207,8 +305,8 @@ def pseudo_likelihoods(docs: DataFrame) -> DataFrame:
     scored each; rows without an id are scored too; other columns are ignored, an empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
-    counts = count_words(docs)
-    model = docs.sparkSession.sparkContext.broadcast((counts, train(docs, counts)))
-    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: _score(batches, *model.value), "doc_id long, n_words long, log_likelihood double")
+    texts, words = number_texts(docs)
+    model = docs.sparkSession.sparkContext.broadcast(train(texts, start_weights(words)))
+    scored = texts.mapInArrow(lambda batches: _score(batches, model.value),
+                              "doc_id long, n_words long, log_likelihood double")
     return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_likelihood") / F.col("n_words"))))

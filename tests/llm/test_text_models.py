@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 
 from riskloom.llm import line_quality, masked_lm, queries
-from riskloom.llm.word_hashes import text_slices
 from riskloom.sources.tables import read_table
 
 ODD = [(1, None), (2, ""), (3, " \n "), (None, "!!! 123"), (5, "the of " * 30_000), (5, "the of " * 30_000)]
@@ -46,27 +45,65 @@ def test_odd_texts_are_scored(spark, sf001):
 
 
 def test_neighbours_help_to_predict_words(spark, sf001):
-    docs = read_table(spark, sf001, "documents")
-    counts = masked_lm.count_words(docs)
-    piece = next(text_slices(pa.array([r["text"] for r in docs.limit(200).collect()])))
-    blind = masked_lm.start_weights(counts)
-    blind["inputs"][:] = 0
-    blind["outputs"][:] = 0
-    alone, words = masked_lm.score_slice(piece, counts, blind)
-    trained, _ = masked_lm.score_slice(piece, counts, masked_lm.train(docs, counts))
-    assert trained.sum() / words.sum() > alone.sum() / words.sum() + 0.2
+    texts, words = masked_lm.number_texts(read_table(spark, sf001, "documents"))
+    numbers, row_starts = masked_lm.joined_texts(texts.limit(200).toArrow().to_batches()[0])
+    start = masked_lm.start_weights(words)
+    blind = start | {name: np.zeros_like(start[name]) for name in ("outputs", "digits")}
+    alone = masked_lm.score_texts(numbers, row_starts, blind)
+    trained = masked_lm.score_texts(numbers, row_starts, masked_lm.train(texts, start))
+    assert trained.sum() / len(numbers) > alone.sum() / len(numbers) + 0.2
+
+
+def _random_weights():
+    random = np.random.default_rng(1)
+    return {name: random.normal(0, 0.3, shape) for name, shape in masked_lm._SHAPES.items()}
 
 
 def test_training_predicts_every_word_once():
-    text = pa.RecordBatch.from_pydict({"text": ["one two three four"] * 25})
-    counts = masked_lm.WordCounts(np.zeros(masked_lm.TYPES, np.int16), np.zeros(masked_lm.TYPES, np.float32),
-                                  np.ones(masked_lm.CLASSES))
-    weights = masked_lm.start_weights(counts)
-    seen = [next(masked_lm._train([text], counts, weights, phase))["value"][0].as_py()
+    text = pa.RecordBatch.from_pydict({"numbers": [np.arange(4).tobytes()] * 25})
+    seen = [next(masked_lm._train([text], _random_weights(), phase))["value"][0].as_py()
             for phase in range(masked_lm.ROUNDS)]
     assert sum(seen) == 100
 
 
+def test_every_distinct_word_has_a_number_of_its_own(spark):
+    # Made-up words, more than any fixed table of 2**18 entries could tell apart.
+    docs = spark.range(300).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 1000), "
+                                       "i -> concat('w', id * 1000 + i, 'x')), ' ') || ' often' AS text")
+    texts, words = masked_lm.number_texts(docs)
+    rows = words.selectExpr("count(*)", "count(DISTINCT number)", "min(number)", "max(number)", "sum(times)").first()
+    assert tuple(rows) == (300_001, 300_001, 0, 300_000, 300_300)
+    last = {np.frombuffer(row["numbers"], np.int64)[-1] for row in texts.collect()}
+    assert last == {0} and words.where("number = 0").first()["times"] == 300
+
+
+def test_context_tells_equally_frequent_words_apart():
+    weights, around = _random_weights(), np.array([[5, 700, 90_000, 3], [5, 701, 90_000, 3]])
+    # All words with up to two digits: with the longer classes, their chances sum to one.
+    words = np.arange(masked_lm._STARTS[2])
+    logs = np.stack([masked_lm.log_chances(weights, np.tile(row, (len(words), 1)), words) for row in around])
+    hidden = masked_lm.read_windows(weights, around)[0]
+    classes = np.exp(hidden @ weights["outputs"] + weights["bias"])
+    longer = classes[:, masked_lm.OWN_CLASSES + 2:].sum(axis=1) / classes.sum(axis=1)
+    assert np.exp(logs).sum(axis=1) + longer == pytest.approx(1)
+    # One neighbour is another rare word, and the odds between any two words of a class change.
+    change = logs[1] - logs[0]
+    assert len(np.unique(change[masked_lm._STARTS[1]:].round(12))) == masked_lm.BASE**2
+
+
+def test_slopes_match_differences():
+    weights, random = _random_weights(), np.random.default_rng(2)
+    around, masked = random.integers(-1, 50_000, (40, 4)), random.integers(0, 50_000, 40)
+    for name, slope in masked_lm.slopes(weights, around, masked).items():
+        at = np.unravel_index(np.argmax(np.abs(slope)), slope.shape)
+        losses = []
+        for step in (1e-5, -1e-5):
+            moved = weights[name].copy()
+            moved[at] += step
+            losses.append(-masked_lm.log_chances(weights | {name: moved}, around, masked).mean())
+        assert slope[at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-4)
+
+
 def test_chain_probabilities_match_enumeration():
     random = np.random.default_rng(2)
     first, coupling = np.array([0, 3, 4, 8]), random.normal(size=(2, 2))
