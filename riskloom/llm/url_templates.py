@@ -1,8 +1,9 @@
 """URL filter: explicit rules, and path templates learned from the URLs that rules decide.
 
-Paths of a host form a tree of segments. Level by level, numbers in segments become ``#``, and branches become the
-wildcard ``*`` unless their share of blocked URLs differs clearly from that of the whole branching; so variable segments
-and branches that behave alike merge, and only telling ones stay. Each template is then judged by its labelled URLs,
+Paths of a host form a tree of segments. Level by level, numbers in segments become ``#``, and branches with
+labelled URLs become the wildcard ``*`` unless their share of blocked ones differs clearly from that of the others; so
+variable segments and branches that behave alike merge, and only telling ones stay. Branches without labelled URLs become
+``?``, as nothing shows that they behave like the others. Each template is then judged by its labelled URLs,
 smoothed towards the share among all labelled ones. All work is grouped counts of distinct paths and joins.
 """
 
@@ -18,7 +19,7 @@ from riskloom.session import cut_lineage
 
 # Segments that templates tell apart; what follows deeper counts as one more segment.
 DEPTH = 4
-# Standard errors by which a branch must differ from its surroundings to keep its name.
+# Standard errors by which a branch must differ from the labelled others to keep its name.
 DIFFERENCE = 3.0
 # Labelled URLs that the overall share of blocked ones counts as in a template's smoothed share.
 PRIOR_WEIGHT = 4.0
@@ -70,12 +71,15 @@ def path_templates(paths: DataFrame) -> DataFrame:
         branches = state.where("segment is not null").groupBy("host", "template", "segment").agg(
             F.sum("labelled").alias("own"), F.sum("blocked").alias("own_blocked"))
         forks = branches.groupBy("host", "template").agg(
-            ((F.sum("own_blocked") + 0.5) / (F.sum("own") + 1)).alias("share"), F.count("*").alias("kinds"))
-        error = F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("own"))
-        telling = (F.col("own") > 0) & (F.abs(F.col("own_blocked") / F.col("own") - F.col("share")) > DIFFERENCE * error)
-        names = branches.join(forks, ["host", "template"]).select(
-            "host", "template", "segment", F.when((F.col("kinds") == 1) | telling, F.col("segment"))
-            .otherwise("*").alias("name"))
+            F.sum("own").alias("all"), F.sum("own_blocked").alias("all_blocked"), F.count("*").alias("kinds"),
+            F.count_if(F.col("own") > 0).alias("labelled_kinds"))
+        smoothed = (F.col("all_blocked") + 0.5) / (F.col("all") + 1)
+        # The branch is part of the whole, so its share differs less from that of the whole than from the others'.
+        error = F.sqrt(smoothed * (1 - smoothed) / F.col("own") * (1 - F.col("own") / F.col("all")))
+        differs = F.abs(F.col("own_blocked") / F.col("own") - F.col("all_blocked") / F.col("all")) > DIFFERENCE * error
+        name = (F.when(F.col("kinds") == 1, F.col("segment")).when(F.col("own") == 0, "?")
+                .when((F.col("labelled_kinds") == 1) | differs, F.col("segment")).otherwise("*"))
+        names = branches.join(forks, ["host", "template"]).select("host", "template", "segment", name.alias("name"))
         state = cut_lineage(state.join(names, ["host", "template", "segment"], "left").select(
             "host", "path", "labelled", "blocked", "segments",
             F.concat("template", F.coalesce(F.concat(F.lit("/"), "name"), F.lit(""))).alias("template")))

@@ -66,3 +66,15 @@ def test_templates_learn_blocked_branches(spark):
                                   "page_id long, url string")
     free = url_templates.judged_urls(pages, rules).where("rule IS NULL")
     assert {(r["template"], r["verdict"]) for r in free.collect()} == {("/ads/#", "block"), ("/news/#", "allow")}
+
+
+def test_branches_without_labels_are_not_judged_by_blocked_ones(spark):
+    rules = [url_templates.Rule("block", "com", "/de/"), url_templates.Rule("allow", "com", "/fr/")]
+    sizes = {"a.com/de": 15, "a.com/fr": 7, "a.com/en": 20, "a.com/es": 20, "b.com/de": 30, "b.com/en": 40,
+             "c.com/fr": 60}
+    pages = spark.createDataFrame([(i, f"http://{kind}/{i}") for kind, size in sizes.items() for i in range(size)],
+                                  "page_id long, url string")
+    rows = url_templates.judged_urls(pages, rules).select("host", "template", "rule", "verdict").distinct().collect()
+    assert {tuple(row) for row in rows} == {
+        ("a.com", "/de/#", "com/de/", "block"), ("a.com", "/fr/#", "com/fr/", "allow"), ("a.com", "/?/#", None, "allow"),
+        ("b.com", "/de/#", "com/de/", "block"), ("b.com", "/?/#", None, "allow"), ("c.com", "/fr/#", "com/fr/", "allow")}
