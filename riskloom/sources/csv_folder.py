@@ -1,4 +1,4 @@
-"""A folder of CSV exports with header lines, loaded as typed tables keyed by file stem.
+"""A folder of CSV exports with header lines, loaded as typed tables keyed by file stem. NAME.csv may be a folder of parts.
 
 Rows with more fields than the header are skipped; rows with fewer are kept and padded with nulls.
 Known tables get their declared schema (no inference pass); others are inferred. Every file is read
@@ -20,11 +20,17 @@ _SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
 def csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """File stem -> path for every ``*.csv`` in the folder, listed through Spark (any file system)."""
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-               .select("path").collect())
-    paths = sorted(r["path"] for r in listing)
-    return {posixpath.splitext(posixpath.basename(p))[0]: p for p in paths}
+    """Stem -> path for every ``*.csv`` in the folder, a file or a folder of parts, listed through Spark (any file system)."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path").collect())
+    top = posixpath.basename(folder.rstrip("/"))
+    found = {}
+    for path in sorted(r["path"] for r in listing):
+        parent = posixpath.dirname(path)
+        if posixpath.basename(parent) != top:
+            path = parent
+        if path.endswith(".csv") and posixpath.basename(posixpath.dirname(path)) == top:
+            found[posixpath.splitext(posixpath.basename(path))[0]] = path
+    return found
 
 
 def _reader(spark: SparkSession, multiline: bool):
