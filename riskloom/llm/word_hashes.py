@@ -1,7 +1,7 @@
 """Words of whole text columns as numpy arrays: positions and 64-bit hashes, without a Python loop per word.
 
-A word is a run of bytes other than space and ``\\t \\n \\v \\f \\r``. UTF-8 never uses those bytes inside a
-character, so working on bytes is exact for any text.
+A word is a run of bytes other than space and ``\\t \\n \\v \\f \\r``, unless a caller says which bytes belong to words.
+UTF-8 never uses ASCII bytes inside other characters, so working on bytes is exact for any text.
 """
 
 from __future__ import annotations
@@ -86,11 +86,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def find_words(piece: TextSlice, lower: bool = True) -> Words:
-    """All words of a slice; with ``lower`` the letters A-Z hash like a-z."""
+def _not_space(data: np.ndarray) -> np.ndarray:
+    return ~IS_SPACE[data]
+
+
+def find_words(piece: TextSlice, lower: bool = True, belongs: Callable[[np.ndarray], np.ndarray] = _not_space) -> Words:
+    """All words of a slice; with ``lower`` the letters A-Z hash like a-z. ``belongs`` tells which bytes make words."""
     data, offsets = piece.data, piece.offsets
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(IS_SPACE[data], out=inside[1:-1])
+    inside[1:-1] = belongs(data)
     edges = inside[1:] != inside[:-1]
     starts = np.flatnonzero(edges[:-1] & inside[1:-1])
     ends = np.flatnonzero(edges[1:] & inside[1:-1]) + 1
