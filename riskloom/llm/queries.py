@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (embedding_dedup, exact_dedup, language_id, line_quality, masked_lm, minhash_dedup,
-                          sequence_packing, source_mixing, toxicity, url_templates)
+from riskloom.llm import (benchmark_matches, embedding_dedup, exact_dedup, language_id, line_quality, masked_lm,
+                          minhash_dedup, sequence_packing, source_mixing, toxicity, url_templates)
 from riskloom.sources.tables import read_table
 
 
@@ -85,3 +85,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of all of them."""
     return masked_lm.pseudo_likelihoods(read_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of ten words or more that benchmark items share with it."""
+    found = benchmark_matches.matched_passages(read_table(spark, data_dir, "documents"),
+                                               read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda match: match["item_id"].cast("string"))))
+    return found.select("doc_id", "n_words", benchmark_matches.words_in_matches(F.col("matches")).alias("n_hit"),
+                        F.size(items).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", items), 256)
+                        .alias("items_sha256"), (F.size("matches") > 0).alias("contaminated"))
