@@ -201,6 +201,34 @@ def patient_label(patients: DataFrame, conditions: DataFrame, target: str = DEFA
     return cohort_label(patients, conditions, [key]).select("PATIENT", "label")
 
 
+def onset_dataset(readings: DataFrame, encounters: DataFrame, medications: DataFrame, patients: DataFrame,
+                  conditions: DataFrame, cutoff_us: float, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Features from before a cutoff and whether a first diagnosis follows, for patients not diagnosed before it.
+
+    ``readings`` are tagged and timed (``ts_us``). Patients without any before the cutoff, and those with a diagnosis that is
+    earlier or has no readable date, are left out. ``onset_date`` is the first diagnosis' date, null for label 0.
+    """
+    before = F.col("ts_us") < F.lit(cutoff_us)
+    vitals = measurement_features_wide(readings.filter(before).withColumn("period", F.lit("DS1")))
+
+    def counts(events: DataFrame, name: str) -> DataFrame:
+        timed = clean_starts(events).withColumn("ts_us", epoch_micros(F.col("ts")))
+        return timed.filter(before).groupBy("PATIENT").agg(F.count(F.lit(1)).alias(name))
+
+    dated = conditions.filter(target_matches(F.col("DESCRIPTION"), target)).select(
+        "PATIENT", parse_instant(F.col("START")).alias("ts"))
+    known = F.coalesce(epoch_micros(F.col("ts")) < F.lit(cutoff_us), F.lit(True))
+    diagnoses = dated.groupBy("PATIENT").agg(F.max(known).alias("_known"), F.min("ts").alias("onset_date"))
+    people = (demographic_features(patients).select("PATIENT", "age", "gender_bin", "INCOME")
+              .join(diagnoses, "PATIENT", "left").filter(~F.coalesce("_known", F.lit(False))))
+    joined = (people.join(vitals, "PATIENT").join(counts(encounters, "encounter_count"), "PATIENT", "left")
+              .join(counts(medications, "medication_count"), "PATIENT", "left"))
+    return joined.select(
+        "PATIENT", F.col("onset_date").isNotNull().cast("int").alias("label"), "onset_date",
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("encounter_count", "medication_count")],
+        "age", "gender_bin", "INCOME", *VITAL_FEATURES)
+
+
 def category_levels(patients: DataFrame, column: str) -> list[str]:
     """All distinct levels of a categorical column (null as Unknown), sorted."""
     levels = (patients.select(F.coalesce(F.col(column), F.lit("Unknown")).alias("v")).distinct()

@@ -15,8 +15,8 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier)
+from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LinearSVCModel, LogisticRegression,
+                                       LogisticRegressionModel, MultilayerPerceptronClassifier)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +109,11 @@ class Preprocessing:
             f"{path}/params")
 
 
+def load_preprocessing(spark: SparkSession, path: str) -> Preprocessing:
+    """Medians, means and scales that ``Preprocessing.save`` wrote."""
+    return Preprocessing(**json.loads(spark.read.json(f"{path}/params").first()["params"]))
+
+
 def fit_preprocessing(train: DataFrame, numeric: Sequence[str], passthrough: Sequence[str] = ()) -> Preprocessing:
     """Medians, then means and scales of the imputed training rows (copies count)."""
     med_rows = fit_medians(train, numeric).collect()
@@ -176,6 +181,14 @@ class KernelSVM:
             f"{path}/fourier_features")
 
 
+def load_kernel_svm(spark: SparkSession, path: str) -> KernelSVM:
+    """The classifier that ``KernelSVM.save`` wrote."""
+    ship_package(spark)
+    components = spark.read.parquet(f"{path}/fourier_features").orderBy("component").collect()
+    return KernelSVM(np.array([row["w"] for row in components]).T, np.array([row["b"] for row in components]),
+                     LinearSVCModel.load(f"{path}/linear_svm"), LogisticRegressionModel.load(f"{path}/platt"))
+
+
 def rff_projection(weights: np.ndarray, offsets: np.ndarray):
     """An Arrow-batched projection x -> sqrt(2 / D) cos(x W + b)."""
     scale = np.sqrt(2.0 / weights.shape[1])

@@ -9,6 +9,7 @@ the group, which are then ordered to find the value at the exact rank.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,15 +21,19 @@ BRACKET_ERRORS = 4
 
 
 def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                    names: Sequence[str] | None = None, accuracy: int = SKETCH_ACCURACY,
+                    interpolate: bool = True) -> DataFrame:
     """Linear-interpolation quantiles (position p * (n - 1), 0-based) per group, plus ``n``.
 
+    Without ``interpolate``, the smallest value that at least a share p of the group's values don't exceed.
+
     Returns the group columns, ``n`` and one column per probability (named by ``names``). Null and NaN values are
     left out; groups without other values, and null groups, have no row.
     """
     groups = list(groups)
     if not groups:
-        return exact_quantiles(values.withColumn("_g", F.lit(0)), ["_g"], value, probs, names, accuracy).drop("_g")
+        return exact_quantiles(values.withColumn("_g", F.lit(0)), ["_g"], value, probs, names, accuracy, interpolate).drop(
+            "_g")
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
     clean = values.select(*groups, F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
@@ -45,9 +50,15 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs:
     counted = (clean.join(F.broadcast(brackets), groups).select(*groups, "n", "_v", F.inline(F.array(*sides)))
                .groupBy(*groups, "n", "_i", "_side", "_key")
                .agg(F.count(F.lit(1)).alias("_rows"), F.min("_v").alias("_first"), F.max("_v").alias("_last")))
+    ranks = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    if not interpolate:
+        shares = [Fraction(str(p)) for p in probs]
+        # In whole numbers, since 0.7 * 10 is a little more than 7.
+        ranks = [F.greatest(F.floor((F.col("n") * s.numerator + s.denominator - 1) / s.denominator) - 1, F.lit(0)).cast(
+            "double") for s in shares]
     along = Window.partitionBy(*groups, "_i").orderBy("_side", "_key").rowsBetween(Window.unboundedPreceding, 0)
     placed = (counted.withColumn("_stop", F.sum("_rows").over(along))
-              .withColumn("_at", F.array(*[F.lit(float(p)) for p in probs])[F.col("_i")] * (F.col("n") - 1))
+              .withColumn("_at", F.array(*ranks)[F.col("_i")])
               # In small groups a rank can be the row just outside its bracket.
               .withColumn("_found", F.when(F.col("_side") < 0, F.col("_last")).otherwise(F.col("_first"))))
 
@@ -58,7 +69,7 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs:
     picked = placed.groupBy(*groups, "n").agg(
         *[value_at(i, F.floor("_at")).alias(f"_low{i}") for i in range(len(probs))],
         *[value_at(i, F.ceil("_at")).alias(f"_high{i}") for i in range(len(probs))])
-    part = [F.lit(float(p)) * (F.col("n") - 1) - F.floor(F.lit(float(p)) * (F.col("n") - 1)) for p in probs]
+    part = [rank - F.floor(rank) for rank in ranks]
     return picked.select(*groups, F.col("n").cast("long").alias("n"), *[
         (F.col(f"_low{i}") + part[i] * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(name)
         for i, name in enumerate(names)])

@@ -5,15 +5,18 @@ histograms, kernel densities and correlations, all as grouped aggregates over lo
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.box_stats import BOX_COLUMNS, box_stats
 from riskloom.operators.order_stats import exact_quantiles
+from riskloom.session import cut_lineage, ship_package
 
 # Column names that look like join keys; matched case-sensitively.
 KEY_COLUMNS = ["Id", "PATIENT", "ENCOUNTER", "PAYER", "PROVIDER", "ORGANIZATION", "CLAIMID"]
@@ -257,8 +260,8 @@ def kernel_density(datasets: DataFrame, features: Sequence[str], points: int = 2
                    label: str = "label") -> DataFrame:
     """Gaussian KDE per dataset, feature and label (n >= 2, positive deviation) on an evenly spaced grid.
 
-    Bandwidth h = s * n^(-1/5). Each value contributes to every grid point; contributions are summed
-    by a grouped aggregate (partial sums per task), so no group is gathered in one place.
+    Bandwidth h = s * n^(-1/5). Each task adds its values' kernels up to one vector per group, and these are summed,
+    so no group is gathered in one place and no value becomes a row per grid point.
     """
     keys = [dataset, "feature", label]
     long = unpivot_features(datasets, features, [dataset, label])
@@ -267,50 +270,94 @@ def kernel_density(datasets: DataFrame, features: Sequence[str], points: int = 2
     st = st.filter((F.col("_n") >= 2) & (F.col("_min") < F.col("_max"))).withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2))
     st = st.withColumn("_x0", F.col("_min") - 3 * F.col("_h")).withColumn(
         "_dx", ((F.col("_max") + 3 * F.col("_h")) - F.col("_x0")) / (points - 1))
-    grid_x = F.col("_x0") + F.col("point") * F.col("_dx")
-    # One row per dataset, feature and label: bounded by the feature list.
-    # Equal values contribute equally: collapse them first, so each distinct value meets the grid once.
-    distinct = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
-    contrib = (distinct.join(F.broadcast(st), keys)
-               .select(*keys, "_n", "_h", "_x0", "_dx", "value", "_c",
-                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-               .withColumn("x", grid_x)
-               .withColumn("_k", F.col("_c") * F.exp(-F.pow(F.col("x") - F.col("value"), 2)
-                                                      / (2 * F.pow(F.col("_h"), 2)))))
-    dens = contrib.groupBy(*keys, "point").agg(F.sum("_k").alias("_sum"), F.first("_n").alias("_n"),
-                                               F.first("_h").alias("_h"), F.first("x").alias("x"))
-    return dens.select(dataset, "feature", F.col(label).cast("int"), F.col("point").cast("int"), "x",
+    # One row per dataset, feature and label: bounded by the feature list. Tasks sum a whole grid per group at a time.
+    ship_package(datasets.sparkSession)
+    sums = long.join(F.broadcast(st), keys).select(*keys, "value", "_h", "_x0", "_dx").mapInArrow(
+        lambda batches: _kernel_sums(batches, keys, points),
+        f"{dataset} string, feature string, {label} int, point int, kernels double")
+    dens = sums.groupBy(*keys, "point").agg(F.sum("kernels").alias("_sum")).join(F.broadcast(st), keys)
+    return dens.select(dataset, "feature", F.col(label).cast("int"), "point",
+                       (F.col("_x0") + F.col("point") * F.col("_dx")).alias("x"),
                        (F.col("_sum") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density"))
 
 
+def _kernel_sums(batches: Iterable[pa.RecordBatch], keys: list[str], points: int) -> Iterator[pa.RecordBatch]:
+    """One task's sum of kernels at every grid point of every group."""
+    totals: dict[tuple, np.ndarray] = {}
+    grid = np.arange(points)
+    for batch in batches:
+        for key, rows in batch.to_pandas().groupby(keys):
+            bandwidth, start, step = rows[["_h", "_x0", "_dx"]].iloc[0]
+            values, times = np.unique(rows["value"].to_numpy(), return_counts=True)
+            distance = (start + grid * step - values[:, None]) / bandwidth
+            totals[key] = totals.get(key, 0.0) + times @ np.exp(-0.5 * distance**2)
+    for key, kernels in totals.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([key[0]] * points, pa.string()), pa.array([key[1]] * points, pa.string()),
+             pa.array([int(key[2])] * points, pa.int32()), pa.array(grid, pa.int32()), pa.array(kernels)],
+            names=[*keys, "point", "kernels"])
+
+
+def _co_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and pair of columns: rows with both values, their means, centred products and extremes.
+
+    Sums for pairs are matrix products of the values and of their presence, around the batch's column means.
+    """
+    for batch in filter(len, batches):
+        values = np.column_stack([column.to_numpy(zero_copy_only=False).astype(np.float64) for column in batch.columns])
+        there = ~np.isnan(values)
+        seen = there.astype(np.float64)
+        counts = seen.sum(axis=0)
+        centre = np.where(there, values, 0.0).sum(axis=0) / np.maximum(counts, 1)
+        moved = np.where(there, values - centre, 0.0)
+        n = seen.T @ seen
+        sums = moved.T @ seen                       # of column i over rows that have column j too
+        squares = (moved**2).T @ seen
+        mean = sums / np.maximum(n, 1)
+        first, second = np.nonzero(np.triu(n))
+        # Extremes show exactly whether a column is constant among the rows that count for a pair.
+        low, high = np.empty_like(n), np.empty_like(n)
+        for column in range(len(centre)):
+            with_column = np.where(there & there[:, [column]], values, np.nan)
+            some = n[column] > 0
+            low[some, column] = np.nanmin(with_column[:, some], axis=0)
+            high[some, column] = np.nanmax(with_column[:, some], axis=0)
+        parts = {"a": first, "b": second, "n": n, "mean_a": mean + centre[:, None], "mean_b": (mean + centre[:, None]).T,
+                 "sxx": squares - n * mean**2, "syy": (squares - n * mean**2).T, "sxy": moved.T @ moved - n * mean * mean.T,
+                 "low_a": low, "high_a": high, "low_b": low.T, "high_b": high.T}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part.astype(np.int32) if name in "ab" else part[first, second]) for name, part in parts.items()],
+            names=list(parts))
+
+
+_MOMENTS = ("n", "mean_a", "mean_b", "sxx", "syy", "sxy", "low_a", "high_a", "low_b", "high_b")
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair; undefined (n < 2, constant) is 0.
 
-    Each row emits one (a, b, x, y) entry per unordered pair with both values present; one aggregate
-    of centred co-moments over all pairs replaces thousands of separate expressions.
+    Each batch of rows becomes one row per pair of columns, with moments around its own means. Moments of different
+    batches add up exactly once the distance between their means is counted in, so nothing depends on the rows' number.
     """
+    ship_package(df.sparkSession)
     cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    # Values as one array; a higher-order function emits the upper-triangle pairs (a compact
-    # expression, where one struct per pair would exceed the generated-code size limit).
-    values = F.array(*[F.col(c).cast("double") for c in cols])
-    names = F.array(*[F.lit(c) for c in cols])
-    n = len(cols)
-    pair_rows = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.transform(
-        F.sequence(i, F.lit(n - 1)), lambda j: F.struct(
-            F.element_at(F.col("_names"), i + 1).alias("col_a"), F.element_at(F.col("_names"), j + 1).alias("col_b"),
-            F.element_at(F.col("_vals"), i + 1).alias("x"), F.element_at(F.col("_vals"), j + 1).alias("y")))))
-    long = (df.select(values.alias("_vals"), names.alias("_names")).select(F.inline(pair_rows))
-            .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    agg = long.groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("_n"), F.regr_sxx("y", "x").alias("_sxx"),
-                                             F.regr_syy("y", "x").alias("_syy"), F.regr_sxy("y", "x").alias("_sxy"),
-                                             ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_vary"))
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    parts = cut_lineage(values.mapInArrow(_co_moments, "a int, b int, " + ", ".join(f"{name} double" for name in _MOMENTS)))
+    # A few hundred rows: where all batches together have their means.
+    means = parts.groupBy("a", "b").agg(
+        F.sum("n").alias("_n"), *[(F.sum(F.col("n") * F.col(m)) / F.sum("n")).alias(f"_{m}") for m in ("mean_a", "mean_b")],
+        ((F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))).alias("_vary"))
+    off_a, off_b = F.col("mean_a") - F.col("_mean_a"), F.col("mean_b") - F.col("_mean_b")
+    agg = parts.join(F.broadcast(means), ["a", "b"]).groupBy("a", "b", "_n", "_vary").agg(
+        F.sum(F.col("sxx") + F.col("n") * off_a * off_a).alias("_sxx"),
+        F.sum(F.col("syy") + F.col("n") * off_b * off_b).alias("_syy"),
+        F.sum(F.col("sxy") + F.col("n") * off_a * off_b).alias("_sxy"))
     corr = F.when((F.col("_n") >= 2) & F.col("_vary"),
                   F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))).otherwise(F.lit(0.0))
     corr = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), corr))
-    spark = df.sparkSession
-    grid = spark.createDataFrame(pairs, "col_a STRING, col_b STRING")
-    upper = grid.join(agg, ["col_a", "col_b"], "left").select("col_a", "col_b", F.coalesce(corr, F.lit(0.0)).alias("corr"))
+    grid = df.sparkSession.createDataFrame([(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j],
+                                           "a INT, b INT, col_a STRING, col_b STRING")
+    upper = grid.join(agg, ["a", "b"], "left").select("col_a", "col_b", F.coalesce(corr, F.lit(0.0)).alias("corr"))
     lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
     return upper.unionByName(lower)
@@ -321,6 +368,55 @@ def drift_box_stats(datasets: DataFrame, features: Sequence[str], dataset: str =
     return box_stats(long, ["feature", dataset], "value").select("feature", dataset, *BOX_COLUMNS)
 
 
+LEAST_SHARE = 0.0001
+
+
+def population_stability(datasets: DataFrame, numeric: Sequence[str], binary: Sequence[str], flags: DataFrame,
+                         before: str = "DS1", after: str = "DS2", deciles: int = 10) -> DataFrame:
+    """``feature, psi, null_share_ds1, null_share_ds2``: how far each feature's distribution moved between two datasets.
+
+    Numeric features are cut at the earlier dataset's deciles, all in one pass; equal edges count once. ``binary`` columns
+    have a bin for each value, and missing values are a bin of their own. ``flags`` holds further 0/1 features as
+    ``feature, dataset, rows``: the rows of each dataset that have the flag, null for both where a feature occurs in
+    neither. Shares below ``LEAST_SHARE`` are raised to it.
+    """
+    totals = {row["dataset"]: row["count"] for row in datasets.groupBy("dataset").count().collect()}
+    rounded = datasets.select("dataset", *[F.round(F.col(f).cast("double"), 9).alias(f) for f in numeric])
+    long = unpivot_features(rounded, numeric, ["dataset"])
+    names = [f"e{k}" for k in range(1, deciles)]
+    edges = exact_quantiles(long.filter(F.col("dataset") == before), ["feature"], "value",
+                            [k / deciles for k in range(1, deciles)], names, interpolate=False)
+    edges = edges.select("feature", F.array_distinct(F.array(*names)).alias("_edges"))
+    # One row per feature is broadcast.
+    place = F.coalesce(F.size(F.filter("_edges", lambda edge: edge < F.col("value"))), F.lit(0))
+    binned = long.join(F.broadcast(edges), "feature", "left").select("feature", "dataset", place.alias("bin"))
+    values = unpivot_features(datasets, binary, ["dataset"]).select("feature", "dataset", F.col("value").cast("int")
+                                                                    .alias("bin"))
+    counts = binned.unionByName(values).groupBy("feature", "bin").agg(
+        F.count_if(F.col("dataset") == before).alias("_p"), F.count_if(F.col("dataset") == after).alias("_q"))
+    flagged = flags.groupBy("feature").agg(
+        *[F.coalesce(F.sum(F.when(F.col("dataset") == name, F.col("rows"))), F.lit(0)).alias(column)
+          for name, column in ((before, "_p"), (after, "_q"))])
+    all_p, all_q = (F.lit(totals.get(name, 0)) for name in (before, after))
+    counts = counts.unionByName(flagged.select("feature", F.inline(F.array(
+        F.struct(F.lit(1).alias("bin"), "_p", "_q"),
+        F.struct(F.lit(0).alias("bin"), (all_p - F.col("_p")).alias("_p"), (all_q - F.col("_q")).alias("_q"))))))
+    known = counts.groupBy("feature").agg(F.sum("_p").alias("_p"), F.sum("_q").alias("_q"))
+    every = datasets.sparkSession.createDataFrame([(f,) for f in (*numeric, *binary)], "feature STRING").unionByName(
+        flagged.select("feature"))
+    missing = every.join(known, "feature", "left").select(
+        "feature", F.lit(-1).alias("bin"), (all_p - F.coalesce("_p", F.lit(0))).alias("_p"),
+        (all_q - F.coalesce("_q", F.lit(0))).alias("_q"))
+
+    def share(column: str, total: Column) -> Column:
+        return F.greatest(F.lit(LEAST_SHARE), F.col(column) / F.greatest(total, F.lit(1)))
+
+    p, q = share("_p", all_p), share("_q", all_q)
+    nulls = [F.max(F.when(F.col("bin") == -1, F.col(column) / F.greatest(total, F.lit(1)))).alias(name)
+             for column, total, name in (("_p", all_p, "null_share_ds1"), ("_q", all_q, "null_share_ds2"))]
+    return counts.unionByName(missing).groupBy("feature").agg(F.sum((q - p) * F.log(q / p)).alias("psi"), *nulls)
+
+
 def auto_bin_histogram(datasets: DataFrame, features: Sequence[str], dataset: str = "dataset") -> DataFrame:
     """Density histograms per feature and dataset, each binned by the automatic width rule.
 

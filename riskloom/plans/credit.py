@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators import book_checks, resampling
 from riskloom.operators import credit as ops
-from riskloom.session import new_run_dir, use_utc
+from riskloom.session import cut_lineage, new_run_dir, use_utc
 from riskloom.sources.tables import read_table
 
 DEFAULT_SCENARIO = ops.DEFAULT_SCENARIO
@@ -225,6 +226,26 @@ def lgd_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lgd_box_stats(ops.rated_lgds(_book(spark, data_dir)))
 
 
+def credit_risk_intervals(spark: SparkSession, data_dir: str, resamples: int = resampling.RESAMPLES,
+                          seed: int = resampling.SEED) -> DataFrame:
+    """Default rates and expected losses per period with 95% intervals from resampling the book's records."""
+    return resampling.risk_intervals(_book(spark, data_dir), resamples=resamples, seed=seed)
+
+
+def loan_book_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Faulty cells per year, and repeated and conflicting records, of the loan book.
+
+    Writes, under ``output_dir`` (a fresh folder below the checkpoint root by default), the rows that pass as
+    ``kept`` and the others with their ``check`` as ``quarantine``; together they are the input's rows.
+    """
+    out = output_dir or new_run_dir(spark, "loan_book_validate")
+    book = _book(spark, data_dir)
+    split = cut_lineage(book_checks.split_records(book))
+    split.where("check is null").drop("copies", "check").write.mode("overwrite").parquet(f"{out}/kept")
+    book_checks.quarantined(split).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return book_checks.cell_faults(book).unionByName(book_checks.record_faults(split))
+
+
 def credit_risk_report(spark: SparkSession, data_dir: str, scenario_id: int = DEFAULT_SCENARIO,
                        output_dir: str | None = None) -> DataFrame:
     """The whole loan-book study, one row per period 2..10.

@@ -273,8 +273,28 @@ SELECT CAST(r.range AS INTEGER) AS period, s.rating, count(n.period) AS rows,
 FROM range(2, {PERIODS + 1}) r CROSS JOIN names s
 LEFT JOIN named n ON n.period = r.range AND n.rating = s.rating GROUP BY r.range, s.rating"""
 
+def _cell_checks(t: int) -> str:
+    letter, code, on_scale = _norm(f"rating_{t}"), f"rating_code_{t}", f"SELECT rating FROM (VALUES {SCALE_VALUES}) s(rating, code)"
+    checks = {
+        "letter_off_scale": f"{letter} NOT IN ({on_scale})", "code_off_scale": f"{code} NOT BETWEEN 1 AND 8",
+        "blocks_disagree": f"{letter} <> (SELECT rating FROM (VALUES {SCALE_VALUES}) s(rating, code) WHERE code = {code})"
+                           f" AND {letter} IN ({on_scale})",
+        "one_block_null": f"(rating_{t} IS NULL) <> ({code} IS NULL)", "lgd_out_of_range": f"lgd_pct_{t} NOT BETWEEN 0 AND 100",
+        "loss_data_null": f"{letter} IN ({on_scale}) AND (lgd_pct_{t} IS NULL OR ead_{t} IS NULL)"}
+    return " UNION ALL ".join(f"SELECT {t}::INTEGER AS period, '{name}' AS \"check\", count(*) FILTER (WHERE {fault}) AS failed "
+                              "FROM borrower_ratings" for name, fault in checks.items())
+
+
+LOAN_BOOK_VALIDATE = f"""WITH distinct_rows AS (SELECT DISTINCT * FROM borrower_ratings),
+numbers AS (SELECT borrower_number, count(*) AS n FROM distinct_rows GROUP BY borrower_number)
+{" UNION ALL ".join(_cell_checks(t) for t in range(1, PERIODS + 1))}
+UNION ALL SELECT 0, 'repeated_record', (SELECT count(*) FROM borrower_ratings) - (SELECT count(*) FROM distinct_rows)
+UNION ALL SELECT 0, 'conflicting_record', coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT FROM numbers"""
+
+
 QUERIES = {
     "stress_skip_report": STRESS_SKIP_REPORT,
+    "loan_book_validate": LOAN_BOOK_VALIDATE,
     "normalize_ratings": NORMALIZE_RATINGS,
     "wide_to_panel": WIDE_TO_PANEL,
     "rating_distribution": RATING_DISTRIBUTION,

@@ -143,6 +143,22 @@ def period_datasets(spark: SparkSession, data_dir: str, target: str = DEFAULT_TA
     return ops.period_datasets(feature_table(spark, data_dir, target))
 
 
+def onset_risk_dataset(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Training table for predicting new disease: nothing recorded after the cutoff enters a feature.
+
+    The cutoff is the readings' own 70% time quantile.
+    """
+    use_utc(spark)
+    readings = cut_lineage(ops.classify_measurements(_t(spark, data_dir, "observations")).select(
+        F.lit("observations").alias("source"), "PATIENT", "ts", "vital", "value",
+        ops.epoch_micros(F.col("ts")).cast("double").alias("ts_us")))
+    cutoff = ops.period_cutoffs(readings).first()
+    # Without readings nobody has features.
+    return ops.onset_dataset(readings, _t(spark, data_dir, "encounters"), _t(spark, data_dir, "medications"),
+                             _t(spark, data_dir, "patients"), _t(spark, data_dir, "conditions"),
+                             cutoff["cutoff_us"] if cutoff else 0.0, target)
+
+
 VALIDATED_TABLES = ("patients", "encounters", "conditions", "medications", "observations")
 
 

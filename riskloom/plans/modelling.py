@@ -9,8 +9,10 @@ fitted on them; thresholds are tuned on DS1_Test, where they are also reported (
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml.classification import DecisionTreeClassificationModel, MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from riskloom.operators import profiling as pops
 from riskloom.operators import sampling as sops
 from riskloom.plans import ehr
 from riskloom.plans.evaluation import adaptation_compare, leaderboard
+from riskloom.plans.saved_runs import record_run, run_of
 from riskloom.session import cut_lineage, new_run_dir, use_utc
 from riskloom.sources.tables import read_table
 
@@ -35,14 +38,22 @@ class ModellingData:
     rows: DataFrame                      # period datasets + split + one-hot columns (safe names)
     one_hot: list[str]                   # safe one-hot column names
     display: dict[str, str] = field(default_factory=dict)   # safe name -> feature name
+    levels: list[tuple[str, str, str]] = field(default_factory=list)   # column, level, safe name
 
     def part(self, dataset: str, split: str) -> DataFrame:
         return self.rows.filter((F.col("dataset") == dataset) & (F.col("split") == split))
 
 
-def _datasets(spark: SparkSession, data_dir: str, target: str, output_dir: str | None = None) -> DataFrame:
-    """The period datasets, read from the feature table that is written to ``output_dir`` first."""
+def _datasets(spark: SparkSession, data_dir: str, target: str, output_dir: str | None = None,
+              features: DataFrame | None = None) -> DataFrame:
+    """The period datasets, read from the feature table that is written to ``output_dir`` first.
+
+    A feature table that was made for another target is taken as it is, with new labels.
+    """
     use_utc(spark)
+    if features is not None:
+        labels = fops.patient_label(read_table(spark, data_dir, "patients"), read_table(spark, data_dir, "conditions"), target)
+        return fops.period_datasets(features.drop("label").join(labels, "PATIENT"))
     path = f"{output_dir or new_run_dir(spark, 'features')}/feature_table"
     ehr.feature_table(spark, data_dir, target).write.mode("overwrite").parquet(path)
     return fops.period_datasets(spark.read.parquet(path))
@@ -56,21 +67,22 @@ def ds2_split(ds: DataFrame) -> DataFrame:
     return sops.chronological_holdout(ds.filter(F.col("dataset") == "DS2"), KEYS)
 
 
-def splits(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
-           output_dir: str | None = None) -> DataFrame:
+def splits(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, output_dir: str | None = None,
+           features: DataFrame | None = None) -> DataFrame:
     """DS1 with the stratified split and DS2 with the chronological holdout, materialised."""
-    ds = _datasets(spark, data_dir, target, output_dir)
+    ds = _datasets(spark, data_dir, target, output_dir, features)
+    ds = cut_lineage(ds) if features is not None else ds
     return cut_lineage(ds1_split(ds).unionByName(ds2_split(ds)))
 
 
-def modelling_data(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
-                   output_dir: str | None = None) -> ModellingData:
+def modelling_data(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, output_dir: str | None = None,
+                   features: DataFrame | None = None) -> ModellingData:
     patients = read_table(spark, data_dir, "patients")
     levels = fops.one_hot_levels(patients)
     safe = [(col, lvl, f"onehot_{i}") for i, (col, lvl, _) in enumerate(levels)]
     display = {s: name for (_, _, s), (_, _, name) in zip(safe, levels)}
-    rows = splits(spark, data_dir, target, output_dir).join(fops.one_hot_wide(patients, safe), "PATIENT", "left")
-    return ModellingData(cut_lineage(rows), [s for _, _, s in safe], display)
+    rows = splits(spark, data_dir, target, output_dir, features).join(fops.one_hot_wide(patients, safe), "PATIENT", "left")
+    return ModellingData(cut_lineage(rows), [s for _, _, s in safe], display, safe)
 
 
 def training_rows(data: ModellingData, dataset: str = "DS1") -> DataFrame:
@@ -84,6 +96,8 @@ class Baselines:
     svm: mops.KernelSVM
     mlp: object
     names: list[str]
+    levels: list[tuple[str, str, str]] = field(default_factory=list)
+    thresholds: dict[str, float] = field(default_factory=dict)
 
     def score(self, model: str, df: DataFrame) -> DataFrame:
         x = self.prep.transform(df)
@@ -111,7 +125,7 @@ def fit_baselines(data: ModellingData, models=BASELINES) -> Baselines:
         svm = mops.train_kernel_svm(x, d, gamma)
     mlp = mops.train_mlp(x, d) if "mlp" in models else None
     names = [data.display.get(f, f) for f in prep.feature_names]
-    return Baselines(prep, tree, svm, mlp, names)
+    return Baselines(prep, tree, svm, mlp, names, data.levels)
 
 
 def save_baselines(fitted: Baselines, thresholds: dict[str, float], out: str) -> None:
@@ -126,10 +140,22 @@ def save_baselines(fitted: Baselines, thresholds: dict[str, float], out: str) ->
             obj.save(f"{out}/{model}/classifier")
         else:
             obj.write().overwrite().save(f"{out}/{model}/classifier")
-        meta = json.dumps({"threshold": thresholds.get(model), "features": fitted.names})
+        meta = json.dumps({"threshold": thresholds.get(model), "features": fitted.names, "levels": fitted.levels})
         spark.createDataFrame([(meta,)], "meta STRING").coalesce(1).write.mode("overwrite").json(f"{out}/{model}/meta")
 
 
+def load_baselines(spark: SparkSession, out: str) -> Baselines:
+    """The three models that ``save_baselines`` wrote, with their preprocessing, thresholds and category levels."""
+    meta = {model: json.loads(spark.read.json(f"{out}/{model}/meta").first()["meta"]) for model in BASELINES}
+    any_meta = meta["mlp"]
+    return Baselines(
+        mops.load_preprocessing(spark, f"{out}/mlp/preprocessing"),
+        DecisionTreeClassificationModel.load(f"{out}/decision_tree/classifier"),
+        mops.load_kernel_svm(spark, f"{out}/kernel_svm/classifier"),
+        MultilayerPerceptronClassificationModel.load(f"{out}/mlp/classifier"), any_meta["features"],
+        [tuple(level) for level in any_meta["levels"]], {model: m["threshold"] for model, m in meta.items()})
+
+
 def _test_rows(data: ModellingData) -> DataFrame:
     t1 = data.part("DS1", "test").withColumn("split", F.lit("DS1_Test"))
     t2 = data.part("DS2", "test").withColumn("split", F.lit("DS2_Test"))
@@ -215,7 +241,10 @@ def chronic_risk_model_training(spark: SparkSession, data_dir: str, output_dir:
     threshold, and the scored DS1_Test and DS2_Test rows.
     """
     out = output_dir or new_run_dir(spark, "chronic_risk_model_training")
-    data = modelling_data(spark, data_dir, target, out)
+    return _train_and_report(spark, data_dir, modelling_data(spark, data_dir, target, out), out, target)
+
+
+def _train_and_report(spark: SparkSession, data_dir: str, data: ModellingData, out: str, target: str) -> DataFrame:
     fitted = fit_baselines(data)
     evaluated = _score_splits(data, fitted)
     evaluated.write.mode("overwrite").parquet(f"{out}/scored")
@@ -224,9 +253,92 @@ def chronic_risk_model_training(spark: SparkSession, data_dir: str, output_dir:
     thresholds = {r["model"]: r["threshold"] for r in
                   report.filter(F.col("split") == "DS1_Test").select("model", "threshold").collect()}
     save_baselines(fitted, thresholds, f"{out}/models")
+    record_run(spark, "chronic_risk_model_training", data_dir, target, out)
     return report
 
 
+DISEASES = ("has_hypertension", "has_diabetes", "has_obesity")
+DISEASE_COLUMNS = ["target", "model", "split", "n_rows", "positives", "threshold", *bm.METRIC_COLUMNS, "auc", "auc_rank"]
+
+
+def disease_risk_models(spark: SparkSession, data_dir: str, targets: Sequence[str] = DISEASES,
+                        output_dir: str | None = None) -> DataFrame:
+    """The whole training job for each disease, from features that are built once; one report for all.
+
+    Models, preprocessing, thresholds and scored rows of each target lie in a folder of its name under ``output_dir``. A
+    target whose DS1 training rows hold one class is left out.
+    """
+    out = output_dir or new_run_dir(spark, "disease_risk_models")
+    ehr.feature_table(spark, data_dir).write.mode("overwrite").parquet(f"{out}/feature_table")
+    features = spark.read.parquet(f"{out}/feature_table")
+    reports = []
+    for target in targets:
+        data = modelling_data(spark, data_dir, target, features=features)
+        if data.part("DS1", "train").select("label").distinct().count() < 2:
+            continue
+        report = _train_and_report(spark, data_dir, data, f"{out}/{target}", target)
+        positives = spark.read.parquet(f"{out}/{target}/scored").groupBy("model", "split").agg(
+            F.count_if(F.col("label") == 1).alias("positives"))
+        report.join(positives, ["model", "split"]).withColumn("target", F.lit(target)).select(*DISEASE_COLUMNS).write.mode(
+            "overwrite").parquet(f"{out}/{target}/report")
+        reports.append(f"{out}/{target}/report")
+    if reports:
+        return spark.read.parquet(*reports)
+    kinds = dict.fromkeys(DISEASE_COLUMNS, "double") | dict.fromkeys(("target", "model", "split"), "string") | {
+        "n_rows": "long", "positives": "long", "auc_rank": "int"}
+    return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
+                        output_dir: str | None = None) -> DataFrame:
+    """Scores and predicted classes of all later-period patients by the models of the last training run.
+
+    Nothing is fitted: missing features take the saved medians, and a race or ethnicity that the models don't know sets
+    none of their flags. Only where no run was saved, one is made first. The rows are also written to ``output_dir``.
+    """
+    fitted = load_baselines(spark, f"{run_of(chronic_risk_model_training, spark, data_dir, target)}/models")
+    rows = ehr.period_datasets(spark, data_dir, target).filter(F.col("dataset") == "DS2").drop("label")
+    flags = fops.one_hot_wide(read_table(spark, data_dir, "patients"), fitted.levels)
+    rows = cut_lineage(rows.join(flags, "PATIENT", "left"))
+    scored = None
+    for model in BASELINES:
+        threshold = F.lit(fitted.thresholds[model])
+        part = fitted.score(model, rows).select(
+            "PATIENT", F.lit(model).alias("model"), "score", threshold.alias("threshold"),
+            (F.col("score") >= threshold).cast("int").alias("predicted"))
+        scored = part if scored is None else scored.unionByName(part)
+    path = f"{output_dir or new_run_dir(spark, 'saved_model_scoring')}/scored"
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def fitted_model_evaluation(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
+                            output_dir: str | None = None) -> DataFrame:
+    """Confusion counts and AUC of the saved baseline and adapted models, each at its own threshold.
+
+    Everything comes from the scores and thresholds that the last training and adaptation runs wrote. ROC points of the
+    baselines on DS1_Test and of all five models on DS2_Test go to ``roc_points`` under ``output_dir``.
+    """
+    trained = run_of(chronic_risk_model_training, spark, data_dir, target)
+    adapted = run_of(continual_learning_adaptation, spark, data_dir, target)
+    name = F.create_map(*[F.lit(x) for pair in VARIANTS.items() for x in pair])[F.col("model")]
+    after = spark.read.parquet(f"{adapted}/scored").filter(
+        F.col("model").isin(*ADAPTED) & (F.col("split") == "DS2_Test")).withColumn("model", name)
+    before = spark.read.parquet(f"{trained}/scored").filter(F.col("split").isin("DS1_Train", "DS1_Test", "DS2_Test"))
+    scored = cut_lineage(before.unionByName(after))
+    thresholds = list(load_baselines(spark, f"{trained}/models").thresholds.items())
+    thresholds += [(row["variant"], row["threshold"]) for row in spark.read.parquet(f"{adapted}/report").collect()
+                   if row["variant"] in [VARIANTS[model] for model in ADAPTED]]
+    own = F.create_map(*[F.lit(x) for pair in thresholds for x in pair])[F.col("model")]
+    groups = ["model", "split"]
+    out = output_dir or new_run_dir(spark, "fitted_model_evaluation")
+    charted = scored.filter((F.col("split") == "DS2_Test") | (F.col("split") == "DS1_Test"))
+    bm.roc_curve(charted, groups).write.mode("overwrite").parquet(f"{out}/roc_points")
+    counts = bm.confusion_matrix(scored.withColumn("threshold", own), [*groups, "threshold"], "threshold")
+    return counts.join(bm.roc_auc(scored, groups), groups).select(
+        *groups, "positives", "negatives", "threshold", "tp", "fp", "fn", "tn", "auc")
+
+
 def _score_splits(data: ModellingData, fitted: Baselines, models=BASELINES) -> DataFrame:
     """Every model's scores on DS1 / DS2 train and test rows: one scoring pass per model."""
     name = (F.concat(F.col("dataset"), F.lit("_"), F.when(F.col("split") == "train", F.lit("Train"))
@@ -249,11 +361,22 @@ def leaderboard_with_counts(scored: DataFrame, splits_=("DS1_Train", "DS1_Test",
 
 # ------------------------------------------------------------------------------------ adaptation
 
+# Names of the models in the comparison of adapted models with their baselines.
+VARIANTS = {"decision_tree": "baseline_tree", "tree_replay": "replay_tree", "mlp": "baseline_mlp",
+            "mlp_warm_start": "warm_start_mlp"}
+ADAPTED = ("tree_replay", "mlp_warm_start")
+
+
 def _adapt(spark: SparkSession, data_dir: str, out: str, warm_start: bool = True, replay: bool = True,
-           baselines=("decision_tree", "mlp")):
-    """Fit the requested adaptations; each saves its model and preprocessing under ``out``."""
-    data = modelling_data(spark, data_dir)
-    fitted = fit_baselines(data, baselines) if baselines else None
+           target: str = DEFAULT_TARGET):
+    """Fit the requested adaptations; each saves its model and preprocessing under ``out``.
+
+    The baselines to start from are those of the last training run.
+    """
+    data = modelling_data(spark, data_dir, target)
+    fitted = None
+    if warm_start:
+        fitted = load_baselines(spark, f"{run_of(chronic_risk_model_training, spark, data_dir, target)}/models")
     ds2_train = cut_lineage(training_rows(data, "DS2"))
     warm = replay_prep = tree = None
     if warm_start:
@@ -291,7 +414,7 @@ def _adapted_scores(data, fitted, warm, replay_prep, tree, parts) -> DataFrame:
 def warm_start_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DS1 network continued on oversampled DS2 training rows; scores of DS2 test rows."""
     out = new_run_dir(spark, "warm_start_mlp")
-    data, fitted, warm, _, _ = _adapt(spark, data_dir, out, warm_start=True, replay=False, baselines=("mlp",))
+    data, fitted, warm, _, _ = _adapt(spark, data_dir, out, warm_start=True, replay=False)
     test = data.part("DS2", "test")
     return mops.probability_of_one(warm.transform(fitted.prep.transform(test))).select(
         "PATIENT", "dataset", "label", "score")
@@ -300,16 +423,17 @@ def warm_start_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh tree on replayed DS1 plus doubled DS2 training rows; scores of DS2 test rows."""
     out = new_run_dir(spark, "replay_retrain")
-    data, _, _, replay_prep, tree = _adapt(spark, data_dir, out, warm_start=False, replay=True, baselines=())
+    data, _, _, replay_prep, tree = _adapt(spark, data_dir, out, warm_start=False, replay=True)
     test = data.part("DS2", "test")
     return mops.probability_of_one(tree.transform(replay_prep.transform(test))).select(
         "PATIENT", "dataset", "label", "score")
 
 
-def continual_learning_adaptation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Baselines against their DS2-adapted versions on DS2_Test."""
+def continual_learning_adaptation(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                  target: str = DEFAULT_TARGET) -> DataFrame:
+    """Baselines of the last training run against their DS2-adapted versions on DS2_Test."""
     out = output_dir or new_run_dir(spark, "continual_learning_adaptation")
-    data, fitted, warm, replay_prep, tree = _adapt(spark, data_dir, out)
+    data, fitted, warm, replay_prep, tree = _adapt(spark, data_dir, out, target=target)
     parts = {"DS1_Test": data.part("DS1", "test"), "DS2_Train": data.part("DS2", "train"),
              "DS2_Test": data.part("DS2", "test")}
     base = None
@@ -321,11 +445,11 @@ def continual_learning_adaptation(spark: SparkSession, data_dir: str, output_dir
     scored = base.unionByName(_adapted_scores(data, fitted, warm, replay_prep, tree, parts))
     scored.write.mode("overwrite").parquet(f"{out}/scored")
     cmp = adaptation_compare(spark.read.parquet(f"{out}/scored"))
-    names = {"decision_tree": "baseline_tree", "tree_replay": "replay_tree", "mlp": "baseline_mlp",
-             "mlp_warm_start": "warm_start_mlp"}
-    variant = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
-    return cmp.select(variant[F.col("model")].alias("variant"), "threshold", "accuracy", "precision", "recall", "f1",
-                      "auc", "auc_before")
+    variant = F.create_map(*[F.lit(x) for pair in VARIANTS.items() for x in pair])
+    cmp.select(variant[F.col("model")].alias("variant"), "threshold", "accuracy", "precision", "recall", "f1",
+               "auc", "auc_before").write.mode("overwrite").parquet(f"{out}/report")
+    record_run(spark, "continual_learning_adaptation", data_dir, target, out)
+    return spark.read.parquet(f"{out}/report")
 
 
 # -------------------------------------------------------------------------------- interpretation

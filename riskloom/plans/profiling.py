@@ -101,3 +101,16 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of four mean vitals, DS1 against DS2."""
     return ops.drift_box_stats(_datasets(spark, data_dir), DRIFT_FEATURES)
+
+
+def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of every model feature between DS1 and DS2."""
+    datasets = _datasets(spark, data_dir)
+    patients = read_table(spark, data_dir, "patients")
+    levels = [F.struct(F.concat(F.lit(prefix), F.coalesce(column, F.lit("Unknown"))).alias("feature"))
+              for column, prefix in fops.ONE_HOT]
+    flags = patients.select(F.col("Id").alias("PATIENT"), F.inline(F.array(*levels)))
+    flags = flags.join(datasets.select("PATIENT", "dataset"), "PATIENT", "left").groupBy("feature", "dataset").agg(
+        F.count("dataset").alias("rows"))
+    numeric = [f for f in fops.MODEL_FEATURES if f != "gender_bin"]
+    return ops.population_stability(datasets, numeric, ["gender_bin"], flags)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans import ehr, modelling
+from riskloom.plans import ehr, modelling, saved_runs
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +66,50 @@ def test_adaptation_baselines_match_training_report(spark, sf001):
         assert adapted[variant]["auc_before"] == pytest.approx(report[model]["auc"])
     for r in adapted.values():
         assert all(0.0 <= r[c] <= 1.0 for c in ("threshold", "accuracy", "precision", "recall", "f1", "auc"))
+
+
+def test_saved_models_score_without_fitting(spark, sf001, monkeypatch):
+    run = saved_runs.run_of(modelling.chronic_risk_model_training, spark, sf001, modelling.DEFAULT_TARGET)
+    monkeypatch.setattr(modelling, "fit_baselines", None)
+    monkeypatch.setattr(modelling, "fit_preprocessing", None)
+    rows = {(r["PATIENT"], r["model"]): r for r in modelling.saved_model_scoring(spark, sf001).collect()}
+    later = ehr.period_datasets(spark, sf001).filter(F.col("dataset") == "DS2")
+    assert len(rows) == 3 * later.count()
+    written = spark.read.parquet(f"{run}/scored").filter(F.col("split") == "DS2_Test").collect()
+    for r in written:
+        assert rows[r["PATIENT"], r["model"]]["score"] == pytest.approx(r["score"], abs=1e-9)
+    assert all(r["predicted"] == (r["score"] >= r["threshold"]) and 0 <= r["score"] <= 1 for r in rows.values())
+    again = {(r["PATIENT"], r["model"]): r for r in modelling.saved_model_scoring(spark, sf001).collect()}
+    assert again == rows
+
+
+def test_evaluation_of_saved_models_matches_the_reports(spark, sf001):
+    trained = saved_runs.run_of(modelling.chronic_risk_model_training, spark, sf001, modelling.DEFAULT_TARGET)
+    adapted = saved_runs.run_of(modelling.continual_learning_adaptation, spark, sf001, modelling.DEFAULT_TARGET)
+    board = {(r["model"], r["split"]): r for r in modelling.leaderboard_with_counts(
+        spark.read.parquet(f"{trained}/scored")).collect()}
+    board |= {(r["variant"], "DS2_Test"): r for r in spark.read.parquet(f"{adapted}/report").collect()}
+    out = tempfile.mkdtemp(prefix="evaluation-") + "/out"
+    rows = modelling.fitted_model_evaluation(spark, sf001, output_dir=out).collect()
+    assert len(rows) == 11 and len({(r["split"], r["positives"], r["negatives"]) for r in rows}) == 3
+    for r in rows:
+        report = board[r["model"], r["split"]]
+        assert r["tp"] + r["fn"] == r["positives"] and r["fp"] + r["tn"] == r["negatives"]
+        assert (r["tp"] + r["tn"]) / (r["positives"] + r["negatives"]) == pytest.approx(report["accuracy"])
+        assert r["auc"] == pytest.approx(report["auc"]) and r["threshold"] == pytest.approx(report["threshold"])
+    points = spark.read.parquet(f"{out}/roc_points").select("model", "split").distinct().collect()
+    assert len(points) == 8
+
+
+def test_one_disease_at_a_time(spark, sf001):
+    """The composite target gives the training job's own report; a target nobody has gives no rows."""
+    rows = modelling.disease_risk_models(spark, sf001, targets=[modelling.DEFAULT_TARGET, "has_diabetes"]).collect()
+    run = saved_runs.run_of(modelling.chronic_risk_model_training, spark, sf001, modelling.DEFAULT_TARGET)
+    report = {(r["model"], r["split"]): r for r in modelling.leaderboard_with_counts(
+        spark.read.parquet(f"{run}/scored")).collect()}
+    assert len(rows) == 18 and len({(r["target"], r["split"], r["n_rows"], r["positives"]) for r in rows}) == 6
+    for r in rows:
+        if r["target"] == modelling.DEFAULT_TARGET:
+            same = report[r["model"], r["split"]]
+            assert all(r[c] == pytest.approx(same[c], abs=1e-6) for c in ("n_rows", "threshold", "accuracy", "f1", "auc"))
+        assert r["auc_rank"] is None or r["split"] == "DS1_Test"

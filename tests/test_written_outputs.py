@@ -50,3 +50,20 @@ def test_feature_build_writes(spark, sf001):
     text = "".join(r["value"] for r in spark.read.text(f"{out}/feature_columns.json", wholetext=True).collect())
     columns = json.loads(text)
     assert len(columns["numeric"]) == 38 and columns["one_hot"]
+
+
+def test_loan_book_rows_are_kept_or_quarantined(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder)
+        if not os.path.isdir(path):
+            continue
+        out = _fresh()
+        counts = {(r["period"], r["check"]): r["failed"] for r in credit.loan_book_validate(spark, path, output_dir=out).collect()}
+        assert len(counts) == 62
+        book = spark.read.parquet(os.path.join(path, "borrower_ratings.parquet"))
+        kept, quarantine = spark.read.parquet(f"{out}/kept"), spark.read.parquet(f"{out}/quarantine")
+        assert kept.unionByName(quarantine.drop("check")).exceptAll(book).count() == 0
+        assert kept.count() + quarantine.count() == book.count()
+        by_check = {r["check"]: r["count"] for r in quarantine.groupBy("check").count().collect()}
+        assert by_check == {name: counts[0, name] for name in ("repeated_record", "conflicting_record")}
+        assert kept.count() == kept.select("borrower_number").distinct().count()
