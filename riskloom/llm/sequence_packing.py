@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrow_groups import prepare_workers
-from riskloom.llm.token_ids import read_vocabulary, word_ids
+from riskloom.llm.token_ids import read_vocabulary, run_ids
+from riskloom.llm.word_hashes import text_slices
 from riskloom.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
@@ -71,14 +72,17 @@ class Piece(NamedTuple):
 
 def _pieces(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: int, with_ids: bool) -> Iterator[Piece]:
     """Tokenises whole texts, ends each with id 0 and cuts what is longer than a sequence."""
-    encoder = word_ids(vocabulary)
-    for batch in (batch.slice(row, 500) for batch in batches for row in range(0, batch.num_rows, 500)):
-        texts = batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
-            ids += SEPARATOR
-            for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[start:start + 4 * capacity]
-                yield Piece(doc_id, piece, start // 4, len(part) // 4, crc32(part), part if with_ids else None)
+    encoder = run_ids(vocabulary)
+    for batch in batches:
+        doc_ids = batch["doc_id"].to_pylist()
+        for texts in text_slices(batch["text"]):
+            all_ids, bounds = encoder.encode(texts)
+            bounds = bounds.tolist()
+            for row, (first, stop) in enumerate(zip(bounds[:-1], bounds[1:]), texts.first_row):
+                ids = all_ids[first:stop].astype("<u4").tobytes() + SEPARATOR
+                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                    part = ids[start:start + 4 * capacity]
+                    yield Piece(doc_ids[row], piece, start // 4, len(part) // 4, crc32(part), part if with_ids else None)
 
 
 _PLACED = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -114,7 +118,7 @@ def _place(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: int,
         passed = sorted(passed)[:PASSED_ON]
     yield pa.RecordBatch.from_pylist([{"length": length, "sequence_id": number, "task": task}
                                       for length, number in passed if length < capacity - NEARLY_FULL], _PLACED)
-    word_ids(vocabulary).forget()
+    run_ids(vocabulary).forget()
     pa.default_memory_pool().release_unused()
 
 

@@ -105,11 +105,20 @@ def find_words(piece: TextSlice, lower: bool = True, belongs: Callable[[np.ndarr
     if len(joints):
         starts = np.sort(np.concatenate([starts, joints]))
         ends = np.sort(np.concatenate([ends, joints]))
-    up, down = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * up[:len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(starts, ends, hash_spans(byte_codes(data, lower), starts, ends), np.searchsorted(starts, offsets))
+
+
+def byte_codes(data: np.ndarray, lower: bool) -> np.ndarray:
+    """A random number for each byte, with ``lower`` the same for A-Z as for a-z."""
+    return (_LOWER_CODES if lower else _BYTE_CODES)[data]
+
+
+def hash_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans of bytes, from the bytes' codes."""
+    up, down = _powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[:len(codes)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 class WordValues:
