@@ -1,16 +1,17 @@
 """Scores texts by masked pseudo-likelihood: every word is predicted from the words on both sides of it.
 
-All distinct words are counted in a table and numbered from the most frequent on. The first numbers are classes of their
-own; the others form classes of 32, 32**2, 32**3 ... words, in which a word's number has one digit, two digits and so on.
-A small network reads the neighbouring words and predicts the class, then digit after digit from the neighbours and the
-digits before. So the choice between any two words depends on what surrounds them, and the probabilities of all numbers
-sum to one. The network is trained in numpy on all words of all documents: each task takes steps from common weights,
-and the tasks' results are averaged by the number of words, in rounds that share the words out among them.
+All distinct words are counted in a table and numbered from the most frequent on. A small network reads the neighbouring words
+and predicts first how many binary digits the word's number has, then digit after digit, each from the neighbours and the
+digits before it. So frequent words take few decisions, the choice between any two words depends on what surrounds
+them, and the probabilities of all numbers sum to one. The network is trained in numpy on all words of all documents: each
+task takes steps from common weights, and the tasks' results are averaged by the number of words, in rounds that share the
+words out among them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +24,30 @@ from riskloom.session import cut_lineage
 
 # Documents whose words are looked up together.
 CHUNK_ROWS = 4096
-OWN_CLASSES = 120
-BASE = 32
-# Classes of words with one digit, two digits and so on; they have room for 10**12 distinct words.
-LENGTHS = 8
-CLASSES = OWN_CLASSES + LENGTHS
+# Most frequent words, whose vectors as neighbours are their own.
+OWN_WORDS = 120
+# Lengths of numbers in binary digits after the first; there is room for 10**12 distinct words.
+LENGTHS = 40
+# Decisions within numbers of up to this length have vectors of their own; the others share SHARED_NODES of them.
+OWN_LENGTH = 10
+SHARED_NODES = 4096
 REACH = 2
 HIDDEN = 24
-# Rows that vectors of words and of leading digits are summed from, two for each.
-SHARED = 2048
+# Rows that rarer neighbours share.
+SHARED = 4096
 # Each round trains on every second word, so that all words are predicted once.
 ROUNDS = 2
 BATCH = 2048
-LEARNING_RATE = 0.02
-SCORED_AT_ONCE = 16384
+LEARNING_RATE = 0.2
+FIRST_SQUARE = 1e-8
+SCORED_AT_ONCE = 2048
 _OFFSETS = [o for o in range(-REACH, REACH + 1) if o]
-_STARTS = OWN_CLASSES + np.cumsum([0] + [BASE**n for n in range(1, LENGTHS)])
+_POWERS = 2 ** np.arange(LENGTHS)
 # Rows of the most frequent words and of what lies outside the document, one for each place around the masked word.
-_OWN_ROWS = (OWN_CLASSES + 1) * len(_OFFSETS)
-_SHAPES = {"words": (_OWN_ROWS + SHARED, HIDDEN), "hidden": (HIDDEN,), "outputs": (HIDDEN, CLASSES),
-           "bias": (CLASSES,), "leading": (SHARED, HIDDEN), "digits": (LENGTHS, HIDDEN, BASE),
-           "digit_bias": (LENGTHS, LENGTHS, BASE)}
+_OWN_ROWS = (OWN_WORDS + 1) * len(_OFFSETS)
+_NODES = 2 ** (OWN_LENGTH + 1) + SHARED_NODES
+_SHAPES = {"words": (_OWN_ROWS + SHARED, HIDDEN), "hidden": (HIDDEN,), "lengths": (HIDDEN, LENGTHS),
+           "length_bias": (LENGTHS,), "nodes": (_NODES, HIDDEN), "node_bias": (_NODES,)}
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -97,42 +101,75 @@ def number_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cut_lineage(numbered), words
 
 
-def class_of(numbers: np.ndarray) -> np.ndarray:
-    """Class of each word number."""
-    return np.where(numbers < OWN_CLASSES, numbers, OWN_CLASSES - 1 + np.searchsorted(_STARTS, numbers, "right"))
+def length_of(numbers: np.ndarray) -> np.ndarray:
+    """Binary digits after the first of each number plus one."""
+    return np.searchsorted(_POWERS, numbers + 1, "right") - 1
 
 
-def digit_steps(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For the first digit, the second and so on: its place, the words that have it, their lengths less one, the digits
-    before it as a number, and the digit."""
-    lengths = np.searchsorted(_STARTS, numbers, "right") - 1
-    for place in range(lengths.max(initial=-1) + 1):
-        having = np.flatnonzero(lengths >= place)
-        length = lengths[having]
-        until = (numbers[having] - _STARTS[length]) // BASE ** (length - place)
-        yield place, having, length, until // BASE, until % BASE
+class Decisions(NamedTuple):
+    """All first digits, then all second ones, and so on: rows of the decisions, and the digits as 1 or -1.
 
+    Words are sorted from the longest number on, so the words that have a digit at a place are the first ``counts[place]``.
+    """
+
+    counts: np.ndarray
+    rows: np.ndarray
+    digits: np.ndarray
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Each word's value or vector for each of its decisions."""
+        return np.concatenate([values[:0], *[values[:count] for count in self.counts.tolist()]])
+
+    def gathered(self, values: np.ndarray, words: int) -> np.ndarray:
+        """Sum of the decisions' values or vectors for each word."""
+        sums, start = np.zeros((words, *values.shape[1:]), values.dtype), 0
+        for count in self.counts.tolist():
+            sums[:count] += values[start:start + count]
+            start += count
+        return sums
+
+
+def longest_first(numbers: np.ndarray) -> np.ndarray:
+    return np.argsort(-length_of(numbers).astype(np.int8), kind="stable")
 
-def _shared_rows(keys: np.ndarray) -> np.ndarray:
-    """Two rows for each key."""
-    spread = mixed(keys.astype(np.uint64) + np.uint64(1 << 40))
-    return np.stack([spread % np.uint64(SHARED), (spread >> np.uint64(32)) % np.uint64(SHARED)], -1).astype(np.int64)
+
+def decisions(numbers: np.ndarray) -> Decisions:
+    """Decisions about numbers that are sorted by ``longest_first``."""
+    lengths = length_of(numbers)
+    counts = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
+    word = np.concatenate([np.arange(0), *map(np.arange, counts)])
+    length = lengths[word]
+    left = length - np.repeat(np.arange(len(counts)), counts)
+    before = (numbers[word] + 1) >> (left - 1)
+    digits = (2 * (before & 1) - 1).astype(np.float32)
+    before >>= 1
+    rows = _POWERS[length] + before - 1
+    shared = np.flatnonzero(length > OWN_LENGTH)
+    spread = mixed((before[shared] * LENGTHS + length[shared]).astype(np.uint64))
+    rows[shared] = 2 ** (OWN_LENGTH + 1) + (spread % np.uint64(SHARED_NODES)).astype(np.int64)
+    return Decisions(counts, rows, digits)
 
 
 def _sums_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the vectors that belong to each row; ``rows`` has several rows for each vector."""
-    columns, rows = np.tile(values.T.astype(np.float64), rows.shape[1]), rows.T.ravel()
-    return np.array([np.bincount(rows, column, size) for column in columns], np.float32).T
+    """Sum of the vectors that belong to each row."""
+    width = values.shape[1]
+    sums = np.zeros((size, width), values.dtype)
+    np.add.at(sums.ravel(), np.add.outer(rows * width, np.arange(width)).ravel(), values.ravel())
+    return sums
 
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    classes, digits = np.zeros(CLASSES), np.zeros((LENGTHS, LENGTHS, BASE))
+    """How often each length and each decision occurs, and how often a decision is for 1."""
+    lengths, taken, ones = np.zeros(LENGTHS), np.zeros(_NODES), np.zeros(_NODES)
     for batch in batches:
-        numbers, times = batch["number"].to_numpy(), batch["times"].to_numpy()
-        classes += np.bincount(class_of(numbers), times, CLASSES)
-        for place, having, length, _, digit in digit_steps(numbers):
-            np.add.at(digits, (length, place, digit), times[having])
-    values = np.concatenate([classes, digits.ravel()])
+        order = longest_first(batch["number"].to_numpy())
+        numbers, times = batch["number"].to_numpy()[order], batch["times"].to_numpy()[order]
+        lengths += np.bincount(length_of(numbers), times, LENGTHS)
+        made = decisions(numbers)
+        each = made.spread(times)
+        taken += np.bincount(made.rows, each, _NODES)
+        ones += np.bincount(made.rows, each * (made.digits > 0), _NODES)
+    values = np.concatenate([lengths, taken, ones])
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)],
                                      names=["position", "value"])
 
@@ -143,14 +180,14 @@ def _summed(rows: DataFrame) -> np.ndarray:
 
 
 def start_weights(words: DataFrame) -> dict[str, np.ndarray]:
-    """Small random weights, and frequencies of classes and digits as the first guess."""
+    """Small random weights, and frequencies of lengths and digits as the first guess."""
     random = np.random.default_rng(5)
     weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in _SHAPES.items()}
     times = _summed(words.select("number", "times").mapInArrow(_tally, "position int, value double"))
-    times = 0.5 + (times if len(times) else np.zeros(CLASSES + LENGTHS**2 * BASE))
-    digits = times[CLASSES:].reshape(_SHAPES["digit_bias"])
-    return weights | {"bias": np.log(times[:CLASSES] / times[:CLASSES].sum()).astype(np.float32),
-                      "digit_bias": np.log(digits / digits.sum(axis=-1, keepdims=True)).astype(np.float32)}
+    times = 0.5 + (times if len(times) else np.zeros(LENGTHS + 2 * _NODES))
+    lengths, taken, ones = np.split(times, [LENGTHS, LENGTHS + _NODES])
+    return weights | {"length_bias": np.log(lengths / lengths.sum()).astype(np.float32),
+                      "node_bias": np.log(ones / (taken - ones + 0.5)).astype(np.float32)}
 
 
 def windows(numbers: np.ndarray, row_starts: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -164,82 +201,78 @@ def windows(numbers: np.ndarray, row_starts: np.ndarray, at: np.ndarray) -> np.n
     return around
 
 
-def _log_softmax(logs: np.ndarray) -> np.ndarray:
-    logs -= logs.max(axis=1, keepdims=True)
-    logs -= np.log(np.exp(logs).sum(axis=1, keepdims=True))
-    return logs
-
-
 def read_windows(weights: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hidden layer for each window, and the rows of the neighbours it was read from."""
     keys = around * len(_OFFSETS) + np.arange(len(_OFFSETS))
-    rows = _shared_rows(keys) + _OWN_ROWS
-    rows[..., 0] = np.where(around < OWN_CLASSES, keys + len(_OFFSETS), rows[..., 0])
-    rows = rows.reshape(len(around), -1)
-    hidden = weights["hidden"] + sum(weights["words"][column] for column in rows.T)
+    shared = (mixed(keys.astype(np.uint64) + np.uint64(1 << 40)) % np.uint64(SHARED)).astype(np.int64)
+    rows = np.where(around < OWN_WORDS, keys + len(_OFFSETS), shared + _OWN_ROWS)
+    hidden = weights["words"].take(rows[:, 0], axis=0)
+    for column in rows.T[1:]:
+        hidden += weights["words"].take(column, axis=0)
+    hidden += weights["hidden"]
     return np.tanh(hidden, out=hidden), rows
 
 
-def _read_digits(weights: dict[str, np.ndarray], hidden: np.ndarray, place: int, length: np.ndarray,
-                 before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """State, log probabilities of the digits at a place, and shared rows of the digits before it."""
-    rows = _shared_rows((before * LENGTHS + length) * LENGTHS + place)
-    state = np.tanh(hidden + weights["leading"][rows[:, 0]] + weights["leading"][rows[:, 1]])
-    return state, _log_softmax(state @ weights["digits"][place] + weights["digit_bias"][length, place]), rows
+def _length_chances(weights: dict[str, np.ndarray], hidden: np.ndarray) -> np.ndarray:
+    chances = hidden @ weights["lengths"]
+    chances += weights["length_bias"]
+    chances -= chances.max(axis=1, keepdims=True)
+    np.exp(chances, out=chances)
+    chances /= chances.sum(axis=1, keepdims=True)
+    return chances
 
 
 def log_chances(weights: dict[str, np.ndarray], around: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Log probability of each word given its window."""
-    hidden = read_windows(weights, around)[0]
-    logs = _log_softmax(hidden @ weights["outputs"] + weights["bias"])[np.arange(len(numbers)), class_of(numbers)]
-    for place, having, length, before, digit in digit_steps(numbers):
-        logs[having] += _read_digits(weights, hidden[having], place, length, before)[1][np.arange(len(having)), digit]
+    order = longest_first(numbers)
+    numbers, hidden = numbers[order], read_windows(weights, around[order])[0]
+    made = decisions(numbers)
+    nodes = weights["nodes"].take(made.rows, axis=0)
+    nodes *= made.spread(hidden)
+    missed = np.exp(-made.digits * (nodes.sum(axis=1) + weights["node_bias"].take(made.rows)))
+    logs = np.empty(len(numbers))
+    logs[order] = np.log(_length_chances(weights, hidden)[np.arange(len(numbers)), length_of(numbers)]
+                         ) - made.gathered(np.log1p(missed), len(numbers))
     return logs
 
 
 class Trainer:
-    """Steps of Adam on the cross-entropy of masked words."""
+    """Steps of Adagrad on the cross-entropy of masked words: weights that moved much already move less."""
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.weights = {name: value.copy() for name, value in weights.items()}
-        self.moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in weights.items()}
-        self.steps = 0
+        self.squares = {name: np.full_like(value, FIRST_SQUARE) for name, value in weights.items()}
 
     def learn(self, around: np.ndarray, masked: np.ndarray) -> None:
-        self._move(slopes(self.weights, around, masked))
-
-    def _move(self, slopes: dict[str, np.ndarray]) -> None:
-        self.steps += 1
-        rate = LEARNING_RATE / (1 + self.steps / 200)
-        for name, slope in slopes.items():
-            mean, square = self.moments[name]
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            self.weights[name] -= rate * (mean / (1 - 0.9**self.steps)) / (
-                np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+        for name, slope in slopes(self.weights, around, masked).items():
+            square = self.squares[name]
+            square += slope * slope
+            slope *= LEARNING_RATE
+            slope /= np.sqrt(square)
+            self.weights[name] -= slope
 
 
 def slopes(weights: dict[str, np.ndarray], around: np.ndarray, masked: np.ndarray) -> dict[str, np.ndarray]:
     """Slope of the mean negative log probability of the masked words in every weight."""
-    hidden, word_rows = read_windows(weights, around)
-    wrong = np.exp(_log_softmax(hidden @ weights["outputs"] + weights["bias"]))
-    wrong[np.arange(len(masked)), class_of(masked)] -= 1
+    order = longest_first(masked)
+    masked = masked[order]
+    hidden, word_rows = read_windows(weights, around[order])
+    wrong = _length_chances(weights, hidden)
+    wrong[np.arange(len(masked)), length_of(masked)] -= 1
     wrong /= len(masked)
-    out = {"outputs": hidden.T @ wrong, "bias": wrong.sum(axis=0), "digits": np.zeros_like(weights["digits"]),
-           "digit_bias": np.zeros_like(weights["digit_bias"]), "leading": np.zeros_like(weights["leading"])}
-    back = wrong @ weights["outputs"].T
-    for place, having, length, before, digit in digit_steps(masked):
-        state, logs, rows = _read_digits(weights, hidden[having], place, length, before)
-        wrong = np.exp(logs)
-        wrong[np.arange(len(digit)), digit] -= 1
-        wrong /= len(masked)
-        out["digits"][place] = state.T @ wrong
-        out["digit_bias"][:, place] = np.eye(LENGTHS, dtype=np.float32)[length].T @ wrong
-        below = (wrong @ weights["digits"][place].T) * (1 - state**2)
-        out["leading"] += _sums_by_row(rows, below, SHARED)
-        back[having] += below
+    made = decisions(masked)
+    nodes, read = weights["nodes"].take(made.rows, axis=0), made.spread(hidden)
+    # How surely each decision would have been the other one.
+    missed = np.exp(made.digits * (np.einsum("ij,ij->i", nodes, read) + weights["node_bias"].take(made.rows)))
+    missed = -made.digits / (1 + missed) / len(masked)
+    nodes *= missed[:, None]
+    read *= missed[:, None]
+    back = wrong @ weights["lengths"].T
+    back += made.gathered(nodes, len(masked))
     back *= 1 - hidden**2
-    return out | {"hidden": back.sum(axis=0), "words": _sums_by_row(word_rows, back, len(weights["words"]))}
+    return {"lengths": hidden.T @ wrong, "length_bias": wrong.sum(axis=0), "nodes": _sums_by_row(made.rows, read, _NODES),
+            "node_bias": np.bincount(made.rows, missed, _NODES).astype(hidden.dtype), "hidden": back.sum(axis=0),
+            "words": sum(_sums_by_row(column, back, len(weights["words"])) for column in word_rows.T)}
 
 
 def joined_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

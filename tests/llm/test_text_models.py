@@ -48,7 +48,7 @@ def test_neighbours_help_to_predict_words(spark, sf001):
     texts, words = masked_lm.number_texts(read_table(spark, sf001, "documents"))
     numbers, row_starts = masked_lm.joined_texts(texts.limit(200).toArrow().to_batches()[0])
     start = masked_lm.start_weights(words)
-    blind = start | {name: np.zeros_like(start[name]) for name in ("outputs", "digits")}
+    blind = start | {name: np.zeros_like(start[name]) for name in ("lengths", "nodes")}
     alone = masked_lm.score_texts(numbers, row_starts, blind)
     trained = masked_lm.score_texts(numbers, row_starts, masked_lm.train(texts, start))
     assert trained.sum() / len(numbers) > alone.sum() / len(numbers) + 0.2
@@ -79,16 +79,13 @@ def test_every_distinct_word_has_a_number_of_its_own(spark):
 
 def test_context_tells_equally_frequent_words_apart():
     weights, around = _random_weights(), np.array([[5, 700, 90_000, 3], [5, 701, 90_000, 3]])
-    # All words with up to two digits: with the longer classes, their chances sum to one.
-    words = np.arange(masked_lm._STARTS[2])
+    # All words whose numbers have up to nine binary digits after the first: with longer ones, chances sum to one.
+    words = np.arange(2**10 - 1)
     logs = np.stack([masked_lm.log_chances(weights, np.tile(row, (len(words), 1)), words) for row in around])
-    hidden = masked_lm.read_windows(weights, around)[0]
-    classes = np.exp(hidden @ weights["outputs"] + weights["bias"])
-    longer = classes[:, masked_lm.OWN_CLASSES + 2:].sum(axis=1) / classes.sum(axis=1)
-    assert np.exp(logs).sum(axis=1) + longer == pytest.approx(1)
-    # One neighbour is another rare word, and the odds between any two words of a class change.
-    change = logs[1] - logs[0]
-    assert len(np.unique(change[masked_lm._STARTS[1]:].round(12))) == masked_lm.BASE**2
+    lengths = masked_lm._length_chances(weights, masked_lm.read_windows(weights, around)[0])
+    assert np.exp(logs).sum(axis=1) + lengths[:, 10:].sum(axis=1) == pytest.approx(1)
+    # One neighbour is another rare word, and the odds between any two words change.
+    assert len(np.unique((logs[1] - logs[0]).round(12))) == len(words)
 
 
 def test_slopes_match_differences():
