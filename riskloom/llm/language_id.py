@@ -51,7 +51,9 @@ class LanguageModel(NamedTuple):
 
 
 def _letters(word: str) -> str:
-    return _NOT_LETTERS.sub("", word.lower())
+    """Letters of a word in lower case; signs such as one half or Roman numerals are numbers."""
+    word = _NOT_LETTERS.sub("", word.lower())
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +127,7 @@ def _look_up(hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing
 def score_words(model: LanguageModel, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of each word in each language, and how many letters (and ends) that covers."""
     words = [_letters(word) for word in words]
-    sizes = np.array([len(word) + 1 if word else 0 for word in words])
+    sizes = np.array([len(word) + 1 if word else 0 for word in words], np.int64)
     joined = "".join([_START * (ORDER - 1) + word + _END for word in words if word])
     codes = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
     at = np.flatnonzero(codes != ord(_START))
@@ -190,8 +192,14 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score, entropy, letters, rejected`` for every document.
 
     Texts that are null or have no letter get the language ``und``, score 0, and are rejected. Repeated rows and rows
-    without an id are judged like any other; other columns are ignored.
+    without an id are judged like any other; other columns are ignored, an empty table gives no rows. A model without
+    languages gives every text ``und`` and rejects only those without letters.
     """
+    if not model.languages:
+        letters = F.coalesce(F.length(F.regexp_replace("text", r"[^\p{L}]", "")), F.lit(0)).cast("long")
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"),
+                           F.lit(0.0).alias("score"), F.lit(0.0).alias("entropy"), letters.alias("letters"),
+                           (letters == 0).alias("rejected"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         lambda batches: _predict(batches, shared.value),
@@ -200,6 +208,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def accepted_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents that are not rejected, with all their columns."""
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(lambda batches: _accept(batches, shared.value), docs.schema)
 
@@ -207,24 +217,31 @@ def accepted_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def train(docs: DataFrame, where: Column | None = None) -> LanguageModel:
     """Models for all non-null values of ``lang`` in the rows that ``where`` admits.
 
-    Of each language about ``SAMPLE_DOCUMENTS`` rows are read, chosen by a hash of the text. At least one labelled text
-    with a letter is needed.
+    Of each language about ``SAMPLE_DOCUMENTS`` rows are read, chosen by a hash of the text. Without any labelled text
+    that has a letter, the model has no languages.
     """
     prepare_workers(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & (F.lit(True) if where is None else where)).select("lang", "text")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    nothing = LanguageModel([], *[np.empty(0)] * 6)
+    if not sizes:
+        return nothing
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_DOCUMENTS / n)])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
     sample = cut_lineage(labelled.where(draw < F.element_at(share, F.col("lang"))))
     # Two thirds are counted; entropies are calibrated on the rest, which the counts have not seen.
     counted = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) > 0
-    counts = (sample.where(counted).mapInArrow(_count_grams, "lang string, gram string, times long")
-              .groupBy("lang", "gram").agg(F.sum("times").alias("times")).toPandas())
-    if counts.empty:  # a handful of texts may all fall into the other third
-        counts = (sample.mapInArrow(_count_grams, "lang string, gram string, times long")
-                  .groupBy("lang", "gram").agg(F.sum("times").alias("times")).toPandas())
+
+    def count(rows: DataFrame) -> pd.DataFrame:
+        return (rows.mapInArrow(_count_grams, "lang string, gram string, times long")
+                .groupBy("lang", "gram").agg(F.sum("times").alias("times")).toPandas())
+
+    counts = count(sample.where(counted))
+    missed = sorted(set(sizes) - set(counts["lang"]))
+    if missed:  # the few texts of a rare language may all fall into the other third
+        counts = pd.concat([counts, count(sample.where(F.col("lang").isin(missed)))], ignore_index=True)
     if counts.empty:
-        raise ValueError("no labelled text to learn a language from")
+        return nothing
     languages, *tables = _estimate(counts)
     model = LanguageModel(languages, *tables, np.zeros(len(languages)), np.full(len(languages), np.inf))
     seen = predict(sample.where(~counted).withColumn("doc_id", F.lit(0)), model).where("letters > 0").toPandas()

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.llm import line_quality, masked_lm, queries
+from riskloom.llm import language_id, line_quality, masked_lm, queries
 from riskloom.sources.tables import read_table
 
 ODD = [(1, None), (2, ""), (3, " \n "), (None, "!!! 123"), (5, "the of " * 30_000), (5, "the of " * 30_000)]
@@ -114,3 +118,64 @@ def test_chain_probabilities_match_enumeration():
         assert good[start:stop] == pytest.approx(weight @ paths)
         if size > 1:
             assert pairs[start + 1, 1, 1] == pytest.approx(weight @ (paths[:, 0] * paths[:, 1]))
+
+
+# Made-up sentences, one for each language.
+SENTENCES = {"en": "the weather is with them and that house", "de": "das Wetter ist schön und nicht über dem Haus",
+             "fr": "où est la maison des élèves qui chantent", "es": "el niño está en la casa con los años",
+             "fi": "hyvää päivää talossa on lämmintä ja hiljaista", "pl": "dzień dobry w domu jest ciepło i cicho"}
+
+
+def test_rare_languages_are_learned(spark):
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(SENTENCES.items())],
+                                 "doc_id long, text string, lang string")
+    rows = language_id.predict(docs, language_id.train(docs)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in rows} == dict(enumerate(SENTENCES))
+
+
+def test_languages_of_odd_texts_and_tables(spark):
+    odd = [None, "", "12 -- !", "½ ² Ⅷ ①", "das Haus " * 50_000]
+    docs = spark.createDataFrame([*enumerate([*odd, *SENTENCES.values()])], "doc_id long, text string").withColumn(
+        "lang", F.when(F.col("doc_id") > 4, "de").cast("string"))
+    rows = {r["doc_id"]: r for r in language_id.predict(docs, language_id.train(docs)).collect()}
+    assert len(rows) == docs.count() and all(rows[i]["lang_pred"] == "und" and rows[i]["rejected"] for i in range(4))
+    assert rows[4]["lang_pred"] == "de"
+    for table in (docs.withColumn("lang", F.lit(None).cast("string")), docs.limit(0)):
+        model = language_id.train(table)
+        found = language_id.predict(table, model).collect()
+        assert len(found) == table.count() and {r["lang_pred"] for r in found} <= {"und"}
+        kept = language_id.accepted_documents(table, model)
+        assert kept.columns == table.columns and kept.count() == sum(r["letters"] > 0 for r in found)
+
+
+def test_word_probabilities_match_a_plain_model():
+    """Interpolated Kneser-Ney of one language, written out with dictionaries."""
+    words = {"banana": 3, "bandana": 1, "nab": 2}
+    counts = Counter()
+    for word, times in words.items():
+        padded = "\x02" * 3 + word + "\x03"
+        for i in range(len(word) + 1):
+            counts[padded[i:i + 4]] += times
+    orders = {4: counts}
+    for length in (3, 2, 1):
+        orders[length] = Counter(gram[1:] for gram in orders[length + 1])
+
+    def chance(gram):
+        if not gram:
+            return language_id.UNSEEN_LETTER
+        table = orders[len(gram)]
+        ones, twos = (sum(n == k for n in table.values()) for k in (1, 2))
+        discount = min(max((ones + 0.5) / (ones + 2 * twos + 1), 0.1), 0.9)
+        after = [n for other, n in table.items() if other[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        return max(table[gram] - discount, 0) / sum(after) + discount * len(after) / sum(after) * chance(gram[1:])
+
+    rows = pd.DataFrame([("x", gram, times) for gram, times in counts.items()], columns=["lang", "gram", "times"])
+    languages, *tables = language_id._estimate(rows)
+    model = language_id.LanguageModel(languages, *tables, np.zeros(1), np.ones(1))
+    for word in ("banana", "nana", "b", "zab"):
+        padded = "\x02" * 3 + word + "\x03"
+        expected = sum(np.log(chance(padded[i:i + 4])) for i in range(len(word) + 1))
+        logs, letters = language_id.score_words(model, [word])
+        assert logs[0, 0] == pytest.approx(expected, rel=1e-4) and letters[0] == len(word) + 1
