@@ -21,7 +21,8 @@ def _toward_smallest(edges: DataFrame, larger: bool) -> DataFrame:
             edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
     else:
         near = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
-    least = near.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    # Written, so that the join can split a node with very many neighbours over several tasks.
+    least = cut_lineage(near.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")))
     linked = near.join(least, "node")
     if larger:
         return linked.where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b")).distinct()

@@ -71,12 +71,15 @@ def _block(rows: pa.Table) -> pa.Table:
 
 def _compare(tile: pd.DataFrame, least: float) -> pd.DataFrame:
     tile = tile.sort_values("block")
+    alone = bool((tile["low"] == tile["high"]).iloc[0])
+    if len(tile) == 1 and not alone:  # the other block is empty
+        return pd.DataFrame({"id": [], "root": [], "links": []}, dtype=np.int64)
     units = []
     for ids, data in zip(tile["ids"], tile["vectors"]):
         raw = np.frombuffer(data, np.float32).reshape(len(ids), -1).astype(np.float64)
         raw /= np.abs(raw).max(axis=1, keepdims=True)
         units.append(raw / np.linalg.norm(raw, axis=1, keepdims=True))
-    a, b = tile_links(units[0], units[-1], least, len(tile) == 1)
+    a, b = tile_links(units[0], units[-1], least, alone)
     ids, copies = np.concatenate(tile["ids"].to_list()), np.concatenate(tile["copies"].to_list())
     if len(tile) > 1:
         b = b + len(units[0])

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.id_filter import with_possible
 from riskloom.session import cut_lineage, new_run_dir
 
-DEFAULT_BUCKETS = 64
+# A bucket's digests are sorted by one task; a small first batch leaves room for later ones.
+BUCKET_DIGESTS = 2_000_000
+LEAST_BUCKETS = 64
 
 
 def text_digest(text: Column) -> Column:
@@ -29,19 +32,26 @@ class DigestIndex:
 
     ``path`` is a folder on storage that every executor shares; an index written there by an earlier session is
     taken up again, with the number of buckets it was made with. Without a path a new index is made below the
-    session's checkpoint folder.
+    session's checkpoint folder. The number of buckets follows from the first batch unless it is given.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path or new_run_dir(spark, "digest_index")
-        self.name = f"digest_index_{uuid.uuid4().hex}"
         self.buckets = buckets
-        spark.sql(f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{self.path}'")
 
     def rows(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self.spark.read.schema("digest BINARY, keep_id BIGINT").parquet(self.path)
+
+    def _fix_buckets(self, digests: int) -> int:
+        """The number written beside the index, or that for a new one."""
+        beside = f"{self.path}-buckets"
+        try:
+            return self.spark.read.schema("buckets INT").parquet(beside).first()["buckets"]
+        except AnalysisException:
+            buckets = self.buckets or max(LEAST_BUCKETS, -(-digests // BUCKET_DIGESTS))
+            self.spark.createDataFrame([(buckets,)], "buckets INT").coalesce(1).write.parquet(beside)
+            return buckets
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Indexes a batch; returns ``id, digest, keep_id, group_size`` for each of its rows.
@@ -55,11 +65,19 @@ class DigestIndex:
                                           text_digest(F.col(text_col)).alias("digest")))
         groups = cut_lineage(digests.groupBy("digest").agg(F.min("id").alias("keep_id"),
                                                            F.count("*").alias("group_size")))
-        new = groups.select("digest", "keep_id").join(self.rows().select("digest").hint("merge"), "digest", "left_anti")
-        new.repartition(self.buckets, "digest").write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
-        # Written, so that the join below can split a text with very many copies over several tasks.
-        sizes = cut_lineage(groups.select("digest", "group_size").join(self.rows(), "digest"))
+        buckets, name = self._fix_buckets(groups.count()), f"digest_index_{uuid.uuid4().hex}"
+        # Only a table of the catalog keeps its buckets; it is taken off again, its files stay.
+        self.spark.sql(f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet "
+                       f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{self.path}'")
+        try:
+            known = self.spark.table(name).select("digest").hint("merge")
+            new = groups.select("digest", "keep_id").join(known, "digest", "left_anti")
+            new.repartition(buckets, "digest").write.insertInto(name)
+            self.spark.catalog.refreshTable(name)
+            # Written, so that the join below can split a text with very many copies over several tasks.
+            sizes = cut_lineage(groups.select("digest", "group_size").join(self.spark.table(name), "digest"))
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
         return digests.join(sizes, "digest").select("id", "digest", "keep_id", "group_size")
 
 

@@ -1,10 +1,9 @@
 """Packs tokenised documents into sequences of fixed length, by best fit in partitions and then up a tree.
 
 Every task tokenises its documents, cuts long ones into pieces and places the pieces by best fit, longest first.
-Nearly full sequences are final. Of the others each task passes on the emptiest ``PASSED_ON``; sixteen neighbours at
-a time, these are packed again as whole items, until one group is left. Best fit leaves at most one sequence half
-full or less in a task, so all that could still take in much of another one moves up, and the last task reads a
-bounded number of rows whatever the input.
+Nearly full sequences are final. Of the others each task passes on the emptiest ``PASSED_ON`` and all that are at most half
+full; sixteen neighbours at a time, these are packed again as whole items, until one group is left. Best fit leaves at
+most one sequence half full or less each time, so every task of the tree reads a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -59,6 +58,13 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
+def goes_on(filled: np.ndarray, capacity: int) -> np.ndarray:
+    """Sequences that are packed again with those of other tasks."""
+    chosen = filled <= capacity // 2
+    chosen[np.argsort(filled, kind="stable")[:PASSED_ON]] = True
+    return chosen & (filled < capacity - NEARLY_FULL)
+
+
 class Piece(NamedTuple):
     """A document's tokens from ``start`` on, as little-endian unsigned 32-bit ids."""
 
@@ -113,11 +119,12 @@ def _place(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: int,
             [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()),
              pa.array(lengths, pa.int64()), pa.array(sums, pa.int64()), _id_lists(ids), pa.array(sequences),
              pa.array(offsets), pa.array(np.full(len(held), task))], schema=_PLACED)
-        emptiest = np.argsort(filled, kind="stable")[:PASSED_ON]
-        passed += [(int(filled[n]), (task << 32) + made - len(filled) + int(n)) for n in emptiest]
-        passed = sorted(passed)[:PASSED_ON]
+        chosen = np.flatnonzero(goes_on(filled, capacity))
+        passed += zip(filled[chosen].tolist(), ((task << 32) + made - len(filled) + chosen).tolist())
+        again = goes_on(np.array([length for length, _ in passed], np.int64), capacity)
+        passed = [item for item, stays in zip(passed, again) if stays]
     yield pa.RecordBatch.from_pylist([{"length": length, "sequence_id": number, "task": task}
-                                      for length, number in passed if length < capacity - NEARLY_FULL], _PLACED)
+                                      for length, number in passed], _PLACED)
     run_ids(vocabulary).forget()
     pa.default_memory_pool().release_unused()
 
@@ -131,11 +138,9 @@ def _merge(capacity: int):
         filled = np.bincount(bins, weights=rows["length"]).astype(np.int64)
         host = np.zeros(len(filled), np.int64)
         host[bins[offsets == 0]] = rows["sequence_id"].to_numpy()[offsets == 0]
-        emptiest = np.argsort(filled, kind="stable")[:PASSED_ON]
-        goes_on = np.zeros(len(filled), bool)
-        goes_on[emptiest] = filled[emptiest] < capacity - NEARLY_FULL
+        again = goes_on(filled, capacity)
         return pd.DataFrame({"sequence_id": rows["sequence_id"], "task": rows["task"] // FAN_IN, "into": host[bins],
-                             "shift": offsets, "length": filled[bins], "open": goes_on[bins] & (offsets == 0)})
+                             "shift": offsets, "length": filled[bins], "open": again[bins] & (offsets == 0)})
 
     return merged
 

@@ -87,11 +87,13 @@ def test_exact_duplicates_over_two_batches(spark):
                                         (7, 7, 2, True), (None, 3, 3, False)}
     assert {r["text_sha256"] for r in rows} == {
         hashlib.sha256(re.sub(r"\s+", " ", t or "").encode()).hexdigest() for _, t in first}
-    again = exact_dedup.DigestIndex(spark, index.path, buckets=4)
+    again = exact_dedup.DigestIndex(spark, index.path)
     later = exact_dedup.distinct_documents(_docs(spark, [(1, "a b"), (2, "new"), (4, "new"), (4, "other"), (4, "other")]),
                                            again)
     assert sorted((r["doc_id"], r["text"]) for r in later.collect()) == [(2, "new"), (4, "other")]
-    assert again.rows().count() == 5
+    assert again.rows().count() == 5 and again._fix_buckets(10**9) == 4
+    assert exact_dedup.DigestIndex(spark)._fix_buckets(10**10) == 5000
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("digest_index")]
 
 
 def test_linked_vectors_match_brute_force(spark):
@@ -113,3 +115,7 @@ def test_linked_vectors_match_brute_force(spark):
            for r in embedding_dedup.linked_vectors(df, block_rows=32).collect()}
     assert got == {i: (sum(i in pair for pair in links), roots[i], roots[i] == i) for i in roots}
     assert len(links) > 100
+    few = df.where("vec_id in (0, 20, 40, 60)")
+    single = embedding_dedup.linked_vectors(few, block_rows=1).select("vec_id", "n_links").collect()
+    assert {tuple(r) for r in single} == {tuple(r) for r in embedding_dedup.linked_vectors(few).select(
+        "vec_id", "n_links").collect()}

@@ -78,3 +78,34 @@ def test_branches_without_labels_are_not_judged_by_blocked_ones(spark):
     assert {tuple(row) for row in rows} == {
         ("a.com", "/de/#", "com/de/", "block"), ("a.com", "/fr/#", "com/fr/", "allow"), ("a.com", "/?/#", None, "allow"),
         ("b.com", "/de/#", "com/de/", "block"), ("b.com", "/?/#", None, "allow"), ("c.com", "/fr/#", "com/fr/", "allow")}
+
+
+def test_templates_tell_deep_segments_apart(spark):
+    rules = [url_templates.Rule("block", "x.net", f"/a/b/c/d/bad/{i}") for i in range(1, 6)]
+    rules += [url_templates.Rule("allow", "x.net", f"/a/b/c/d/good/{i}") for i in range(1, 6)]
+    urls = [f"http://x.net/a/b/c/d/{kind}/{i}" for kind in ("bad", "good") for i in range(300)]
+    urls += ["http://y.net/" + "s/" * 3000 + "1", "http://y.net/", "http://y.net/s"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judged_urls(pages, rules).where("rule IS NULL AND host = 'x.net'").collect()
+    assert {(r["template"], r["verdict"]) for r in rows} == {("/a/b/c/d/bad/#", "block"), ("/a/b/c/d/good/#", "allow")}
+
+
+def test_several_blocked_sisters_block_a_branch_without_labels(spark):
+    """One large blocked section says nothing about its sisters, four small ones do."""
+    rules = [url_templates.Rule("block", "com", f"/s{i}x/") for i in range(4)] + [url_templates.Rule("allow", "org", "/")]
+    sizes = {"many.com/new": 5, "one.com/s0x": 400, "one.com/new": 5, "fine.org/a": 800} | {
+        f"many.com/s{i}x": 3 for i in range(4)}
+    # Section names have no numbers, which would make them one.
+    rename = str.maketrans("0123", "abcd")
+    rules = [rule._replace(path=rule.path.translate(rename)) for rule in rules]
+    pages = spark.createDataFrame([(i, f"http://{kind.translate(rename)}/{i}") for kind, size in sizes.items()
+                                   for i in range(size)], "page_id long, url string")
+    rows = url_templates.judged_urls(pages, rules).where("rule IS NULL").select("host", "verdict").distinct().collect()
+    assert {tuple(row) for row in rows} == {("many.com", "block"), ("one.com", "allow")}
+
+
+def test_half_full_sequences_always_move_up():
+    filled = np.array([2048] * 10 + [900] * 300 + [1500] * 300)
+    chosen = sequence_packing.goes_on(filled, 2048)
+    assert chosen[10:310].all() and not chosen[:10].any() and chosen.sum() == 300
+    assert sequence_packing.goes_on(filled[310:], 2048).sum() == sequence_packing.PASSED_ON
