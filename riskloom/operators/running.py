@@ -1,9 +1,9 @@
 """Running sums along an ordered column within groups, without one task per group.
 
-A window partitioned only by a coarse key (a model, a label) sends the whole group to one task. Here
-rows are cut into equal-width ranges of the order column per group; range totals give each range its
-offset (a window over a table of ``groups x buckets`` rows), and the running sum inside a range is a
-window partitioned by ``(group, range)``.
+A window partitioned only by a coarse key (a model, a label) sends the whole group to one task, and ranges of equal width do
+the same where values pile up. Here rows are sorted over all tasks by sampled bounds, so each task holds about as many rows
+as any other. Totals per group and task (a small table) give each task its offset, and the running sum inside a task is a
+window partitioned by both.
 """
 
 from __future__ import annotations
@@ -13,35 +13,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+from riskloom.session import cut_lineage
 
 
 def running_sums(df: DataFrame, groups: Sequence[str], order: str, values: Sequence[str],
-                 descending: bool = False, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 descending: bool = False) -> DataFrame:
     """Adds ``cum_<v>`` = sum of ``v`` over rows of the group at or before this row in ``order``.
 
     ``order`` must be unique within a group (aggregate ties first) for the sums to be well defined.
     """
     groups = list(groups)
-    if not groups:
-        return running_sums(df.withColumn("_g", F.lit(0)), ["_g"], order, values, descending, buckets).drop("_g")
-    key = F.col(order).cast("double")
-    if descending:
-        key = -key
-    base = df.withColumn("_k", key)
-    bounds = base.groupBy(*groups).agg(F.min("_k").alias("_lo"), F.max("_k").alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(F.floor((F.col("_k") - F.col("_lo")) / span * buckets),
-                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    joined = base.join(F.broadcast(bounds), groups, "inner")
-    b = joined.withColumn("_b", bucket).drop("_lo", "_hi")
-    totals = b.groupBy(*groups, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    wt = Window.partitionBy(*groups).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_b", *[F.coalesce(F.sum(f"_t_{v}").over(wt), F.lit(0)).alias(f"_o_{v}")
-                                             for v in values])
-    wi = Window.partitionBy(*groups, "_b").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    out = b.join(offsets, groups + ["_b"], "inner")
-    for v in values:
-        out = out.withColumn(f"cum_{v}", F.col(f"_o_{v}") + F.sum(v).over(wi))
-    return out.drop("_k", "_b", *[f"_o_{v}" for v in values])
+    along = F.desc(order) if descending else F.asc(order)
+    # Written with the task that each row was sorted into, which a second run of the sort might choose otherwise.
+    ordered = cut_lineage(df.orderBy(*groups, along).withColumn("_task", F.spark_partition_id()))
+    totals = ordered.groupBy(*groups, "_task").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(g).alias(f"_g_{g}") for g in groups], F.col("_task").alias("_of"),
+                            *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values])
+    same = ordered["_task"] == F.col("_of")
+    for g in groups:
+        same &= ordered[g].eqNullSafe(F.col(f"_g_{g}"))
+    inside = Window.partitionBy(*groups, "_task").orderBy(along).rowsBetween(Window.unboundedPreceding, 0)
+    # A row per group and task: no larger than the number of groups and tasks together.
+    return ordered.join(F.broadcast(offsets), same).select(
+        *df.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(inside)).alias(f"cum_{v}") for v in values])
