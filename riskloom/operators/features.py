@@ -1,14 +1,15 @@
 """Patient-by-period features from health-record event tables.
 
 Each event table (tagged readings, encounters, medications) is split into an earlier period DS1 and a
-later DS2 at its own 70% time quantile. All per-(patient, period) statistics of all three tables come
-from ONE grouped aggregate over their union, so the large tables are shuffled once; the hot patient (a
-large share of all readings) is absorbed by map-side partial aggregation.
+later DS2 at its own 70% time quantile. Readings are first summed up per patient, period and vital, with five
+aggregates for each reading; only these few rows are turned into wide ones. The hot patient (a large share of all
+readings) is absorbed by map-side partial aggregation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,15 +53,14 @@ def classify_measurements(obs: DataFrame) -> DataFrame:
             .filter(F.col("vital").isNotNull()).select("PATIENT", "ts", "value", "DESCRIPTION", "vital"))
 
 
-def timed_events(obs: DataFrame, enc: DataFrame, med: DataFrame) -> DataFrame:
-    """The events that define periods and features: (source, PATIENT, ts, vital, value)."""
-    r = classify_measurements(obs).select(F.lit("observations").alias("source"), "PATIENT", "ts", "vital", "value")
-    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
-    e = clean_starts(enc).select(F.lit("encounters").alias("source"), "PATIENT", "ts", none_s.alias("vital"),
-                                 none_d.alias("value"))
-    m = clean_starts(med).select(F.lit("medications").alias("source"), "PATIENT", "ts", none_s.alias("vital"),
-                                 none_d.alias("value"))
-    return r.unionByName(e).unionByName(m).withColumn("ts_us", epoch_micros(F.col("ts")).cast("double"))
+def timed_events(tables: dict[str, DataFrame]) -> DataFrame:
+    """The events that define periods and features: (source, PATIENT, ts, vital, value, ts_us) of the given tables."""
+    parts = []
+    for source, table in tables.items():
+        rows = classify_measurements(table) if source == "observations" else clean_starts(table).withColumns(
+            {"vital": F.lit(None).cast("string"), "value": F.lit(None).cast("double")})
+        parts.append(rows.select(F.lit(source).alias("source"), "PATIENT", "ts", "vital", "value"))
+    return reduce(DataFrame.unionByName, parts).withColumn("ts_us", epoch_micros(F.col("ts")).cast("double"))
 
 
 # ---------------------------------------------------------------------------------------------- periods
@@ -106,44 +106,14 @@ def _trend_parts(first: Column, last: Column):
 
 
 def measurement_summary(readings: DataFrame) -> DataFrame:
-    """Per PATIENT, period and vital: mean, sample std (0 for one), n_obs and trends, in one aggregate."""
+    """Per PATIENT, period and vital: mean, sample std (0 for one), n_obs, trends and latest time, in one aggregate."""
     agg = readings.groupBy("PATIENT", "period", "vital").agg(
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("_std"), F.count(F.lit(1)).alias("n_obs"),
         F.min(F.struct("ts", "value")).alias("_first"), F.max(F.struct("ts", "value")).alias("_last"))
     delta, per_day = _trend_parts(F.col("_first"), F.col("_last"))
     return agg.select("PATIENT", "period", "vital", "mean", F.coalesce("_std", F.lit(0.0)).alias("std"),
-                      F.col("n_obs").cast("long"), delta.alias("trend_delta"), per_day.alias("trend_per_day"))
-
-
-def _vital_aggregates(is_reading: Column) -> list[Column]:
-    """Conditional aggregates that build the wide vital columns straight from event rows."""
-    out = []
-    for v in VITALS:
-        hit = is_reading & (F.col("vital") == v)
-        val = F.when(hit, F.col("value"))
-        out += [F.avg(val).alias(f"mean_{v}"), F.stddev_samp(val).alias(f"_std_{v}"),
-                F.count(val).alias(f"_n_{v}"),
-                F.min(F.when(hit, F.struct("ts", "value"))).alias(f"_first_{v}"),
-                F.max(F.when(hit, F.struct("ts", "value"))).alias(f"_last_{v}")]
-    return out
-
-
-def _vital_columns() -> list[Column]:
-    cols = []
-    for stat in STATS:
-        for v in VITALS:
-            has = F.col(f"_n_{v}") > 0
-            if stat == "mean":
-                c = F.col(f"mean_{v}")
-            elif stat == "std":
-                c = F.when(has, F.coalesce(F.col(f"_std_{v}"), F.lit(0.0)))
-            elif stat == "n_obs":
-                c = F.when(has, F.col(f"_n_{v}")).cast("long")
-            else:
-                delta, per_day = _trend_parts(F.col(f"_first_{v}"), F.col(f"_last_{v}"))
-                c = F.when(has, delta if stat == "trend_delta" else per_day)
-            cols.append(c.alias(f"{stat}_{v}"))
-    return cols
+                      F.col("n_obs").cast("long"), delta.alias("trend_delta"), per_day.alias("trend_per_day"),
+                      F.col("_last.ts").alias("latest"))
 
 
 VITAL_FEATURES = [f"{stat}_{v}" for stat in STATS for v in VITALS]
@@ -151,9 +121,9 @@ VITAL_FEATURES = [f"{stat}_{v}" for stat in STATS for v in VITALS]
 
 def measurement_features_wide(readings: DataFrame) -> DataFrame:
     """One row per PATIENT and period with readings: 35 STAT_VITAL columns and the obs anchor."""
-    agg = readings.groupBy("PATIENT", "period").agg(F.max("ts").alias("obs_anchor_date"),
-                                                   *_vital_aggregates(F.lit(True)))
-    return agg.select("PATIENT", "period", "obs_anchor_date", *_vital_columns())
+    columns = [F.max(F.when(F.col("vital") == v, F.col(stat))).alias(f"{stat}_{v}") for stat in STATS for v in VITALS]
+    return measurement_summary(readings).groupBy("PATIENT", "period").agg(
+        F.max("latest").alias("obs_anchor_date"), *columns)
 
 
 def latest_activity(periods: DataFrame) -> DataFrame:
@@ -271,18 +241,9 @@ MODEL_FEATURES = ["age", "gender_bin", "INCOME"] + VITAL_FEATURES
 def feature_table(periods: DataFrame, patients: DataFrame, conditions: DataFrame,
                   target: str = DEFAULT_TARGET) -> DataFrame:
     """One row per PATIENT and period with any event, for patients present in ``patients``."""
-    is_obs = F.col("source") == "observations"
-    agg = periods.groupBy("PATIENT", "period").agg(
-        F.max(F.when(is_obs, F.col("ts"))).alias("obs_anchor_date"),
-        F.max(F.when(F.col("source") == "encounters", F.col("ts"))).alias("enc_anchor_date"),
-        F.max(F.when(F.col("source") == "medications", F.col("ts"))).alias("med_anchor_date"),
-        F.count_if(F.col("source") == "encounters").alias("_enc"),
-        F.count_if(F.col("source") == "medications").alias("_med"),
-        *_vital_aggregates(is_obs))
-    has_util = (F.col("_enc") + F.col("_med")) > 0
-    wide = agg.select("PATIENT", "period", "obs_anchor_date", "enc_anchor_date", "med_anchor_date",
-                      F.when(has_util, F.col("_enc")).cast("long").alias("encounter_count"),
-                      F.when(has_util, F.col("_med")).cast("long").alias("medication_count"), *_vital_columns())
+    # Both sides are grouped by the same keys, so they meet without another shuffle.
+    vitals = measurement_features_wide(periods.filter(F.col("source") == "observations"))
+    wide = vitals.join(utilization_counts(periods), ["PATIENT", "period"], "full")
     # One patient-side table (demographics and label) so the event aggregate meets patients in one join.
     key = target if target in TARGETS else DEFAULT_TARGET
     people = (demographic_features(patients).join(cohort_flags(conditions, [key]), "PATIENT", "left")

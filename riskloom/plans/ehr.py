@@ -7,6 +7,7 @@ medications, observations) and returns a DataFrame.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +23,19 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_events(spark: SparkSession, data_dir: str, sources: Sequence[str] = ops.EVENT_SOURCES) -> DataFrame:
     """Tagged readings, encounters and medications with parsed times, materialised once.
 
     Parsing is the costly step and every later statistic (cutoffs, periods, features) rereads these
-    rows, so they are written to the checkpoint folder rather than recomputed.
+    rows, so they are written to the checkpoint folder rather than recomputed. Only the given tables are read.
     """
     use_utc(spark)
-    events = ops.timed_events(_t(spark, data_dir, "observations"), _t(spark, data_dir, "encounters"),
-                              _t(spark, data_dir, "medications"))
-    return cut_lineage(events)
+    return cut_lineage(ops.timed_events({name: _t(spark, data_dir, name) for name in sources}))
 
 
-def events_with_periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    events = timed_events(spark, data_dir)
+def events_with_periods(spark: SparkSession, data_dir: str,
+                        sources: Sequence[str] = ops.EVENT_SOURCES) -> tuple[DataFrame, DataFrame]:
+    events = timed_events(spark, data_dir, sources)
     cutoffs = reuse(ops.period_cutoffs(events))
     return ops.assign_periods(events, cutoffs), cutoffs
 
@@ -64,27 +64,24 @@ def approx_period_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_period_cutoffs(timed_events(spark, data_dir))
 
 
-def _readings(periods: DataFrame) -> DataFrame:
-    return periods.filter(F.col("source") == "observations")
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events_with_periods(spark, data_dir, ["observations"])[0]
 
 
 def measurement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of each vital per patient and period."""
-    periods, _ = events_with_periods(spark, data_dir)
-    return ops.measurement_summary(_readings(periods)).select("PATIENT", "period", "vital", "mean", "std")
+    return ops.measurement_summary(_readings(spark, data_dir)).select("PATIENT", "period", "vital", "mean", "std")
 
 
 def measurement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading count, last-minus-first change and change per elapsed day per vital, patient and period."""
-    periods, _ = events_with_periods(spark, data_dir)
-    return ops.measurement_summary(_readings(periods)).select(
+    return ops.measurement_summary(_readings(spark, data_dir)).select(
         "PATIENT", "period", "vital", "n_obs", "trend_delta", "trend_per_day")
 
 
 def measurement_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row of vital features per patient and period."""
-    periods, _ = events_with_periods(spark, data_dir)
-    return ops.measurement_features_wide(_readings(periods))
+    return ops.measurement_features_wide(_readings(spark, data_dir))
 
 
 def latest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +92,7 @@ def latest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utilization_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounter and medication counts and latest dates per patient and period."""
-    periods, _ = events_with_periods(spark, data_dir)
-    return ops.utilization_counts(periods)
+    return ops.utilization_counts(events_with_periods(spark, data_dir, ["encounters", "medications"])[0])
 
 
 def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +144,7 @@ def onset_risk_dataset(spark: SparkSession, data_dir: str, target: str = DEFAULT
 
     The cutoff is the readings' own 70% time quantile.
     """
-    use_utc(spark)
-    readings = cut_lineage(ops.classify_measurements(_t(spark, data_dir, "observations")).select(
-        F.lit("observations").alias("source"), "PATIENT", "ts", "vital", "value",
-        ops.epoch_micros(F.col("ts")).cast("double").alias("ts_us")))
+    readings = timed_events(spark, data_dir, ["observations"])
     cutoff = ops.period_cutoffs(readings).first()
     # Without readings nobody has features.
     return ops.onset_dataset(readings, _t(spark, data_dir, "encounters"), _t(spark, data_dir, "medications"),
