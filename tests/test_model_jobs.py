@@ -113,3 +113,21 @@ def test_one_disease_at_a_time(spark, sf001):
             same = report[r["model"], r["split"]]
             assert all(r[c] == pytest.approx(same[c], abs=1e-6) for c in ("n_rows", "threshold", "accuracy", "f1", "auc"))
         assert r["auc_rank"] is None or r["split"] == "DS1_Test"
+
+
+def test_models_beat_chance_with_many_patients(spark, data_root):
+    report = modelling.chronic_risk_model_training(spark, f"{data_root}/sf0.1").collect()
+    assert {r["model"]: r["auc"] > 0.6 for r in report if r["split"] == "DS1_Test"} == dict.fromkeys(modelling.BASELINES, True)
+
+
+def test_replay_set_holds_the_later_period_twice(spark, sf001):
+    out = tempfile.mkdtemp(prefix="replay-") + "/out"
+    data, *_ = modelling._adapt(spark, sf001, out, warm_start=False)
+    sizes = {r["dataset"]: r["count"] for r in spark.read.parquet(f"{out}/replay_training_set").groupBy("dataset").count().collect()}
+    assert sizes == {"DS1": modelling.training_rows(data, "DS1").count(), "DS2": 2 * modelling.training_rows(data, "DS2").count()}
+
+
+def test_drift_densities_integrate_to_one(spark, sf001):
+    area = modelling.top_feature_drift(spark, sf001).groupBy("feature", "dataset").agg(
+        F.sum(F.col("density") * (F.col("bin_high") - F.col("bin_low"))).alias("area")).collect()
+    assert len(area) == 12 and all(r["area"] == pytest.approx(1) for r in area)
