@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import book_checks, resampling
+from riskloom.operators import book_checks, loss_distribution, resampling
+from riskloom.operators import provisions as provisioning
 from riskloom.operators import credit as ops
 from riskloom.session import cut_lineage, new_run_dir, use_utc
 from riskloom.sources.tables import read_table
@@ -232,6 +233,33 @@ def credit_risk_intervals(spark: SparkSession, data_dir: str, resamples: int = r
     return resampling.risk_intervals(_book(spark, data_dir), resamples=resamples, seed=seed)
 
 
+def loan_loss_provisions(spark: SparkSession, data_dir: str, steps: int = provisioning.WORSENED_STEPS,
+                         years: int = provisioning.YEARS_AHEAD, output_dir: str | None = None) -> DataFrame:
+    """A provision for each record of the loan book that is rated in the final year.
+
+    Writes, under ``output_dir`` (a fresh folder below the checkpoint root by default), the rows as ``provisions``, totals
+    per stage as ``stages``, and as ``left_out`` how many records have no provision or no rating on the scale.
+    """
+    out = output_dir or new_run_dir(spark, "loan_loss_provisions")
+    book = _book(spark, data_dir)
+    matrix = ops.transition_matrix(ops.letter_moves(book, with_values=False))
+    provisioning.provisions(book, provisioning.default_chances(matrix, years=years), steps=steps).write.mode(
+        "overwrite").parquet(f"{out}/provisions")
+    provided = spark.read.parquet(f"{out}/provisions")
+    provisioning.stage_totals(provided).write.mode("overwrite").parquet(f"{out}/stages")
+    provided.agg(F.count_if(F.col("provision").isNull()).alias("without_provision"),
+                 F.lit(book.count() - provided.count()).alias("without_rating")).write.mode("overwrite").parquet(
+        f"{out}/left_out")
+    return provided.drop("exposure")
+
+
+def credit_loss_distribution(spark: SparkSession, data_dir: str, seed: int = loss_distribution.SEED) -> DataFrame:
+    """Losses of the loan book in the worst of 10, 20, 100 and 1000 years, beside the loss to expect."""
+    book = _book(spark, data_dir)
+    chances = ops.expected_loss_by_rating(*_pds(book)).where(F.col("period") == ops.PERIODS).select("rating", "pd_used")
+    return loss_distribution.loss_distribution(loss_distribution.cost_groups(book, chances), seed=seed)
+
+
 def loan_book_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Faulty cells per year, and repeated and conflicting records, of the loan book.
 

@@ -291,8 +291,26 @@ numbers AS (SELECT borrower_number, count(*) AS n FROM distinct_rows GROUP BY bo
 UNION ALL SELECT 0, 'repeated_record', (SELECT count(*) FROM borrower_ratings) - (SELECT count(*) FROM distinct_rows)
 UNION ALL SELECT 0, 'conflicting_record', coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT FROM numbers"""
 
+LOAN_LOSS_PROVISIONS = f"""WITH {_BASE},
+year AS (SELECT from_rating, to_rating, CASE WHEN from_rating <> 'D' THEN probability WHEN to_rating = 'D' THEN 1.0 ELSE 0.0 END AS p
+         FROM ({TRANSITION_MATRIX}) tm WHERE period = {PERIODS}),
+ahead1 AS (SELECT from_rating AS rating, p AS pd FROM year WHERE to_rating = 'D'),
+{", ".join(f"ahead{n} AS (SELECT from_rating AS rating, sum(p * pd) AS pd FROM year JOIN ahead{n - 1} a ON a.rating = to_rating "
+           f"GROUP BY from_rating)" for n in range(2, 6))},
+held AS (SELECT borrower_number, {_norm(f"rating_{PERIODS}")} AS rating, lgd_pct_{PERIODS} AS lgd, ead_{PERIODS} AS ead,
+                list_filter([{", ".join(_norm(f"rating_{t}") for t in range(1, PERIODS + 1))}],
+                            lambda r: r IN ('AAA', 'AA', 'A', 'BBB', 'BB', 'B', 'C', 'D'))[1] AS first_rating
+         FROM borrower_ratings),
+staged AS (SELECT h.*, CASE WHEN h.rating = 'D' THEN 3 WHEN now.code - first.code >= 2 THEN 2 ELSE 1 END AS stage
+           FROM held h JOIN scale now ON now.rating = h.rating JOIN scale first ON first.rating = h.first_rating)
+SELECT borrower_number, first_rating, s.rating, stage, ahead1.pd AS pd_year, ahead5.pd AS pd_life,
+       CASE WHEN NOT isnan(lgd) AND NOT isnan(ead)
+            THEN CASE stage WHEN 1 THEN ahead1.pd ELSE ahead5.pd END * lgd / 100 * ead END AS provision
+FROM staged s JOIN ahead1 ON ahead1.rating = s.rating JOIN ahead5 ON ahead5.rating = s.rating"""
+
 
 QUERIES = {
+    "loan_loss_provisions": LOAN_LOSS_PROVISIONS,
     "stress_skip_report": STRESS_SKIP_REPORT,
     "loan_book_validate": LOAN_BOOK_VALIDATE,
     "normalize_ratings": NORMALIZE_RATINGS,
