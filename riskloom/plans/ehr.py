@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import DEFAULT_TARGET
 from riskloom.operators import features as ops
-from riskloom.operators import validation
+from riskloom.operators import reference_checks, validation
 from riskloom.session import cut_lineage, new_run_dir, reuse, use_utc
 from riskloom.sources.tables import read_table
 
@@ -175,3 +176,22 @@ def ehr_ingest_validate(spark: SparkSession, data_dir: str, output_dir: str | No
                                            spark.read.parquet(f"{out}/quarantine/{table}"))
         reports = counts if reports is None else reports.unionByName(counts)
     return reports
+
+
+def ehr_reference_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many health records point to patients, visits and payers that don't exist, or to another patient's visit.
+
+    Under ``output_dir`` (a fresh folder below the checkpoint root by default): ``quarantine/<table>`` with each broken row
+    once and all its failed references, and ``kept/<table>`` with the others. Quarantined visits still count as parents.
+    """
+    out = output_dir or new_run_dir(spark, "ehr_reference_check")
+    tables = {name: _t(spark, data_dir, name) for name in {*reference_checks.REFERENCES, *reference_checks.PARENTS.values()}}
+    parents, visits = reference_checks.parent_keys(tables), reference_checks.visit_patients(tables["encounters"])
+    reports = []
+    for table, columns in reference_checks.REFERENCES.items():
+        checked = reference_checks.checked_references(tables[table], columns, parents, visits)
+        kept, broken = reference_checks.split_by_references(tables[table], columns, checked)
+        kept.write.mode("overwrite").parquet(f"{out}/kept/{table}")
+        broken.write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
+        reports.append(reference_checks.reference_counts(table, columns, checked))
+    return reduce(DataFrame.unionByName, reports)

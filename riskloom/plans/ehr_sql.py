@@ -245,7 +245,24 @@ def _validation(table: str) -> str:
 EHR_INGEST_VALIDATE = " UNION ALL ".join(
     _validation(t) for t in ("patients", "encounters", "conditions", "medications", "observations"))
 
+def _reference(table: str, column: str, parent: str) -> str:
+    exists = f"EXISTS (SELECT 1 FROM {parent} p WHERE p.Id = t.{column})"
+    other = (f"""EXISTS (SELECT 1 FROM encounters e WHERE e.Id = t.ENCOUNTER AND e.PATIENT <> t.PATIENT)
+        AND NOT EXISTS (SELECT 1 FROM encounters e WHERE e.Id = t.ENCOUNTER AND e.PATIENT = t.PATIENT)"""
+             if column == "ENCOUNTER" else "false")
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{parent}' AS parent_table, count(*) AS row_count,
+    count(*) FILTER (WHERE t.{column} IS NULL) AS null_refs,
+    count(*) FILTER (WHERE t.{column} IS NOT NULL AND NOT {exists}) AS orphans, count(*) FILTER (WHERE {other}) AS mismatched
+    FROM {table} t"""
+
+
+EHR_REFERENCE_CHECK = " UNION ALL ".join(_reference(*r) for r in [
+    ("encounters", "PATIENT", "patients"), ("encounters", "PAYER", "payers"), ("conditions", "PATIENT", "patients"),
+    ("conditions", "ENCOUNTER", "encounters"), ("medications", "PATIENT", "patients"), ("medications", "ENCOUNTER", "encounters"),
+    ("medications", "PAYER", "payers"), ("observations", "PATIENT", "patients"), ("observations", "ENCOUNTER", "encounters")])
+
 QUERIES = {
+    "ehr_reference_check": EHR_REFERENCE_CHECK,
     "ehr_ingest_validate": EHR_INGEST_VALIDATE,
     "clean_events": CLEAN_EVENTS,
     "classify_measurements": CLASSIFY_MEASUREMENTS,
