@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from riskloom.functions.clinical import DEFAULT_TARGET
 from riskloom.operators import binary_metrics as bm
 from riskloom.operators import features as fops
 from riskloom.operators import models as mops
+from riskloom.operators import permutation
 from riskloom.operators import profiling as pops
 from riskloom.operators import sampling as sops
 from riskloom.plans import ehr
@@ -100,12 +102,14 @@ class Baselines:
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def score(self, model: str, df: DataFrame) -> DataFrame:
-        x = self.prep.transform(df)
-        cols = [c for c in df.columns]
+        return self.score_prepared(model, self.prep.transform(df).select(*df.columns, "features"))
+
+    def score_prepared(self, model: str, x: DataFrame) -> DataFrame:
+        """Scores rows that have a ``features`` vector, which is dropped."""
         if model == "kernel_svm":
-            return self.svm.score(x.select(*cols, "features"))
+            return self.svm.score(x)
         fitted = self.tree if model == "decision_tree" else self.mlp
-        return mops.probability_of_one(fitted.transform(x)).select(*cols, "score")
+        return mops.probability_of_one(fitted.transform(x)).select(*[c for c in x.columns if c != "features"], "score")
 
 
 def fit_preprocessing(data: ModellingData, train: DataFrame) -> mops.Preprocessing:
@@ -466,6 +470,24 @@ def feature_importance(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return mops.top_importances(spark, fitted.tree, fitted.names, n)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
+                           rounds: int = permutation.ROUNDS, seed: int = permutation.SEED) -> DataFrame:
+    """How much the DS1_Test AUC of each saved model drops when a feature's values are exchanged among the rows.
+
+    The models are those of the last training run; one is made only where none was saved. All flags of a race or
+    ethnicity are exchanged together.
+    """
+    fitted = load_baselines(spark, f"{run_of(chronic_risk_model_training, spark, data_dir, target)}/models")
+    test = splits(spark, data_dir, target).filter((F.col("dataset") == "DS1") & (F.col("split") == "test"))
+    rows = test.join(fops.one_hot_wide(read_table(spark, data_dir, "patients"), fitted.levels), "PATIENT", "left")
+    place = {name: i for i, name in enumerate(fitted.prep.feature_names)}
+    features = {name: [place[name]] if name in place else [] for name in fops.MODEL_FEATURES}
+    features |= {column: [place[flag] for of, _, flag in fitted.levels if of == column] for column in ("RACE", "ETHNICITY")}
+    return permutation.permutation_importance(
+        fitted.prep.transform(rows), features, {model: partial(fitted.score_prepared, model) for model in BASELINES},
+        rounds=rounds, seed=seed)
+
+
 def tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
     """The DS1 tree's nodes down to ``max_depth``."""
     _, fitted = _tree_and_names(spark, data_dir)
