@@ -126,6 +126,23 @@ def measurement_features_wide(readings: DataFrame) -> DataFrame:
         F.max("latest").alias("obs_anchor_date"), *columns)
 
 
+def running_vitals(readings: DataFrame) -> DataFrame:
+    """One row per PATIENT: ``readings``, ``last_ts`` and the 35 STAT_VITAL columns, from a single aggregate as streams need."""
+    parts = []
+    for v in VITALS:
+        value, point = (F.when(F.col("vital") == v, x) for x in (F.col("value"), F.struct("ts", "value")))
+        parts += [F.avg(value).alias(f"mean_{v}"), F.stddev_samp(value).alias(f"_std_{v}"), F.count(value).alias(f"_n_{v}"),
+                  F.min(point).alias(f"_first_{v}"), F.max(point).alias(f"_last_{v}")]
+    sums = readings.groupBy("PATIENT").agg(F.count("*").alias("readings"), F.max("ts").alias("last_ts"), *parts)
+    columns = {}
+    for v in VITALS:
+        seen = F.col(f"_n_{v}") > 0
+        delta, per_day = _trend_parts(F.col(f"_first_{v}"), F.col(f"_last_{v}"))
+        columns |= {f"mean_{v}": F.col(f"mean_{v}"), f"std_{v}": F.when(seen, F.coalesce(f"_std_{v}", F.lit(0.0))),
+                    f"n_obs_{v}": F.when(seen, F.col(f"_n_{v}")), f"trend_delta_{v}": delta, f"trend_per_day_{v}": per_day}
+    return sums.select("PATIENT", "readings", "last_ts", *[columns[name].alias(name) for name in VITAL_FEATURES])
+
+
 def latest_activity(periods: DataFrame) -> DataFrame:
     return periods.groupBy("source", "PATIENT", "period").agg(F.max("ts").alias("anchor_date"))
 

@@ -293,6 +293,17 @@ def disease_risk_models(spark: SparkSession, data_dir: str, targets: Sequence[st
     return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
 
 
+def scores_of_all(fitted: Baselines, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``model, score, threshold, predicted`` by each saved model, beside the columns to keep."""
+    scored = None
+    for model in BASELINES:
+        threshold = F.lit(fitted.thresholds[model])
+        part = fitted.score(model, rows).select(*keep, F.lit(model).alias("model"), "score", threshold.alias("threshold"),
+                                                (F.col("score") >= threshold).cast("int").alias("predicted"))
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
                         output_dir: str | None = None) -> DataFrame:
     """Scores and predicted classes of all later-period patients by the models of the last training run.
@@ -303,14 +314,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, target: str = DEFAUL
     fitted = load_baselines(spark, f"{run_of(chronic_risk_model_training, spark, data_dir, target)}/models")
     rows = ehr.period_datasets(spark, data_dir, target).filter(F.col("dataset") == "DS2").drop("label")
     flags = fops.one_hot_wide(read_table(spark, data_dir, "patients"), fitted.levels)
-    rows = cut_lineage(rows.join(flags, "PATIENT", "left"))
-    scored = None
-    for model in BASELINES:
-        threshold = F.lit(fitted.thresholds[model])
-        part = fitted.score(model, rows).select(
-            "PATIENT", F.lit(model).alias("model"), "score", threshold.alias("threshold"),
-            (F.col("score") >= threshold).cast("int").alias("predicted"))
-        scored = part if scored is None else scored.unionByName(part)
+    scored = scores_of_all(fitted, cut_lineage(rows.join(flags, "PATIENT", "left")), ["PATIENT"]).select(
+        "PATIENT", "model", "score", "threshold", "predicted")
     path = f"{output_dir or new_run_dir(spark, 'saved_model_scoring')}/scored"
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

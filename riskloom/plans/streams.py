@@ -4,9 +4,16 @@ and checkpoint in a fresh folder below the checkpoint root, and returns the fina
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import new_run_dir, use_utc
+from riskloom.functions.clinical import DEFAULT_TARGET
+from riskloom.operators import features
+from riskloom.plans import ehr, modelling
+from riskloom.plans.saved_runs import run_of
+from riskloom.session import cut_lineage, new_run_dir, use_utc
+from riskloom.sources.tables import read_table
 from riskloom.streaming import jobs
 
 
@@ -34,3 +41,27 @@ def encounter_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     out, cp = _dirs(spark, "encounter_activity_stream")
     return jobs.encounter_activity_stream(spark, data_dir, out, cp, pattern="encounters.parquet")
+
+
+def patient_scorer(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> Callable[[DataFrame], DataFrame]:
+    """Scores rows of running vital statistics by the models of the last training run, with what is known of each patient."""
+    run = run_of(modelling.chronic_risk_model_training, spark, data_dir, target)
+    fitted = modelling.load_baselines(spark, f"{run}/models")
+    patients = read_table(spark, data_dir, "patients")
+    people = cut_lineage(features.demographic_features(patients).join(
+        features.one_hot_wide(patients, fitted.levels), "PATIENT", "left"))
+    kept = ["PATIENT", "readings", "last_ts"]
+    return lambda rows: modelling.scores_of_all(fitted, rows.join(people, "PATIENT"), kept).select(
+        "PATIENT", "model", "readings", "last_ts", "score", "predicted")
+
+
+def risk_score_stream(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Current disease risk of every patient with later-period readings, from the observations stream and saved models.
+
+    The cutoff between the periods is that of the readings present when the stream starts.
+    """
+    use_utc(spark)
+    cutoff = features.period_cutoffs(ehr.timed_events(spark, data_dir, ["observations"])).first()
+    out, cp = _dirs(spark, "risk_score_stream")
+    return jobs.risk_score_stream(spark, data_dir, out, cp, cutoff["cutoff_us"] if cutoff else 0.0,
+                                  patient_scorer(spark, data_dir, target), pattern="observations.parquet")

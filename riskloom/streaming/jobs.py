@@ -10,11 +10,14 @@ Stateful jobs use the RocksDB state store so that per-key state can exceed execu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import vital_of
-from riskloom.functions.parsing import parse_instant, parse_number
+from riskloom.functions.parsing import epoch_micros, parse_instant, parse_number
+from riskloom.operators.features import classify_measurements, running_vitals
 from riskloom.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -116,3 +119,24 @@ def encounter_activity_stream(spark: SparkSession, source_dir: str, output_dir:
     out = _latest_per_key(spark, f"{output_dir}/rows", ["PATIENT", "ENCOUNTERCLASS"],
                           ["encounter_count", "first_start", "last_start", "total_claim_cost"])
     return out.withColumn("encounter_count", F.col("encounter_count").cast("long"))
+
+
+def risk_score_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, cutoff_us: float,
+                      score: Callable[[DataFrame], DataFrame], pattern: str | None = None) -> DataFrame:
+    """Current risk scores of every patient with a reading at or after the cutoff, late and repeated readings included.
+
+    The state holds one row of running statistics per patient. Each micro-batch writes the patients that it changed to
+    ``features`` and what ``score`` makes of them (``PATIENT, model, readings, last_ts, score, predicted``) to ``rows``. After a
+    restart, give the same cutoff and models.
+    """
+    _use_rocksdb(spark)
+    readings = classify_measurements(read_stream(spark, source_dir, "observations", pattern))
+    features = running_vitals(readings.where(epoch_micros(F.col("ts")) >= F.lit(cutoff_us)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = f"{output_dir}/features/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(changed)
+        score(spark.read.parquet(changed)).write.mode("overwrite").parquet(f"{output_dir}/rows/batch_id={batch_id}")
+
+    _run(features.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
+    return _latest_per_key(spark, f"{output_dir}/rows", ["PATIENT", "model"], ["readings", "last_ts", "score", "predicted"])

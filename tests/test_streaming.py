@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import vital_of
 from riskloom.functions.parsing import parse_instant, parse_number
+from riskloom.operators import features
+from riskloom.plans import ehr, modelling, streams
 from riskloom.streaming import jobs
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -90,3 +92,26 @@ def test_encounter_activity_restart(spark, sf0001, staged):
         F.count(F.lit(1)).alias("encounter_count"), F.min("start").alias("first_start"),
         F.max("start").alias("last_start"), F.sum("TOTAL_CLAIM_COST").alias("total_claim_cost"))
     assert_same_rows(spark_rows(got), spark_rows(expected), rel=1e-9, abs_=1e-9)
+
+
+def test_risk_scores_restart(spark, sf001, staged):
+    """Readings arrive out of order and over a restart; the scores are those of the batch job that uses the same models."""
+    root, src, _ = staged
+    table = pq.read_table(os.path.join(sf001, "observations.parquet"))
+    out, cp = os.path.join(root, "out"), os.path.join(root, "cp")
+    cutoff = features.period_cutoffs(ehr.timed_events(spark, sf001, ["observations"])).first()["cutoff_us"]
+    score, half = streams.patient_scorer(spark, sf001), table.num_rows // 2
+    pq.write_table(table.slice(half), os.path.join(src, "observations-1.parquet"))
+    first = jobs.risk_score_stream(spark, src, out, cp, cutoff, score).count()
+    pq.write_table(table.slice(0, half), os.path.join(src, "observations-2.parquet"))
+    rows = jobs.risk_score_stream(spark, src, out, cp, cutoff, score).collect()
+    assert 0 < first <= len(rows)
+    saved = {(r["PATIENT"], r["model"]): r for r in modelling.saved_model_scoring(spark, sf001).collect()}
+    readings = ehr.timed_events(spark, sf001, ["observations"]).where(F.col("ts_us") >= cutoff)
+    counts = {r["PATIENT"]: tuple(r)[1:] for r in readings.groupBy("PATIENT").agg(F.count("*"), F.max("ts")).collect()}
+    known = {r["Id"] for r in spark.read.parquet(f"{sf001}/patients.parquet").select("Id").collect()}
+    assert {(r["PATIENT"], r["model"]) for r in rows} == {(p, m) for p in counts if p in known for m in modelling.BASELINES}
+    for r in rows:
+        same = saved[r["PATIENT"], r["model"]]
+        assert r["score"] == pytest.approx(same["score"], abs=1e-9) and r["predicted"] == same["predicted"]
+        assert (r["readings"], r["last_ts"]) == counts[r["PATIENT"]]
