@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -368,6 +368,57 @@ def leaderboard_with_counts(scored: DataFrame, splits_=("DS1_Train", "DS1_Test",
         "model", "split", F.col("n_rows").cast("long"), "threshold", *bm.METRIC_COLUMNS, "auc", "auc_rank")
 
 
+# ------------------------------------------------------------------------------------ ageing of models
+
+TRAIN_UNTIL = (2015, 2018, 2021)
+# One patient in so many is never trained on.
+HELD_OUT = 5
+
+
+def yearly_features(spark: SparkSession, data_dir: str, levels: list[tuple[str, str, str]],
+                    target: str = DEFAULT_TARGET) -> DataFrame:
+    """One row per patient and calendar year (UTC) with readings: that year's vitals, what is known of the patient, and ``held_out``."""
+    patients = read_table(spark, data_dir, "patients")
+    readings = fops.classify_measurements(read_table(spark, data_dir, "observations")).withColumn("period", F.year("ts"))
+    people = (fops.demographic_features(patients).join(fops.one_hot_wide(patients, levels), "PATIENT")
+              .join(fops.patient_label(patients, read_table(spark, data_dir, "conditions"), target), "PATIENT"))
+    held_out = F.pmod(F.xxhash64(F.lit(mops.SEED), "PATIENT"), F.lit(HELD_OUT)) == 0
+    return fops.measurement_features_wide(readings).withColumnRenamed("period", "year").join(people, "PATIENT").withColumn(
+        "held_out", held_out)
+
+
+def risk_model_backtest(spark: SparkSession, data_dir: str, train_until: Sequence[int] = TRAIN_UNTIL,
+                        target: str = DEFAULT_TARGET, output_dir: str | None = None) -> DataFrame:
+    """AUC of models that know the years up to a date, in that year and each later one, on patients they never saw.
+
+    Writes ``yearly_features`` and the held-out rows with their scores as ``scored/<train_until>`` under ``output_dir`` (a fresh
+    folder below the checkpoint root by default). Dates up to which the training rows hold one class are left out.
+    """
+    use_utc(spark)
+    out = output_dir or new_run_dir(spark, "risk_model_backtest")
+    levels = [(column, level, f"onehot_{i}") for i, (column, level, _) in enumerate(
+        fops.one_hot_levels(read_table(spark, data_dir, "patients")))]
+    yearly_features(spark, data_dir, levels, target).write.mode("overwrite").parquet(f"{out}/yearly_features")
+    rows = spark.read.parquet(f"{out}/yearly_features")
+    flags, written = [flag for _, _, flag in levels], []
+    for until in train_until:
+        known = rows.where(~F.col("held_out") & (F.col("year") <= until))
+        if known.select("label").distinct().count() < 2:
+            continue
+        fitted = fit_baselines(ModellingData(known.withColumns({"dataset": F.lit("DS1"), "split": F.lit("train")}), flags))
+        later = rows.where(F.col("held_out") & (F.col("year") >= until))
+        scored = [fitted.score(model, later).select(
+            F.lit(until).alias("train_until"), F.lit(model).alias("model"), F.col("year").alias("test_year"), "PATIENT", "label",
+            "score") for model in BASELINES]
+        reduce(DataFrame.unionByName, scored).write.mode("overwrite").parquet(f"{out}/scored/{until}")
+        written.append(f"{out}/scored/{until}")
+    if not written:
+        return spark.createDataFrame([], "train_until int, model string, test_year int, n_rows long, positives long, auc double")
+    groups = ["train_until", "model", "test_year"]
+    return bm.roc_auc(spark.read.parquet(*written), groups).select(
+        *groups, (F.col("positives") + F.col("negatives")).alias("n_rows"), "positives", "auc")
+
+
 # ------------------------------------------------------------------------------------ adaptation
 
 # Names of the models in the comparison of adapted models with their baselines.
