@@ -1,6 +1,6 @@
 """Structured Streaming jobs over append-only health-record files.
 
-Sources are folders that receive Parquet files (``pattern`` selects a table's files). Each job runs
+Sources are folders that receive Parquet files (``pattern`` selects a table's files, or folders of such files). Each job runs
 with a checkpoint, so a restart resumes where it stopped: file sources remember which files were read,
 stateful aggregations keep their state in the checkpoint, and sinks are written per micro-batch to a
 folder named by the batch id, so a replayed batch overwrites its own output instead of duplicating it.
@@ -29,9 +29,10 @@ OBSERVATION_COLUMNS = ["PATIENT", "ENCOUNTER", "ts", "CATEGORY", "CODE", "DESCRI
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, pattern: str | None = None,
                 bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``table`` arriving in ``source_dir``."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
-            .option("pathGlobFilter", pattern or f"{table}*.parquet").parquet(source_dir))
+    """A streaming DataFrame over the Parquet files of ``table`` arriving in ``source_dir``, or in folders there that fit ``pattern``."""
+    # Spark streams from a single file only if its path is a pattern, which the braces make of any name.
+    files = f"{source_dir.rstrip('/')}/{{{pattern or f'{table}*.parquet'}}}"
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(files)
 
 
 def _use_rocksdb(spark: SparkSession) -> None:

@@ -44,6 +44,17 @@ def _arrive(paths, src, which):
         os.link(paths[p], os.path.join(src, os.path.basename(paths[p])))
 
 
+def _in_folder(spark, source: str, dest: str, table: str) -> str:
+    """A copy of a table as a folder of several files, as Spark writes large tables."""
+    spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{dest}/{table}.parquet")
+    return dest
+
+
+def test_observations_in_a_folder(spark, sf0001, tmp_path):
+    got = streams.observation_stream_ingest(spark, _in_folder(spark, sf0001, str(tmp_path), "observations"))
+    assert_same_rows(spark_rows(got), spark_rows(streams.observation_stream_ingest(spark, sf0001)))
+
+
 def test_observation_ingest_restart(spark, sf0001, staged):
     root, src, pieces = staged
     paths = _split_table(os.path.join(sf0001, "observations.parquet"), pieces, "observations", 3)
