@@ -60,6 +60,11 @@ def test_encounters_in_a_folder(spark, sf0001, tmp_path):
     assert_same_rows(spark_rows(got), spark_rows(streams.encounter_activity_stream(spark, sf0001)))
 
 
+def test_vitals_in_a_folder(spark, sf0001, tmp_path):
+    got = streams.vital_stats_stream(spark, _in_folder(spark, sf0001, str(tmp_path), "observations"))
+    assert_same_rows(spark_rows(got), spark_rows(streams.vital_stats_stream(spark, sf0001)))
+
+
 def test_observation_ingest_restart(spark, sf0001, staged):
     root, src, pieces = staged
     paths = _split_table(os.path.join(sf0001, "observations.parquet"), pieces, "observations", 3)
