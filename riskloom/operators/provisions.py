@@ -39,7 +39,7 @@ def provisions(book: DataFrame, chances: DataFrame, period: int = PERIODS, steps
     """
     held = F.array(*[normalize_rating(F.col(f"rating_{t}")) for t in range(1, period + 1)])
     lgd, ead = (F.nanvl(f"{name}_{period}", F.lit(None).cast("double")) for name in ("lgd_pct", "ead"))
-    rated = book.select("borrower_number", F.filter(held, lambda r: r.isin(SCALE))[0].alias("first_rating"),
+    rated = book.select("borrower_number", F.get(F.filter(held, lambda r: r.isin(SCALE)), 0).alias("first_rating"),
                         normalize_rating(F.col(f"rating_{period}")).alias("rating"), lgd.alias("_lgd"),
                         ead.alias("exposure"))
     fallen = rating_code(F.col("rating")) - rating_code(F.col("first_rating"))

@@ -39,6 +39,12 @@ def test_provisions_by_hand(spark):
     assert totals[2]["exposure"] == 200 and totals[2]["provision"] == pytest.approx(36)
 
 
+def test_record_without_any_rating_of_the_scale(spark):
+    chances = spark.createDataFrame([("A", 0.1, 0.3)], "rating string, pd_year double, pd_life double")
+    book = _book(spark, (1, None, "NR", 50.0, 100.0), (2, "A", "A", 50.0, 100.0))
+    assert [r["borrower_number"] for r in provisions.provisions(book, chances).collect()] == [2]
+
+
 def test_written_totals_cover_the_book(spark, sf001):
     out = tempfile.mkdtemp(prefix="provisions-") + "/out"
     rows = credit.loan_loss_provisions(spark, sf001, output_dir=out)
