@@ -65,6 +65,16 @@ def test_vitals_in_a_folder(spark, sf0001, tmp_path):
     assert_same_rows(spark_rows(got), spark_rows(streams.vital_stats_stream(spark, sf0001)))
 
 
+def test_risk_scores_in_a_folder(spark, sf0001, tmp_path):
+    def score(rows):
+        return rows.select("PATIENT", F.lit("count").alias("model"), "readings", "last_ts", F.lit(0.5).alias("score"),
+                           F.lit(1).alias("predicted"))
+
+    data, pattern = _in_folder(spark, sf0001, str(tmp_path / "tables"), "observations"), "observations.parquet"
+    got = jobs.risk_score_stream(spark, data, f"{tmp_path}/out", f"{tmp_path}/cp", 0.0, score, pattern)
+    assert got.agg(F.sum("readings")).first()[0] == ehr.timed_events(spark, sf0001, ["observations"]).where("ts_us >= 0").count() > 0
+
+
 def test_observation_ingest_restart(spark, sf0001, staged):
     root, src, pieces = staged
     paths = _split_table(os.path.join(sf0001, "observations.parquet"), pieces, "observations", 3)
