@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from riskloom.operators import models as mops
+from riskloom.operators import network
 from riskloom.operators import sampling as sops
 
 
@@ -117,3 +119,33 @@ def test_tree_and_network_probabilities(spark):
         assert all(0.0 <= r["score"] <= 1.0 for r in s)
     warm = mops.train_mlp(x, 2, max_iter=5, initial_weights=net.weights)
     assert warm.weights.toArray().shape == net.weights.toArray().shape
+
+
+def test_network_on_many_rows(spark, monkeypatch):
+    """Without MLlib's trainer: the same first weights, copies that count, and a fit at least as close to the rows."""
+    rows = spark.range(600).selectExpr("id as PATIENT", "cast(id % 3 = 0 as int) as label", "sin(id) as a", "cos(3 * id) as b")
+    rows = rows.selectExpr("PATIENT", "cast(a * b > 0.1 as int) as label", "if(a * b > 0.1, 3, 1) as copies", "array(a, b) as f")
+    x = rows.select("PATIENT", "label", "copies", array_to_vector("f").alias("features")).cache()
+
+    def loss(net) -> float:
+        p = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
+        return mops.probability_of_one(net.transform(x)).agg(F.sum(-F.log(p) * F.col("copies")) / F.sum("copies")).first()[0]
+
+    usual = mops.train_mlp(x, 2, max_iter=60)
+    monkeypatch.setattr(mops, "FEW_ROWS", 0)
+    net = mops.train_mlp(x, 2, max_iter=60)
+    assert loss(mops.train_mlp(x, 2, max_iter=0)) > 0.5
+    assert loss(net) < max(1.2 * loss(usual), 0.05)
+    unchanged = mops.train_mlp(x, 2, max_iter=0, initial_weights=net.weights)
+    assert unchanged.weights == net.weights
+
+
+def test_network_gradient():
+    rng = np.random.default_rng(1)
+    sizes = [3, 4, 2, 2]
+    weights = rng.normal(size=3 * 4 + 4 + 4 * 2 + 2 + 2 * 2 + 2)
+    block = rng.normal(size=(7, 3)), rng.integers(0, 2, 7), rng.integers(1, 4, 7).astype(float)
+    slope = network.block_loss(block, weights, sizes)[1:]
+    for i, step in enumerate(np.eye(len(weights)) * 1e-5):
+        rise = network.block_loss(block, weights + step, sizes)[0] - network.block_loss(block, weights - step, sizes)[0]
+        assert slope[i] == pytest.approx(rise / 2e-5, abs=1e-6)
