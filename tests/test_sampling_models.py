@@ -149,3 +149,26 @@ def test_network_gradient():
     for i, step in enumerate(np.eye(len(weights)) * 1e-5):
         rise = network.block_loss(block, weights + step, sizes)[0] - network.block_loss(block, weights - step, sizes)[0]
         assert slope[i] == pytest.approx(rise / 2e-5, abs=1e-6)
+
+
+def test_network_by_batches(spark, monkeypatch):
+    """Steps by batches lower the loss in few passes, and training ends once passes gain too little."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 2))
+    label, sizes = (x.sum(axis=1) > 0).astype(int), [2, 8, 2]
+    block, start = (x, label, np.ones(len(x))), rng.normal(size=2 * 8 + 8 + 8 * 2 + 2)
+    monkeypatch.setattr(network, "RATE", 0.01)
+    state, taken = np.stack([start, 0 * start, 0 * start]), 0
+    for turn in range(40):
+        sums = network.batch_steps([block], state, taken, sizes, turn)
+        state, taken = (sums[:-3] / sums[-1]).reshape(3, -1), taken + round(sums[-2] / sums[-1])
+    assert taken == 40 * 16
+    assert network.block_loss(block, state[0], sizes)[0] < 0.2 * network.block_loss(block, start, sizes)[0]
+
+    monkeypatch.setattr(network, "MANY_ROWS", 0)
+    monkeypatch.setattr(network, "LEAST_PASS_GAIN", 1.0)
+    rows = spark.createDataFrame([(*map(float, row), int(y)) for row, y in zip(x, label)], "a double, b double, label int").select(
+        array_to_vector(F.array("a", "b")).alias("features"), "label", F.lit(1).alias("copies"))
+    few = network.train_network(rows, sizes, start, network.LAST_PASSES + 1, "copies")
+    assert network.block_loss(block, few, sizes)[0] < network.block_loss(block, start, sizes)[0]
+    assert list(network.train_network(rows, sizes, start, 1000, "copies")) == list(few)
