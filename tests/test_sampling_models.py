@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -106,6 +107,40 @@ def test_kernel_svm_separates_rings(spark):
     assert acc > 0.9
 
 
+def test_kernel_svm_on_many_rows(spark, monkeypatch):
+    """Without MLlib's trainer: rings are told apart, and copies count the same whether they are rows or numbers."""
+    monkeypatch.setattr(mops, "FEW_ROWS", 0)
+    monkeypatch.setattr(mops, "SVM_ITERATIONS", 30)
+    # Made-up concentric rings again; rows of the inner one stand for four.
+    rows = spark.range(900).selectExpr("id", "string(id) as PATIENT", "if(id % 3 = 0, 1.0, 2.5) + 0.3 * sin(7 * id) as r")
+    x = rows.selectExpr("PATIENT", "int(id % 3 = 0) as label", "if(id % 3 = 0, 4, 1) as copies", "array(r * cos(id), r * sin(id)) as f")
+    x = x.select("PATIENT", "label", "copies", array_to_vector("f").alias("features")).cache()
+    copied = x.select("PATIENT", "label", "features", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+    by_number, by_row = ([(r["label"], r["score"]) for r in mops.train_kernel_svm(rows, 2, 0.5).score(x).orderBy("PATIENT").collect()]
+                         for rows in (x, copied))
+    assert sum((score >= 0.5) == (label == 1) for label, score in by_number) > 0.95 * 900
+    assert np.mean([abs(a[1] - b[1]) for a, b in zip(by_number, by_row)]) < 0.02
+
+
+def test_kernel_svm_of_earlier_versions(spark, tmp_path, monkeypatch):
+    """The linear part used to be saved as a model of its own."""
+    monkeypatch.setattr(mops, "FEW_ROWS", 0)
+    monkeypatch.setattr(mops, "SVM_ITERATIONS", 10)
+    x = spark.range(40).select(F.col("id").cast("string").alias("PATIENT"), (F.col("id") % 2).cast("int").alias("label"),
+                               array_to_vector(F.array(F.sin("id"), (F.col("id") % 2) * 2.0)).alias("features")).cache()
+    svm = mops.train_kernel_svm(x, 2, 0.5, components=5)
+    svm.save(str(tmp_path / "new"))
+    linear = LinearSVC(labelCol="label", maxIter=5).fit(x.select("label", array_to_vector(F.array(*[F.rand(i) for i in range(5)]))
+                                                                 .alias("features")))
+    linear.save(str(tmp_path / "old" / "linear_svm"))
+    svm.platt.save(str(tmp_path / "old" / "platt"))
+    spark.read.parquet(str(tmp_path / "new" / "fourier_features")).select("component", "w", "b").write.parquet(
+        str(tmp_path / "old" / "fourier_features"))
+    old, new = (mops.load_kernel_svm(spark, str(tmp_path / name)) for name in ("old", "new"))
+    assert list(old.coefficients) == list(linear.coefficients) and old.intercept == linear.intercept
+    assert list(new.coefficients) == list(svm.coefficients) and new.intercept == svm.intercept
+
+
 def test_tree_and_network_probabilities(spark):
     rng = np.random.default_rng(3)
     rows = [(f"q{i}", int(v > 0), float(v), float(rng.normal())) for i, v in enumerate(rng.normal(size=300))]
