@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import parse_instant, parse_number
+from riskloom.session import cut_lineage
 
 # The time column checked in each table; tables without one have no bad_time rows.
 TIME_COLUMNS = {"observations": "DATE", "encounters": "START", "conditions": "START", "medications": "START"}
 OUTCOMES = ("bad_time", "bad_value", "repeat", "kept")
+# So many hashes fit into every task's memory.
+MOST_SHARED_HASHES = 4_000_000
 
 
 def mark_rows(df: DataFrame, table: str) -> DataFrame:
@@ -28,19 +31,24 @@ def mark_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def outcome_groups(df: DataFrame, table: str) -> DataFrame:
-    """Identical rows collapsed with their copy count and first failing check: one shuffle per table."""
+    """Identical rows collapsed with their copy count and first failing check, in one shuffle."""
     return (mark_rows(df, table).groupBy(*df.columns, "ts", "value_num", "outcome")
             .agg(F.count(F.lit(1)).alias("_copies")))
 
 
-def split_outcomes(df: DataFrame, table: str, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def split_outcomes(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(kept rows, quarantined rows with their outcome).
 
     Failed rows come back once per copy; among rows passing both checks one copy of each group is kept
-    and the others are repeats. ``groups`` may be ``outcome_groups`` already materialised.
+    and the others are repeats. Only rows that share their hash with another are compared as a whole; the others are never
+    exchanged between tasks, unless shared hashes are too many to be sent to every task.
     """
     cols = df.columns
-    groups = groups if groups is not None else outcome_groups(df, table)
+    hashed = df.withColumn("_hash", F.xxhash64(*cols))
+    shared = cut_lineage(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select("_hash"))
+    few = shared.count() <= MOST_SHARED_HASHES
+    compared = hashed.join(F.broadcast(shared), "_hash", "left_semi").select(*cols) if few else df
+    groups = cut_lineage(outcome_groups(compared, table))
     kept = groups.filter(F.col("outcome").isNull()).select(*cols, "ts", "value_num")
     failed = (groups.filter(F.col("outcome").isNotNull())
               .select(*cols, "ts", "value_num", "outcome", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_c"))
@@ -48,7 +56,12 @@ def split_outcomes(df: DataFrame, table: str, groups: DataFrame | None = None) -
     repeats = (groups.filter(F.col("outcome").isNull() & (F.col("_copies") > 1))
                .select(*cols, "ts", "value_num", F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_c"))
                .drop("_c").withColumn("outcome", F.lit("repeat")))
-    return kept, failed.unionByName(repeats)
+    quarantined = failed.unionByName(repeats)
+    if few:
+        single = mark_rows(hashed.join(F.broadcast(shared), "_hash", "left_anti").select(*cols), table)
+        kept = kept.unionByName(single.filter(F.col("outcome").isNull()).drop("outcome"))
+        quarantined = quarantined.unionByName(single.filter(F.col("outcome").isNotNull()))
+    return kept, quarantined
 
 
 def outcome_counts(table: str, kept: DataFrame, quarantined: DataFrame) -> DataFrame:
