@@ -18,12 +18,20 @@ PARENTS = {"PATIENT": "patients", "ENCOUNTER": "encounters", "PAYER": "payers"}
 REFERENCES = {"encounters": ("PATIENT", "PAYER"), "conditions": ("PATIENT", "ENCOUNTER"),
               "medications": ("PATIENT", "ENCOUNTER", "PAYER"), "observations": ("PATIENT", "ENCOUNTER")}
 ORPHAN, MISMATCHED = "orphan", "mismatched"
+# So many failing combinations are sent to every task; with more, all rows are exchanged to meet them.
+MOST_SENT = 500_000
 
 
 def parent_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Distinct ids of each parent table, written so that joins with them can be split where keys are hot."""
-    return {column: cut_lineage(tables[parent].where("Id is not null").select(F.col("Id").alias(column)).distinct())
-            for column, parent in PARENTS.items()}
+    """Distinct ids of each parent table, written so that joins with them can be split where keys are hot.
+
+    ``_owned`` says whether a visit has a patient; it is never null.
+    """
+    keys = {}
+    for column, parent in PARENTS.items():
+        owned = F.max(F.col("PATIENT").isNotNull()) if column == "ENCOUNTER" else F.max(F.lit(False))
+        keys[column] = cut_lineage(tables[parent].where("Id is not null").groupBy(F.col("Id").alias(column)).agg(owned.alias("_owned")))
+    return keys
 
 
 def visit_patients(encounters: DataFrame) -> DataFrame:
@@ -42,14 +50,11 @@ def checked_references(rows: DataFrame, columns: tuple[str, ...], parents: dict[
     """
     found = cut_lineage(rows.groupBy(*columns).agg(F.count("*").alias("row_count")))
     for column in columns:
-        known = parents[column].withColumn("_known", F.lit(True))
-        found = found.join(known, column, "left").withColumn(
-            f"_{column}", F.when(F.col(column).isNotNull() & F.col("_known").isNull(), ORPHAN)).drop("_known")
+        found = found.join(parents[column].withColumnRenamed("_owned", f"_owned_{column}"), column, "left").withColumn(
+            f"_{column}", F.when(F.col(column).isNotNull() & F.col(f"_owned_{column}").isNull(), ORPHAN))
     if "ENCOUNTER" in columns:
-        owned = visits.select("ENCOUNTER").distinct().withColumn("_owned", F.lit(True))
-        found = found.join(visits.withColumn("_same", F.lit(True)), ["ENCOUNTER", "PATIENT"], "left").join(
-            owned, "ENCOUNTER", "left")
-        other = F.col("_owned") & F.col("_same").isNull() & F.col("PATIENT").isNotNull()
+        found = found.join(visits.withColumn("_same", F.lit(True)), ["ENCOUNTER", "PATIENT"], "left")
+        other = F.col("_owned_ENCOUNTER") & F.col("_same").isNull() & F.col("PATIENT").isNotNull()
         found = found.withColumn("_ENCOUNTER", F.coalesce("_ENCOUNTER", F.when(other, MISMATCHED)))
     return cut_lineage(found.select(*columns, "row_count", *[F.col(f"_{column}").alias(f"fault_{column}") for column in columns]))
 
@@ -70,8 +75,11 @@ def reference_counts(table: str, columns: tuple[str, ...], checked: DataFrame) -
 def split_by_references(rows: DataFrame, columns: tuple[str, ...], checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose references all hold, and the others with ``failed_references``, such as ``ENCOUNTER orphan``."""
     named = [F.concat(F.lit(f"{column} "), F.col(f"fault_{column}")) for column in columns]
-    broken = checked.select(*[F.col(column).alias(f"_{column}") for column in columns],
-                            F.array_compact(F.array(*named)).alias("failed_references")).where("size(failed_references) > 0")
+    broken = cut_lineage(checked.select(*[F.col(column).alias(f"_{column}") for column in columns],
+                                        F.array_compact(F.array(*named)).alias("failed_references"))
+                         .where("size(failed_references) > 0"))
+    if broken.count() <= MOST_SENT:
+        broken = F.broadcast(broken)
     same = reduce(Column.__and__, [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in columns])
     return (rows.join(broken, same, "left_anti"),
             rows.join(broken, same).select(*rows.columns, "failed_references"))

@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.reference_checks import PARENTS, REFERENCES
+from riskloom.operators import reference_checks
+from riskloom.operators.reference_checks import PARENTS, REFERENCES, split_by_references
 from riskloom.plans import ehr
 from riskloom.plans.ehr_sql import EHR_REFERENCE_CHECK
 from riskloom.sources.tables import SCHEMAS
@@ -60,3 +61,19 @@ def test_rows_are_kept_or_quarantined(spark, data_root, folder):
         together = kept.select(*rows.columns).unionAll(broken.select(*rows.columns))
         digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
         assert together.agg(F.count("*"), digest).first() == rows.agg(F.count("*"), digest).first()
+
+
+@pytest.mark.parametrize("most", [reference_checks.MOST_SENT, 0])
+def test_rows_with_references_are_not_exchanged_for_few_faults(spark, monkeypatch, most):
+    monkeypatch.setattr(reference_checks, "MOST_SENT", most)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "PATIENT string, VALUE int")
+        checked = spark.createDataFrame([("a", "orphan"), ("b", None), (None, None)], "PATIENT string, fault_PATIENT string")
+        kept, broken = split_by_references(rows, ("PATIENT",), checked)
+        assert (kept.count(), broken.count()) == (2, 2)
+        exchanged = ["Exchange hashpartitioning" in df._jdf.queryExecution().executedPlan().toString() for df in (kept, broken)]
+        assert exchanged == [most == 0] * 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
