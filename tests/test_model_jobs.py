@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import threading
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import session
 from riskloom.plans import ehr, modelling, saved_runs
 
 
@@ -131,3 +135,21 @@ def test_drift_densities_integrate_to_one(spark, sf001):
     area = modelling.top_feature_drift(spark, sf001).groupBy("feature", "dataset").agg(
         F.sum(F.col("density") * (F.col("bin_high") - F.col("bin_low"))).alias("area")).collect()
     assert len(area) == 12 and all(r["area"] == pytest.approx(1) for r in area)
+
+
+def test_diseases_are_trained_side_by_side(spark, sf0001, monkeypatch):
+    """Each target waits for the other before it gets its data, so one after the other would never end."""
+    both = threading.Barrier(2, timeout=60)
+
+    def meet(*_, **__):
+        both.wait()
+        return modelling.ModellingData(spark.createDataFrame([("DS1", "train", 0)], "dataset STRING, split STRING, label INT"), [])
+
+    monkeypatch.setattr(modelling, "modelling_data", meet)
+    assert modelling.disease_risk_models(spark, sf0001, targets=["has_diabetes", "has_obesity"]).count() == 0
+
+
+def test_runs_that_end_together_are_all_recorded(spark):
+    names = [f"run-{i}" for i in range(6)]
+    session.side_by_side(spark, [partial(saved_runs.record_run, spark, "test", "/nowhere", name, name) for name in names])
+    assert [saved_runs.latest_run(spark, "test", "/nowhere", name) for name in names] == names
