@@ -149,6 +149,18 @@ def test_diseases_are_trained_side_by_side(spark, sf0001, monkeypatch):
     assert modelling.disease_risk_models(spark, sf0001, targets=["has_diabetes", "has_obesity"]).count() == 0
 
 
+def test_years_are_tested_side_by_side(spark, sf001, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def meet(_):
+        both.wait()
+        raise InterruptedError("both have met")
+
+    monkeypatch.setattr(modelling, "fit_baselines", meet)
+    with pytest.raises(InterruptedError):
+        modelling.risk_model_backtest(spark, sf001, train_until=(2018, 2021))
+
+
 def test_runs_that_end_together_are_all_recorded(spark):
     names = [f"run-{i}" for i in range(6)]
     session.side_by_side(spark, [partial(saved_runs.record_run, spark, "test", "/nowhere", name, name) for name in names])
