@@ -165,3 +165,12 @@ def test_runs_that_end_together_are_all_recorded(spark):
     names = [f"run-{i}" for i in range(6)]
     session.side_by_side(spark, [partial(saved_runs.record_run, spark, "test", "/nowhere", name, name) for name in names])
     assert [saved_runs.latest_run(spark, "test", "/nowhere", name) for name in names] == names
+
+
+@pytest.mark.parametrize("job", ["continual_learning_adaptation"])
+def test_a_first_run_builds_features_once(spark, sf001, tmp_path, monkeypatch, job):
+    os.symlink(sf001, tmp_path / "tables")
+    built, build = [], ehr.feature_table
+    monkeypatch.setattr(ehr, "feature_table", lambda *args, **more: built.append(args) or build(*args, **more))
+    assert getattr(modelling, job)(spark, str(tmp_path / "tables")).count() > 0
+    assert len(built) == 1
