@@ -167,7 +167,7 @@ def test_runs_that_end_together_are_all_recorded(spark):
     assert [saved_runs.latest_run(spark, "test", "/nowhere", name) for name in names] == names
 
 
-@pytest.mark.parametrize("job", ["continual_learning_adaptation", "saved_model_scoring"])
+@pytest.mark.parametrize("job", ["continual_learning_adaptation", "saved_model_scoring", "fitted_model_evaluation"])
 def test_a_first_run_builds_features_once(spark, sf001, tmp_path, monkeypatch, job):
     os.symlink(sf001, tmp_path / "tables")
     built, build = [], ehr.feature_table
